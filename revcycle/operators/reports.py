@@ -82,13 +82,14 @@ def revenue_waterfall(silver: SilverLayer, start_date=DEFAULT_START, end_date=DE
     adj = (-F.col("total_adjustments")).cast(MONEY_TOTAL)
     lost = (-(F.col("denied") - F.col("recovered"))).cast(MONEY_TOTAL)
     balance = (F.col("total_payments") - F.col("total_charges") - adj - lost).cast(MONEY_TOTAL)
+    def step(number: int, label: str, amount):
+        return F.struct(F.lit(number).alias("step"), F.lit(label).alias("label"),
+                        amount.cast(MONEY_TOTAL).alias("amount"))
+
     steps = t.select(F.explode(F.array(
-        F.struct(F.lit(1).alias("step"), F.lit("total_charges").alias("label"),
-                 F.col("total_charges").cast(MONEY_TOTAL).alias("amount")),
-        F.struct(F.lit(2), F.lit("adjustments"), adj),
-        F.struct(F.lit(3), F.lit("denials_lost"), lost),
-        F.struct(F.lit(4), F.lit("collections"), balance),
-        F.struct(F.lit(5), F.lit("net_revenue"), F.col("total_payments").cast(MONEY_TOTAL)))).alias("s"))
+        step(1, "total_charges", F.col("total_charges")), step(2, "adjustments", adj),
+        step(3, "denials_lost", lost), step(4, "collections", balance),
+        step(5, "net_revenue", F.col("total_payments")))).alias("s"))
     return steps.select(F.col("s.step").cast("int").alias("step"), F.col("s.label").alias("label"),
                         F.col("s.amount").cast(MONEY_TOTAL).alias("amount"))
 
