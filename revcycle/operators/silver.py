@@ -63,16 +63,25 @@ class SilverLayer:
     """Builds the silver tables of a feed set lazily, parents before children.
 
     Every method returns a lazy DataFrame; calling the same method twice
-    returns the same object, so a job that uses a table in several places
-    gets one plan subtree that Spark can reuse.
+    returns the same object. Tables can be attached from a written silver
+    layer (see :mod:`revcycle.sources.silver_store`), in which case jobs read
+    them instead of deriving them from the feeds again.
     """
 
-    def __init__(self, feeds: FeedSet):
+    def __init__(self, feeds: FeedSet, stored: dict[str, DataFrame] | None = None):
         self.feeds = feeds
         self._annotated: dict[str, DataFrame] = {}
-        self._versions: dict[str, DataFrame] = {}
+        self._versions: dict[str, DataFrame] = dict(stored or {})
         self._staged: dict[str, DataFrame] = {}
 
+    def attach(self, name: str, versions: DataFrame) -> None:
+        """Use an already written silver table (with its version columns) from now on.
+
+        Children built afterwards check their parent keys against it instead of
+        deriving the parent again from its feed.
+        """
+        self._versions[name] = versions
+
     # -- building blocks -------------------------------------------------
     def raw(self, name: str) -> DataFrame:
         return self.feeds[name]
