@@ -18,7 +18,7 @@ from revcycle.session import run_folder
 from revcycle.sources.export import export_bundle
 from revcycle.sources.feeds import FeedSet
 from revcycle.sources.landing import land_feeds
-from revcycle.streaming.claim_status import read_current_status, run_claim_status_stream
+from revcycle.streaming.claim_status import read_current_status, run_claim_status_stream, stream_path
 from revcycle.streaming.daily_cash import read_daily_cash, run_daily_cash_stream
 
 
@@ -100,7 +100,7 @@ GROUP BY c.payer_id, p.payer_name
 def streaming_claim_status(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Run the claim-status stream over the claim feed until caught up; return the current status."""
     target = state_dir or run_folder(spark, "claim_status_stream")
-    query = run_claim_status_stream(spark, data_dir, open_silver(spark, data_dir), target)
+    query = run_claim_status_stream(spark, stream_path(data_dir, "claims"), open_silver(spark, data_dir), target)
     query.awaitTermination()
     return read_current_status(spark, target)
 
@@ -111,7 +111,7 @@ STREAMING_CLAIM_STATUS_SQL = SILVER_CTES + "SELECT claim_id, claim_status, is_cl
 def streaming_daily_cash(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Run the daily-cash stream over the payment feed until caught up; return cash per date and payer."""
     target = state_dir or run_folder(spark, "daily_cash_stream")
-    query = run_daily_cash_stream(spark, data_dir, open_silver(spark, data_dir), target)
+    query = run_daily_cash_stream(spark, stream_path(data_dir, "payments"), open_silver(spark, data_dir), target)
     query.awaitTermination()
     return read_daily_cash(spark, target)
 

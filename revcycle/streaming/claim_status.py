@@ -60,14 +60,18 @@ def current_status_updates(stream: DataFrame, parents: SilverLayer) -> DataFrame
                        F.col("v.is_clean_claim").alias("is_clean_claim"))
 
 
-def run_claim_status_stream(spark: SparkSession, source_dir: str, parents: SilverLayer, state_dir: str,
-                            max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Start (or resume) the stream; returns the StreamingQuery."""
-    schema = spark.read.parquet(stream_path(source_dir, "claims")).schema
+def read_feed_stream(spark: SparkSession, source: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A file stream over Parquet files at ``source`` (a folder or a glob)."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(stream_path(source_dir, "claims"))
+    return reader.parquet(source)
+
+
+def run_claim_status_stream(spark: SparkSession, source: str, parents: SilverLayer, state_dir: str,
+                            max_files_per_trigger: int | None = None, available_now: bool = True):
+    """Start (or resume) the stream over the claim files at ``source``; returns the StreamingQuery."""
+    stream = read_feed_stream(spark, source, parents.raw("claims").schema, max_files_per_trigger)
     updates = current_status_updates(stream, parents)
     out_dir = os.path.join(state_dir, "changes")
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from revcycle.functions.columns import MONEY_TOTAL, is_blank
 from revcycle.operators.silver import SilverLayer
 from revcycle.schema import SPECS, VERSION_COLUMNS
-from revcycle.streaming.claim_status import stream_path
+from revcycle.streaming.claim_status import read_feed_stream
 
 VERSION_FIELDS = (*VERSION_COLUMNS, "payment_date", "payer_id", "payment_amount")
 
@@ -62,14 +62,10 @@ def _deltas(spark: SparkSession, batch: DataFrame, batch_id: int, versions_dir:
     return plus.unionByName(minus)
 
 
-def run_daily_cash_stream(spark: SparkSession, source_dir: str, parents: SilverLayer, state_dir: str,
+def run_daily_cash_stream(spark: SparkSession, source: str, parents: SilverLayer, state_dir: str,
                           max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Start (or resume) the stream; returns the StreamingQuery."""
-    schema = spark.read.parquet(stream_path(source_dir, "payments")).schema
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(stream_path(source_dir, "payments"))
+    """Start (or resume) the stream over the payment files at ``source``; returns the StreamingQuery."""
+    stream = read_feed_stream(spark, source, parents.raw("payments").schema, max_files_per_trigger)
     updates = newest_payment_updates(stream, parents)
     versions_dir = os.path.join(state_dir, "versions")
     deltas_dir = os.path.join(state_dir, "deltas")
