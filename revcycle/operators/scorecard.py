@@ -49,6 +49,12 @@ ALERT_THRESHOLDS = (
 SEGMENT_KEYS = ("segment_type", "segment")
 
 
+def ledger_with_department(k: KpiInputs) -> DataFrame:
+    """The ledger with the department of each claim's encounter."""
+    enc = k.silver.table("encounters").select("encounter_id", "department")
+    return k.ledger.join(enc, "encounter_id", "left").select(*k.ledger.columns, "department")
+
+
 def extended_ledger(k: KpiInputs) -> DataFrame:
     """The ledger plus per-claim accurate payments and appeal outcomes, and the encounter department."""
     silver = k.silver
@@ -58,9 +64,7 @@ def extended_ledger(k: KpiInputs) -> DataFrame:
     appeals = silver.table("denials").groupBy("claim_id").agg(
         count_if(status.isin("Won", "Lost", "In Progress")).alias("appealed"),
         count_if(status == "Won").alias("won"))
-    enc = silver.table("encounters").select("encounter_id", "department")
-    out = (k.ledger.join(accurate, "claim_id", "left").join(appeals, "claim_id", "left")
-           .join(enc, "encounter_id", "left"))
+    out = ledger_with_department(k).join(accurate, "claim_id", "left").join(appeals, "claim_id", "left")
     return out.select(*k.ledger.columns, "department",
                       *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
                         for c in ("accurate_count", "appealed", "won")])
@@ -83,38 +87,45 @@ def tag_segments(rows: DataFrame, segment_types: tuple[str, ...]) -> DataFrame:
     return tagged.filter(F.col("segment").isNotNull())
 
 
-def monthly_by_segment(tagged: DataFrame) -> DataFrame:
-    """Service-month sums per segment: the base of every headline."""
-    return tagged.groupBy(*SEGMENT_KEYS, "period").agg(
-        money_sum("total_charge_amount").alias("charges"), money_sum("paid").alias("payments"),
-        money_sum("contractual").alias("contractual"), money_sum("writeoff").alias("writeoff"),
-        F.count(F.lit(1)).alias("claims"), count_if(F.col("is_clean_claim") == 1).alias("clean"),
-        count_if(is_denied()).alias("denied"), count_if(F.col("claim_status") == "Paid").alias("paid_status"),
-        F.sum("payment_count").cast("long").alias("payment_count"),
-        F.sum("accurate_count").cast("long").alias("accurate_count"),
-        F.sum("appealed").cast("long").alias("appealed"), F.sum("won").cast("long").alias("won"))
-
-
-def headline_stats(k: KpiInputs, segment_types: tuple[str, ...],
-                   with_submission_months: bool = False) -> DataFrame:
-    """One row per segment with the totals every headline needs."""
-    tagged = tag_segments(extended_ledger(k), segment_types)
-    monthly = monthly_by_segment(tagged)
-    sums = ["charges", "payments", "contractual", "writeoff"]
-    counts = ["claims", "clean", "denied", "paid_status", "payment_count", "accurate_count", "appealed", "won"]
-    stats = monthly.groupBy(*SEGMENT_KEYS).agg(
-        *[money_sum(c).alias(c) for c in sums],
-        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in counts],
-        F.max_by("charges", "period").alias("last_month_charges"))
+def with_month_grains(tagged: DataFrame) -> DataFrame:
+    """Each row twice: by its service month and by its submission month (column ``grain``)."""
+    grains = F.explode(F.array(
+        F.struct(F.lit("service").alias("grain"), F.col("period").alias("month")),
+        F.struct(F.lit("submission").alias("grain"), month_label("submission_date").alias("month"))))
+    return tagged.select("*", grains.alias("_g")).select("*", "_g.grain", "_g.month").drop("_g")
+
+
+SUMS = ("charges", "payments", "contractual", "writeoff")
+COUNTS = ("claims", "clean", "denied", "paid_status", "payment_count", "accurate_count", "appealed", "won")
+
+
+def headline_stats(k: KpiInputs, segment_types: tuple[str, ...]) -> DataFrame:
+    """One row per segment with the totals every headline needs.
+
+    A single chain: the segment-tagged ledger is aggregated by (segment,
+    grain, month), where each claim appears under its service month and
+    under its submission month, and those rows are aggregated again per
+    segment. The submission rows only count distinct submission months.
+    """
+    rows = with_month_grains(tag_segments(extended_ledger(k), segment_types))
+    service = F.col("grain") == "service"
+    monthly = rows.groupBy(*SEGMENT_KEYS, "grain", "month").agg(
+        money_sum(F.when(service, F.col("total_charge_amount"))).alias("charges"),
+        money_sum(F.when(service, F.col("paid"))).alias("payments"),
+        money_sum(F.when(service, F.col("contractual"))).alias("contractual"),
+        money_sum(F.when(service, F.col("writeoff"))).alias("writeoff"),
+        count_if(service).alias("claims"), count_if(service & (F.col("is_clean_claim") == 1)).alias("clean"),
+        count_if(service & is_denied()).alias("denied"),
+        count_if(service & (F.col("claim_status") == "Paid")).alias("paid_status"),
+        *[F.sum(F.when(service, F.col(c))).cast("long").alias(c)
+          for c in ("payment_count", "accurate_count", "appealed", "won")])
     total_cost = k.silver.table("operating_costs").agg(money_sum("total_rcm_cost")).scalar()
-    stats = stats.withColumn("all_cost", total_cost.cast(MONEY_TOTAL))
-    if with_submission_months:
-        months = (tagged.select(*SEGMENT_KEYS, month_label("submission_date").alias("m")).distinct()
-                  .groupBy(*SEGMENT_KEYS).agg(F.count(F.lit(1)).alias("submission_months")))
-        stats = stats.join(months, list(SEGMENT_KEYS), "left")
-    else:
-        stats = stats.withColumn("submission_months", F.lit(None).cast("long"))
-    return stats
+    stats = monthly.groupBy(*SEGMENT_KEYS).agg(
+        *[money_sum(c).alias(c) for c in SUMS],
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in COUNTS],
+        F.max(F.when(service, F.struct("month", "charges")))["charges"].alias("last_month_charges"),
+        count_if(~service).alias("submission_months"))
+    return stats.withColumn("all_cost", total_cost.cast(MONEY_TOTAL))
 
 
 def headline_values(stats: DataFrame) -> DataFrame:
@@ -197,7 +208,7 @@ def what_if_scenarios(k: KpiInputs, scenarios: tuple[Scenario, ...] = (Scenario(
     Scenarios are a short caller-given list, attached to every segment row as
     an array literal and exploded, so no join is needed.
     """
-    values = headline_values(headline_stats(k, ("all", "payer"), with_submission_months=True))
+    values = headline_values(headline_stats(k, ("all", "payer")))
     m = F.greatest(F.coalesce(F.col("submission_months"), F.lit(0)), F.lit(1)).cast("double")
     c = as_double("claims") / m
     daily = as_double("charges") / (F.lit(30.0) * m)

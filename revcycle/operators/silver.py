@@ -68,10 +68,12 @@ class SilverLayer:
     them instead of deriving them from the feeds again.
     """
 
-    def __init__(self, feeds: FeedSet, stored: dict[str, DataFrame] | None = None):
+    def __init__(self, feeds: FeedSet, stored: dict[str, DataFrame] | None = None,
+                 stored_quarantine: dict[str, DataFrame] | None = None):
         self.feeds = feeds
         self._annotated: dict[str, DataFrame] = {}
         self._versions: dict[str, DataFrame] = dict(stored or {})
+        self._quarantine: dict[str, DataFrame] = dict(stored_quarantine or {})
         self._staged: dict[str, DataFrame] = {}
 
     def attach(self, name: str, versions: DataFrame) -> None:
@@ -150,8 +152,14 @@ class SilverLayer:
             return df.dropDuplicates(["_source_file", "_line"])
         return df.distinct()
 
+    def attach_quarantine(self, name: str, rows: DataFrame) -> None:
+        """Use already written quarantine rows of a table from now on."""
+        self._quarantine[name] = rows
+
     def quarantine(self, name: str) -> DataFrame:
         """Every distinct input row not chosen for silver, with its first failing reason."""
+        if name in self._quarantine:
+            return self._quarantine[name]
         spec = SPECS[name]
         rows = self.distinct_rows(name)
         rejected = rows.filter(F.col("reason").isNotNull())
@@ -205,8 +213,11 @@ def layer_row_counts(silver: SilverLayer, tables=SILVER_ORDER) -> DataFrame:
         spec = SPECS[name]
         raw = silver.raw(name)
         silver_rows = silver.versions(name).agg(F.count(F.lit(1)))
-        input_keys = raw.filter(~is_blank(spec.key)).select(spec.key).distinct()
-        rejected = input_keys.join(silver.keys(name), spec.key, "left_anti").agg(F.count(F.lit(1)))
+        # every non-blank input key is in silver or has rows in quarantine, so the
+        # rejected keys are the quarantined keys that silver does not hold
+        quarantined = (silver.quarantine(name).filter(F.col("reason") != REASON_BLANK_KEY)
+                       .select(spec.key).distinct())
+        rejected = quarantined.join(silver.keys(name), spec.key, "left_anti").agg(F.count(F.lit(1)))
         parts.append(raw.agg(F.count(F.lit(1)).alias("bronze_rows")).select(
             F.lit(name).alias("table_name"), "bronze_rows", silver_rows.scalar().alias("silver_rows"),
             rejected.scalar().alias("rejected_rows")))

@@ -1,12 +1,13 @@
 """Monthly KPI series and the jobs that read them: anomalies, seasonality, forecasts, backtests.
 
 A series is identified by ``(kpi, segment_type, segment)`` and holds one
-value per month. All jobs work on the long form and group by the series
-key, so one job handles any number of series; each series is short (one
-row per month), so the per-series windows and aggregates stay small no
-matter how many segments there are. Quartiles use Spark's exact
-``percentile`` (linear interpolation between order statistics); the
-regressions use ``regr_slope`` and ``regr_intercept``.
+value per month. All jobs work on the long form and partition by the series
+key, so one job handles any number of series. Each job is a single chain of
+window functions and aggregations over that partitioning, with no self-join,
+so its input is computed once. Each series is short (one row per month), so
+the per-series windows stay small however many segments there are.
+Quartiles use Spark's exact ``percentile`` (linear interpolation between
+order statistics); fits use ``regr_slope`` and ``regr_intercept``.
 """
 
 from __future__ import annotations
@@ -16,9 +17,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revcycle.functions.columns import as_double, count_if, month_label, money_sum, pct
+from revcycle.functions.columns import as_double, count_if, money_sum, month_label, pct
 from revcycle.operators.kpis import KpiInputs
-from revcycle.operators.scorecard import SEGMENT_KEYS, extended_ledger, tag_segments
+from revcycle.operators.scorecard import SEGMENT_KEYS, ledger_with_department, tag_segments, with_month_grains
 
 SERIES_KEYS = ("kpi", "segment_type", "segment")
 SERIES_SEGMENTS = ("all", "payer", "department")
@@ -26,35 +27,38 @@ SERIES_SEGMENTS = ("all", "payer", "department")
 # KPI series that get forecasts, and the level above which a forecast is a breach.
 FORECAST_BREACH = {"payments": None, "days_in_ar": 35.0, "denial_rate": 10.0}
 
+SERVICE_KPIS = ("payments", "days_in_ar", "gross_collection_rate", "net_collection_rate")
+SUBMISSION_KPIS = ("clean_claim_rate", "denial_rate")
+
 
 def monthly_kpi_series(k: KpiInputs, segment_types: tuple[str, ...] = SERIES_SEGMENTS) -> DataFrame:
     """Long monthly series of payments, DAR, GCR, NCR, CCR and denial rate for every segment.
 
-    Service-month figures and submission-month figures are each one grouped
-    aggregation of the segment-tagged ledger; DAR's running sums use a window
-    partitioned by segment over the aggregated months.
+    One grouped aggregation over (segment, grain, month) feeds every KPI; DAR's
+    running sums are a window per segment over the aggregated months.
     """
-    tagged = tag_segments(extended_ledger(k), segment_types)
-    service = tagged.groupBy(*SEGMENT_KEYS, "period").agg(
+    rows = with_month_grains(tag_segments(ledger_with_department(k), segment_types))
+    monthly = rows.groupBy(*SEGMENT_KEYS, "grain", "month").agg(
         money_sum("total_charge_amount").alias("charges"), money_sum("paid").alias("payments"),
-        money_sum("contractual").alias("contractual"))
-    w = Window.partitionBy(*SEGMENT_KEYS).orderBy("period").rowsBetween(Window.unboundedPreceding, 0)
-    ar = as_double(F.sum("charges").over(w)) - as_double(F.sum("payments").over(w))
-    dar = F.when(as_double("charges") > 0, ar / (as_double("charges") / F.lit(30.0))).otherwise(F.lit(0.0))
-    service = service.select(
-        *SEGMENT_KEYS, "period", as_double("payments").alias("payments"), dar.alias("days_in_ar"),
-        pct("payments", "charges").alias("gross_collection_rate"),
-        pct("payments", F.col("charges") - F.col("contractual")).alias("net_collection_rate"))
-    submitted = tagged.groupBy(*SEGMENT_KEYS, month_label("submission_date").alias("period")).agg(
-        F.count(F.lit(1)).alias("claims"), count_if(F.col("is_clean_claim") == 1).alias("clean"),
+        money_sum("contractual").alias("contractual"), F.count(F.lit(1)).alias("claims"),
+        count_if(F.col("is_clean_claim") == 1).alias("clean"),
         count_if(F.col("claim_status").isin("Denied", "Appealed")).alias("denied"))
-    submitted = submitted.select(*SEGMENT_KEYS, "period", pct("clean", "claims").alias("clean_claim_rate"),
-                                 pct("denied", "claims").alias("denial_rate"))
-    service_kpis = ["payments", "days_in_ar", "gross_collection_rate", "net_collection_rate"]
-    submit_kpis = ["clean_claim_rate", "denial_rate"]
-    long_service = service.unpivot([*SEGMENT_KEYS, "period"], service_kpis, "kpi", "value")
-    long_submit = submitted.unpivot([*SEGMENT_KEYS, "period"], submit_kpis, "kpi", "value")
-    return long_service.unionByName(long_submit).select(*SERIES_KEYS, "period", as_double("value").alias("value"))
+    w = Window.partitionBy(*SEGMENT_KEYS, "grain").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    ar = as_double(F.sum("charges").over(w)) - as_double(F.sum("payments").over(w))
+    monthly = monthly.withColumn(
+        "_dar", F.when(as_double("charges") > 0, ar / (as_double("charges") / F.lit(30.0))).otherwise(F.lit(0.0)))
+    dar = F.col("_dar")
+    def kv(kpi: str, value: Column) -> Column:
+        return F.struct(F.lit(kpi).alias("kpi"), value.cast("double").alias("value"))
+
+    service = F.array(
+        kv("payments", F.col("payments")), kv("days_in_ar", dar),
+        kv("gross_collection_rate", pct("payments", "charges")),
+        kv("net_collection_rate", pct("payments", F.col("charges") - F.col("contractual"))))
+    submission = F.array(kv("clean_claim_rate", pct("clean", "claims")), kv("denial_rate", pct("denied", "claims")))
+    values = F.when(F.col("grain") == "service", service).otherwise(submission)
+    long = monthly.select(*SEGMENT_KEYS, F.col("month").alias("period"), F.explode(values).alias("_kv"))
+    return long.select(F.col("_kv.kpi").alias("kpi"), *SEGMENT_KEYS, "period", F.col("_kv.value").alias("value"))
 
 
 def _usable(value: Column) -> Column:
@@ -64,14 +68,13 @@ def _usable(value: Column) -> Column:
 
 def kpi_anomalies(series: DataFrame, min_points: int = 4, fence: float = 1.5) -> DataFrame:
     """Flag values strictly outside the quartile fences of their own series."""
+    w = Window.partitionBy(*SERIES_KEYS)
     clean = series.withColumn("_v", _usable(F.col("value")))
-    stats = clean.groupBy(*SERIES_KEYS).agg(
-        F.count("_v").alias("_n"), F.percentile("_v", 0.25).alias("_q1"), F.percentile("_v", 0.75).alias("_q3"))
-    iqr = F.col("_q3") - F.col("_q1")
-    enough = F.col("_n") >= min_points
-    stats = stats.select(*SERIES_KEYS, F.when(enough, F.col("_q1") - fence * iqr).alias("lower"),
-                         F.when(enough, F.col("_q3") + fence * iqr).alias("upper"))
-    out = clean.join(stats, list(SERIES_KEYS), "left")
+    q1 = F.percentile("_v", 0.25).over(w)
+    q3 = F.percentile("_v", 0.75).over(w)
+    enough = F.count("_v").over(w) >= min_points
+    out = (clean.withColumn("lower", F.when(enough, q1 - fence * (q3 - q1)))
+                .withColumn("upper", F.when(enough, q3 + fence * (q3 - q1))))
     flag = F.coalesce((F.col("_v") < F.col("lower")) | (F.col("_v") > F.col("upper")), F.lit(False))
     return out.select(*SERIES_KEYS, "period", "value", "lower", "upper", flag.alias("is_anomaly"))
 
@@ -80,12 +83,14 @@ def kpi_seasonality(series: DataFrame, min_points: int = 12) -> DataFrame:
     """Share of a series' variance explained by month-of-year means (capped at 1)."""
     clean = (series.withColumn("_v", _usable(F.col("value"))).filter(F.col("_v").isNotNull())
              .withColumn("_month", F.substring("period", 6, 2).cast("int")))
-    overall = clean.groupBy(*SERIES_KEYS).agg(F.count(F.lit(1)).alias("n_points"), F.var_pop("_v").alias("_var"))
-    by_month = clean.groupBy(*SERIES_KEYS, "_month").agg(F.avg("_v").alias("_mean"))
-    months = by_month.groupBy(*SERIES_KEYS).agg(
-        F.var_pop("_mean").alias("_month_var"),
-        F.map_from_entries(F.sort_array(F.collect_list(F.struct("_month", "_mean")))).alias("_pattern"))
-    out = overall.join(months, list(SERIES_KEYS))
+    by_month = Window.partitionBy(*SERIES_KEYS, "_month")
+    first = F.row_number().over(by_month.orderBy("period")) == 1
+    rows = clean.withColumn("_mean", F.avg("_v").over(by_month)).withColumn("_first", first)
+    month_mean = F.when(F.col("_first"), F.col("_mean"))
+    out = rows.groupBy(*SERIES_KEYS).agg(
+        F.count(F.lit(1)).alias("n_points"), F.var_pop("_v").alias("_var"), F.var_pop(month_mean).alias("_month_var"),
+        F.map_from_entries(F.sort_array(F.collect_list(
+            F.when(F.col("_first"), F.struct("_month", "_mean"))))).alias("_pattern"))
     ok = (F.col("n_points") >= min_points) & (F.col("_var") > 0)
     strength = F.when(ok, F.least(F.col("_month_var") / F.col("_var"), F.lit(1.0))).otherwise(F.lit(0.0))
     out = out.withColumn("strength", strength)
@@ -94,11 +99,6 @@ def kpi_seasonality(series: DataFrame, min_points: int = 12) -> DataFrame:
                       F.when(ok, F.col("_pattern")).alias("pattern"))
 
 
-def _positions(series_with_flags: DataFrame) -> DataFrame:
-    w = Window.partitionBy(*SERIES_KEYS).orderBy("period")
-    return series_with_flags.withColumn("_pos", (F.row_number().over(w) - 1).cast("double"))
-
-
 def kpi_forecasts(flagged: DataFrame, periods_ahead: int = 3, min_points: int = 4,
                   breach_levels: dict = FORECAST_BREACH) -> DataFrame:
     """Linear forecasts with a one-std band for the forecast KPIs of every segment.
@@ -106,23 +106,22 @@ def kpi_forecasts(flagged: DataFrame, periods_ahead: int = 3, min_points: int =
     ``flagged`` is the output of :func:`kpi_anomalies`. Null and anomalous
     points keep their position but are left out of the fit.
     """
-    rows = _positions(flagged.filter(F.col("kpi").isin(*breach_levels.keys())))
+    ordered = Window.partitionBy(*SERIES_KEYS).orderBy("period")
+    whole = Window.partitionBy(*SERIES_KEYS)
     used = F.when(F.col("value").isNotNull() & ~F.isnan("value") & ~F.col("is_anomaly"), F.col("value"))
-    rows = rows.withColumn("_y", used)
-    fit = rows.groupBy(*SERIES_KEYS).agg(
-        F.count("_y").alias("_used"), F.regr_slope("_y", "_pos").alias("_b"),
-        F.regr_intercept("_y", "_pos").alias("_a"), F.count(F.lit(1)).alias("_n"),
-        F.max("period").alias("_last_period"), F.max_by("value", "_pos").alias("_last_value"))
-    fit = fit.filter(F.col("_used") >= min_points)
-    resid = rows.join(fit.select(*SERIES_KEYS, "_a", "_b"), list(SERIES_KEYS)).select(
-        *SERIES_KEYS, (F.col("_y") - (F.col("_a") + F.col("_b") * F.col("_pos"))).alias("_r"))
-    spread = resid.groupBy(*SERIES_KEYS).agg(F.stddev_pop("_r").alias("std"))
-    fit = fit.join(spread, list(SERIES_KEYS))
-    ahead = fit.withColumn("_step", F.explode(F.sequence(F.lit(1), F.lit(periods_ahead))))
+    rows = (flagged.filter(F.col("kpi").isin(*breach_levels.keys()))
+            .withColumn("_pos", (F.row_number().over(ordered) - 1).cast("double")).withColumn("_y", used))
+    rows = (rows.withColumn("_b", F.regr_slope("_y", "_pos").over(whole))
+                .withColumn("_a", F.regr_intercept("_y", "_pos").over(whole))
+                .withColumn("_used", F.count("_y").over(whole))
+                .withColumn("_n", F.count(F.lit(1)).over(whole)))
+    rows = rows.withColumn("std", F.stddev_pop(F.col("_y") - (F.col("_a") + F.col("_b") * F.col("_pos"))).over(whole))
+    last = rows.filter((F.col("_pos") == F.col("_n") - 1) & (F.col("_used") >= min_points))
+    ahead = last.withColumn("_step", F.explode(F.sequence(F.lit(1), F.lit(periods_ahead))))
     pos = (F.col("_n") - 1 + F.col("_step")).cast("double")
     forecast = F.col("_a") + F.col("_b") * pos
     last_forecast = F.col("_a") + F.col("_b") * (F.col("_n") - 1 + F.lit(periods_ahead)).cast("double")
-    period = F.date_format(F.add_months(F.to_date(F.concat(F.col("_last_period"), F.lit("-01"))), F.col("_step")),
+    period = F.date_format(F.add_months(F.to_date(F.concat(F.col("period"), F.lit("-01"))), F.col("_step")),
                            "yyyy-MM")
     breach = F.lit(False)
     for kpi, level in breach_levels.items():
@@ -131,26 +130,26 @@ def kpi_forecasts(flagged: DataFrame, periods_ahead: int = 3, min_points: int =
     return ahead.select(
         *SERIES_KEYS, period.alias("period"), forecast.alias("forecast"), (forecast - F.col("std")).alias("lower"),
         (forecast + F.col("std")).alias("upper"), "std",
-        F.when(last_forecast > F.col("_last_value"), "up").otherwise("down").alias("direction"),
-        breach.alias("breach"))
+        F.when(last_forecast > F.col("value"), "up").otherwise("down").alias("direction"), breach.alias("breach"))
 
 
 def forecast_backtest(flagged: DataFrame, test_frac: float = 0.25, min_train: int = 4, min_points: int = 6,
                       min_test: int = 2) -> DataFrame:
     """Train/test accuracy of the linear fit, after dropping null and anomalous points."""
+    ordered = Window.partitionBy(*SERIES_KEYS).orderBy("period")
+    whole = Window.partitionBy(*SERIES_KEYS)
     usable = flagged.filter(F.col("value").isNotNull() & ~F.isnan("value") & ~F.col("is_anomaly"))
-    w = Window.partitionBy(*SERIES_KEYS).orderBy("period")
-    rows = usable.withColumn("_pos", (F.row_number().over(w) - 1).cast("double"))
-    sizes = rows.groupBy(*SERIES_KEYS).agg(F.count(F.lit(1)).alias("_n"))
+    rows = (usable.withColumn("_pos", (F.row_number().over(ordered) - 1).cast("double"))
+            .withColumn("_n", F.count(F.lit(1)).over(whole)))
     train_size = F.greatest(F.floor(F.col("_n") * (1.0 - test_frac)), F.lit(min_train)).cast("int")
-    sizes = sizes.withColumn("train_size", train_size).withColumn("test_size", (F.col("_n") - train_size).cast("int"))
-    sizes = sizes.filter((F.col("_n") >= min_points) & (F.col("test_size") >= min_test))
-    rows = rows.join(sizes, list(SERIES_KEYS)).withColumn("_train", F.col("_pos") < F.col("train_size"))
+    rows = (rows.withColumn("train_size", train_size)
+            .withColumn("test_size", (F.col("_n") - F.col("train_size")).cast("int"))
+            .filter((F.col("_n") >= min_points) & (F.col("test_size") >= min_test))
+            .withColumn("_train", F.col("_pos") < F.col("train_size")))
     y_train = F.when(F.col("_train"), F.col("value"))
-    fit = rows.groupBy(*SERIES_KEYS).agg(F.regr_slope(y_train, "_pos").alias("_b"),
-                                         F.regr_intercept(y_train, "_pos").alias("_a"))
-    rows = rows.join(fit, list(SERIES_KEYS)).withColumn(
-        "_res", F.col("value") - (F.col("_a") + F.col("_b") * F.col("_pos")))
+    rows = (rows.withColumn("_b", F.regr_slope(y_train, "_pos").over(whole))
+                .withColumn("_a", F.regr_intercept(y_train, "_pos").over(whole))
+                .withColumn("_res", F.col("value") - (F.col("_a") + F.col("_b") * F.col("_pos"))))
 
     def part_stats(flag: Column, prefix: str) -> list[Column]:
         y = F.when(flag, F.col("value"))
@@ -160,7 +159,8 @@ def forecast_backtest(flagged: DataFrame, test_frac: float = 0.25, min_train: in
                 F.count(y).alias(f"_{prefix}_n"), F.avg(F.abs(res)).alias(f"{prefix}_mae"),
                 (F.lit(100.0) * F.avg(nz)).alias(f"{prefix}_mape")]
 
-    stats = rows.groupBy(*SERIES_KEYS, "train_size", "test_size").agg(
+    stats = rows.groupBy(*SERIES_KEYS).agg(
+        F.max("train_size").alias("train_size"), F.max("test_size").alias("test_size"),
         *part_stats(F.col("_train"), "train"), *part_stats(~F.col("_train"), "test"))
 
     def r2(prefix: str) -> Column:

@@ -2,8 +2,10 @@
 
 Deriving silver (merge versions, check parents) is the expensive part of
 every figure. The pipeline step here writes each silver table once, parents
-first; each child is validated against the *written* parent keys, so no
-parent is derived twice. Jobs then read compact, typed Parquet with column
+first, together with the rows kept out of it (the quarantine, with reason and
+load stamps); each child is validated against the *written* parent keys, so
+no parent is derived twice, and tables that do not depend on each other are
+written concurrently. Jobs then read compact, typed Parquet with column
 pruning and predicate pushdown instead of re-merging the feeds.
 
 Written layers live below the shared folder (``spark.checkpoint.dir``) in a
@@ -19,7 +21,9 @@ import hashlib
 import os
 import threading
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from revcycle.operators.silver import SilverLayer
@@ -28,6 +32,9 @@ from revcycle.session import shared_dir
 from revcycle.sources.feeds import FeedSet, table_path
 
 READY_MARKER = "_READY"
+QUARANTINE_FOLDER = "_quarantine"
+# Version of the written layout; a build of another layout is never read.
+LAYOUT_VERSION = "layout2"
 
 # Sort order inside written files, so Parquet row-group statistics let date
 # filters skip row groups.
@@ -39,7 +46,7 @@ SORT_WITHIN_FILES = {
 }
 
 _lock = threading.Lock()
-_built: dict[tuple[str, str], str] = {}
+_built: dict[tuple[int, str, str], tuple[dict[str, DataFrame], dict[str, DataFrame]]] = {}
 
 
 def _fs(spark: SparkSession, path: str):
@@ -77,42 +84,85 @@ def _ready_build(spark: SparkSession, base: str) -> str | None:
     return sorted(st.getPath().getParent().toString() for st in found)[0]
 
 
-def write_silver(silver: SilverLayer, out_dir: str, tables=SILVER_ORDER) -> SilverLayer:
-    """Write each silver table (with version columns) parents first and attach the written copy."""
+# Tables whose parents are all in earlier levels; tables of one level are written concurrently.
+BUILD_LEVELS = (
+    ("payers", "providers", "operating_costs"),
+    ("patients",),
+    ("encounters",),
+    ("charges", "claims"),
+    ("payments", "denials", "adjustments"),
+)
+
+
+def _write_table(silver: SilverLayer, name: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Write one silver table and its quarantine rows; the annotated input is computed once."""
     spark = silver.feeds.spark
-    for name in tables:
+    annotated = silver.annotated(name).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
         df = silver.versions(name)
         if name in SORT_WITHIN_FILES:
             df = df.sortWithinPartitions(SORT_WITHIN_FILES[name])
         path = os.path.join(out_dir, name)
         df.write.mode("overwrite").parquet(path)
-        silver.attach(name, spark.read.parquet(path))
+        written = spark.read.parquet(path)
+        silver.attach(name, written)
+        qpath = os.path.join(out_dir, QUARANTINE_FOLDER, name)
+        silver.quarantine(name).write.mode("overwrite").parquet(qpath)
+        return written, spark.read.parquet(qpath)
+    finally:
+        annotated.unpersist()
+
+
+def write_silver(silver: SilverLayer, out_dir: str, levels=BUILD_LEVELS) -> SilverLayer:
+    """Write every silver table (with version columns) and its quarantine rows, parents first.
+
+    Each written table is attached to the layer before its children are
+    built, so children check their parents against the written keys.
+    """
+    spark = silver.feeds.spark
+    with ThreadPoolExecutor(max_workers=max(len(level) for level in levels)) as pool:
+        for level in levels:
+            results = dict(zip(level, pool.map(lambda n: _write_table(silver, n, out_dir), level)))
+            for name, (written, quarantine) in results.items():
+                silver.attach(name, written)
+                silver.attach_quarantine(name, quarantine)
     fs, marker = _fs(spark, os.path.join(out_dir, READY_MARKER))
     fs.create(marker, True).close()
     return silver
 
 
+def _read_build(spark: SparkSession, silver_dir: str, tables=SILVER_ORDER) -> tuple[dict, dict]:
+    tables_ = {name: spark.read.parquet(os.path.join(silver_dir, name)) for name in tables}
+    quarantine = {name: spark.read.parquet(os.path.join(silver_dir, QUARANTINE_FOLDER, name)) for name in tables}
+    return tables_, quarantine
+
+
 def read_silver(spark: SparkSession, feeds: FeedSet, silver_dir: str, tables=SILVER_ORDER) -> SilverLayer:
-    """A silver layer whose tables are read from a written build."""
-    stored = {name: spark.read.parquet(os.path.join(silver_dir, name)) for name in tables}
-    return SilverLayer(feeds, stored)
+    """A silver layer whose tables and quarantine rows are read from a written build."""
+    stored, quarantine = _read_build(spark, silver_dir, tables)
+    return SilverLayer(feeds, stored, quarantine)
 
 
 def stored_silver(spark: SparkSession, data_dir: str) -> SilverLayer:
-    """The silver layer of ``data_dir``, written on first use for these exact inputs."""
+    """The silver layer of ``data_dir``, written on first use for these exact inputs.
+
+    A finished build never changes, so the DataFrames reading it are kept per
+    session and reused by later jobs on the same inputs.
+    """
     feeds = FeedSet(spark, data_dir)
     fingerprint = input_fingerprint(spark, data_dir)
-    key = (data_dir, fingerprint)
+    key = (id(spark), data_dir, fingerprint)
     with _lock:
-        folder = _built.get(key)
-        if folder is None:
-            base = os.path.join(shared_dir(spark), "silver", fingerprint)
+        frames = _built.get(key)
+        if frames is None:
+            base = os.path.join(shared_dir(spark), "silver", LAYOUT_VERSION, fingerprint)
             folder = _ready_build(spark, base)
             if folder is None:
                 folder = os.path.join(base, uuid.uuid4().hex)
                 write_silver(SilverLayer(feeds), folder)
-            _built[key] = folder
-    return read_silver(spark, feeds, folder)
+            frames = _read_build(spark, folder)
+            _built[key] = frames
+    return SilverLayer(feeds, *frames)
 
 
 def silver_tables(silver: SilverLayer) -> dict[str, DataFrame]:
