@@ -145,11 +145,17 @@ class SilverLayer:
 
     # -- rows kept out ----------------------------------------------------
     def distinct_rows(self, name: str) -> DataFrame:
-        """Annotated input with exact repeats counted once."""
+        """Annotated input with exact repeats counted once.
+
+        For feeds the rows are narrowed to key, reason and load stamps first:
+        copies of a landed line are equal in every column, so a plain
+        ``distinct`` (a hash aggregation on fixed columns) removes them. The
+        full row stays reachable through ``(_source_file, _line)``.
+        """
         spec = SPECS[name]
         df = self.annotated(name)
         if spec.is_feed:
-            return df.dropDuplicates(["_source_file", "_line"])
+            return df.select(spec.key, "reason", *VERSION_COLUMNS).distinct()
         return df.distinct()
 
     def attach_quarantine(self, name: str, rows: DataFrame) -> None:
@@ -157,7 +163,10 @@ class SilverLayer:
         self._quarantine[name] = rows
 
     def quarantine(self, name: str) -> DataFrame:
-        """Every distinct input row not chosen for silver, with its first failing reason."""
+        """Every distinct input row not chosen for silver, with its first failing reason.
+
+        Feed rows carry their key and load stamps; fixed-table rows all their columns.
+        """
         if name in self._quarantine:
             return self._quarantine[name]
         spec = SPECS[name]
@@ -167,6 +176,7 @@ class SilverLayer:
         if spec.is_feed:
             chosen = self.versions(name).select(spec.key, "_source_file", "_line")
             superseded = valid.join(chosen, [spec.key, "_source_file", "_line"], "left_anti")
+            superseded = superseded.select(spec.key, *VERSION_COLUMNS)
         else:
             chosen = self.versions(name).select(
                 *[F.col(c).alias("_chosen_" + c) for c in valid.columns])

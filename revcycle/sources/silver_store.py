@@ -34,7 +34,7 @@ from revcycle.sources.feeds import FeedSet, table_path
 READY_MARKER = "_READY"
 QUARANTINE_FOLDER = "_quarantine"
 # Version of the written layout; a build of another layout is never read.
-LAYOUT_VERSION = "layout2"
+LAYOUT_VERSION = "layout3"
 
 # Sort order inside written files, so Parquet row-group statistics let date
 # filters skip row groups.
