@@ -98,7 +98,11 @@ class SilverLayer:
         if name in self._annotated:
             return self._annotated[name]
         spec = SPECS[name]
-        df = prepare_columns(name, self.raw(name))
+        raw = self.raw(name)
+        needed = [c for c in (spec.key, *spec.required) if c not in raw.columns]
+        if needed:
+            raise ValueError(f"{name} is missing required columns {needed}")
+        df = prepare_columns(name, raw)
         reason = F.when(is_blank(spec.key), F.lit(REASON_BLANK_KEY))
         if spec.required:
             missing = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in spec.required])

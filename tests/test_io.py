@@ -136,3 +136,27 @@ def test_claim_status_stream_on_a_feed_folder(spark, scratch):
     state = os.path.join(scratch, "state")
     run_claim_status_stream(spark, stream_path(source, "claims"), silver, state).awaitTermination()
     assert read_current_status(spark, state).count() == 4
+
+
+def test_csv_feed_is_bound_by_header_name(spark, scratch):
+    from revcycle.sources.feeds import read_feed_csv
+
+    folder = os.path.join(scratch, "csv")
+    os.makedirs(folder)
+    # made-up claim lines: columns out of order, a doubled quote, null tokens and an uncastable amount
+    with open(os.path.join(folder, "claims-1.csv"), "w") as fh:
+        fh.write('total_charge_amount,claim_id,claim_status,fail_reason\n'
+                 '120.50,CLM1,Paid,"said ""no"", twice"\n'
+                 'NA,CLM2,null,\n'
+                 'abc,CLM3,Denied,MISSING_AUTH\n')
+    columns = ["claim_id", "claim_status", "total_charge_amount", "fail_reason", "payer_id"]
+    df = read_feed_csv(spark, folder, columns, {"total_charge_amount": "decimal(18,2)"})
+    rows = {r["claim_id"]: r for r in df.collect()}
+    assert float(rows["CLM1"]["total_charge_amount"]) == 120.5
+    assert rows["CLM1"]["fail_reason"] == 'said "no", twice'
+    assert rows["CLM2"]["total_charge_amount"] is None and rows["CLM2"]["claim_status"] is None
+    assert rows["CLM3"]["total_charge_amount"] is None and rows["CLM3"]["payer_id"] is None
+    assert len({r["_line"] for r in rows.values()}) == 3 and rows["CLM1"]["_source_file"].endswith("claims-1.csv")
+    import pytest
+    with pytest.raises(ValueError):
+        read_feed_csv(spark, folder, ["claim_id"])
