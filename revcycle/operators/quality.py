@@ -170,5 +170,12 @@ def data_freshness(silver: SilverLayer, as_of: dt.datetime = DEFAULT_FRESHNESS_A
                                                    "status")
 
 
-def freshness_status_counts(freshness: DataFrame) -> DataFrame:
-    return freshness.groupBy("status").agg(F.count(F.lit(1)).alias("feeds"))
+STATUS_SEVERITY = {"fresh": 0, "stale": 1, "critical": 2}
+
+
+def freshness_summary(freshness: DataFrame) -> DataFrame:
+    """Feeds per status, and the worst status over all feeds on every row."""
+    severity = F.create_map(*[x for k, v in STATUS_SEVERITY.items() for x in (F.lit(k), F.lit(v))])
+    worst = freshness.agg(F.max_by("status", severity[F.col("status")])).scalar()
+    return (freshness.groupBy("status").agg(F.count(F.lit(1)).alias("feeds"))
+            .withColumn("worst_status", worst))

@@ -270,6 +270,12 @@ def payer_drilldown(silver: SilverLayer, start_date=DEFAULT_START, end_date=DEFA
         "payer_id", "payer_name", "claim_count", "total_charges", "total_payments", "denied_count")
 
 
+def payer_status_mix(silver: SilverLayer, start_date=DEFAULT_START, end_date=DEFAULT_END) -> DataFrame:
+    """Claim status counts per payer, for drilling into any payer."""
+    claims = _claims_in_range(silver, start_date, end_date)
+    return claims.groupBy("payer_id", "claim_status").agg(F.count(F.lit(1)).alias("claim_count"))
+
+
 def payer_claim_detail(silver: SilverLayer, start_date=DEFAULT_START, end_date=DEFAULT_END) -> DataFrame:
     claims = _with_paid(silver, _claims_in_range(silver, start_date, end_date))
     return claims.select("claim_id", "payer_id", "date_of_service", "claim_status", "total_charge_amount",

@@ -555,6 +555,16 @@ FROM s_claims c LEFT JOIN pay_per_claim pc ON pc.claim_id = c.claim_id WHERE c.d
 """
 
 
+def payer_status_mix(spark: SparkSession, data_dir: str, start_date=DEFAULT_START, end_date=DEFAULT_END) -> DataFrame:
+    """Claim status counts per payer, for every payer at once."""
+    return R.payer_status_mix(open_silver(spark, data_dir), start_date, end_date)
+
+
+PAYER_STATUS_MIX_SQL = SILVER_CTES + f"""
+SELECT payer_id, claim_status, COUNT(*) AS claim_count FROM s_claims WHERE date_of_service {_RANGE} GROUP BY 1, 2
+"""
+
+
 def payer_denial_breakdown(spark: SparkSession, data_dir: str, start_date=DEFAULT_START,
                            end_date=DEFAULT_END) -> DataFrame:
     """Denials per payer by denial description."""

@@ -183,6 +183,16 @@ def _quality_sql() -> str:
 DATA_QUALITY_ISSUES_SQL = _quality_sql()
 
 
+def quality_issue_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of failing checks and of affected rows per level (warning, error)."""
+    return Q.issue_counts_by_level(Q.data_quality_issues(open_silver(spark, data_dir)))
+
+
+QUALITY_ISSUE_COUNTS_SQL = f"""
+SELECT level, COUNT(*) AS issues, SUM(n) AS rows FROM ({DATA_QUALITY_ISSUES_SQL}) GROUP BY level
+"""
+
+
 def claim_status_values_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """One warning listing claim statuses outside the five valid values, or no row."""
     return Q.claim_status_values_check(open_silver(spark, data_dir))
@@ -214,6 +224,20 @@ FROM (SELECT m, (epoch_us(TIMESTAMPTZ '2026-07-01 00:00:00+00') - epoch_us(m)) /
     for t in SPECS if SPECS[t].is_feed)
 
 
+def freshness_summary(spark: SparkSession, data_dir: str, as_of=Q.DEFAULT_FRESHNESS_AS_OF) -> DataFrame:
+    """Feeds per freshness status, with the worst status over all feeds."""
+    return Q.freshness_summary(Q.data_freshness(open_silver(spark, data_dir), as_of))
+
+
+FRESHNESS_SUMMARY_SQL = f"""
+WITH f AS ({DATA_FRESHNESS_SQL})
+SELECT status, COUNT(*) AS feeds,
+       (SELECT status FROM f ORDER BY CASE status WHEN 'critical' THEN 2 WHEN 'stale' THEN 1 ELSE 0 END DESC
+        LIMIT 1) AS worst_status
+FROM f GROUP BY status
+"""
+
+
 def filter_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values a user can filter on: service-date bounds, payer names, departments, encounter types."""
     return FL.filter_domains(open_silver(spark, data_dir))
