@@ -358,25 +358,22 @@ def cpt_analysis(k: KpiInputs) -> DataFrame:
 
 
 def underpayment_analysis(k: KpiInputs) -> DataFrame:
-    """Shortfall below allowed per claim payer, plus an 'ALL' row."""
-    priced = k.priced_payments()
-    aggs = [F.count(F.lit(1)).alias("payment_count"), money_sum("allowed_amount").alias("total_allowed"),
-            money_sum("payment_amount").alias("total_paid"), money_sum("gap").alias("total_underpaid"),
-            count_if(F.col("gap") > 0).alias("underpaid_count")]
-    per_payer = priced.groupBy(F.col("claim_payer_id").alias("payer_id")).agg(*aggs)
+    """Shortfall below allowed per claim payer, plus an 'ALL' row, from one rollup."""
+    priced = k.priced_payments().select(F.col("claim_payer_id").alias("payer_id"), "allowed_amount",
+                                        "payment_amount", "gap")
+    rows = priced.rollup("payer_id").agg(
+        F.count(F.lit(1)).alias("payment_count"), money_sum("allowed_amount").alias("total_allowed"),
+        money_sum("payment_amount").alias("total_paid"), money_sum("gap").alias("total_underpaid"),
+        count_if(F.col("gap") > 0).alias("underpaid_count"), F.grouping("payer_id").alias("_total"))
     payers = k.silver.table("payers").select("payer_id", "payer_name", "payer_type")
-    rows = per_payer.join(payers, "payer_id", "left")
-    total = per_payer.agg(
-        F.coalesce(F.sum("payment_count"), F.lit(0)).cast("long").alias("payment_count"),
-        money_sum("total_allowed").alias("total_allowed"), money_sum("total_paid").alias("total_paid"),
-        money_sum("total_underpaid").alias("total_underpaid"),
-        F.coalesce(F.sum("underpaid_count"), F.lit(0)).cast("long").alias("underpaid_count")
-    ).select(F.lit("ALL").alias("payer_id"), F.lit(None).cast("string").alias("payer_name"),
-             F.lit(None).cast("string").alias("payer_type"), "*")
-    cols = ["payer_id", "payer_name", "payer_type", "payment_count", "total_allowed", "total_paid",
-            "total_underpaid", "underpaid_count"]
-    out = rows.select(*cols).unionByName(total.select(*cols))
-    return out.withColumn("underpayment_rate", pct("total_underpaid", "total_allowed"))
+    out = rows.join(payers, "payer_id", "left")
+    is_total = F.col("_total") == 1
+    return out.select(
+        F.when(is_total, F.lit("ALL")).otherwise(F.col("payer_id")).alias("payer_id"),
+        F.when(~is_total, F.col("payer_name")).alias("payer_name"),
+        F.when(~is_total, F.col("payer_type")).alias("payer_type"),
+        "payment_count", "total_allowed", "total_paid", "total_underpaid", "underpaid_count",
+        pct("total_underpaid", "total_allowed").alias("underpayment_rate"))
 
 
 def underpayment_trend(k: KpiInputs) -> DataFrame:

@@ -143,12 +143,16 @@ def ar_current_share(k: K.KpiInputs, as_of=K.DEFAULT_AS_OF) -> DataFrame:
 
 
 def payer_comparison(k: K.KpiInputs) -> DataFrame:
-    mix = K.payer_mix(k)
-    denial = K.denial_rate_by_payer(k).select("payer_id", "denial_rate")
-    out = mix.join(denial, "payer_id", "left")
+    """Payer mix beside denial rate, both from one aggregate of the ledger (each claim once)."""
+    per_payer = k.ledger_no_adjustments.groupBy("payer_id").agg(
+        F.count(F.lit(1)).alias("claim_count"), money_sum("total_charge_amount").alias("total_charges"),
+        money_sum("paid").alias("total_payments"), count_if(is_denied()).alias("denied"))
+    payers = k.silver.table("payers").select("payer_id", "payer_name", "payer_type")
+    out = per_payer.join(payers, "payer_id", "left")
     return out.select("payer_id", "payer_name", "payer_type", "claim_count", "total_charges", "total_payments",
-                      round_half_up("collection_rate", 2).alias("collection_rate"),
-                      round_half_up("denial_rate", 2).alias("denial_rate")).orderBy(F.desc("total_payments"))
+                      round_half_up(pct("total_payments", "total_charges"), 2).alias("collection_rate"),
+                      round_half_up(pct("denied", "claim_count"), 2).alias("denial_rate")
+                      ).orderBy(F.desc("total_payments"))
 
 
 def payer_type_summary(k: K.KpiInputs) -> DataFrame:
@@ -159,13 +163,19 @@ def payer_type_summary(k: K.KpiInputs) -> DataFrame:
 
 
 def provider_peer_comparison(k: K.KpiInputs) -> DataFrame:
-    """Each provider against unweighted provider means (the means come from the aggregated rows)."""
+    """Each provider against unweighted provider means.
+
+    The means are windows over the provider rows (one row per provider), so
+    the provider aggregate is computed once.
+    """
     perf = K.provider_performance(k).select("provider_id", "collection_rate", "denial_rate", "clean_claim_rate")
+    everyone = Window.partitionBy(F.lit(1))
     out = perf.select(
-        "*", perf.agg(F.avg("collection_rate")).scalar().alias("mean_collection_rate"),
-        perf.agg(F.avg("denial_rate")).scalar().alias("mean_denial_rate"),
-        perf.agg(F.avg("clean_claim_rate")).scalar().alias("mean_clean_claim_rate"),
-        perf.agg(count_if(F.col("denial_rate") > 15)).scalar().alias("high_denial_providers"))
+        "*", F.avg("collection_rate").over(everyone).alias("mean_collection_rate"),
+        F.avg("denial_rate").over(everyone).alias("mean_denial_rate"),
+        F.avg("clean_claim_rate").over(everyone).alias("mean_clean_claim_rate"),
+        F.sum(F.when(F.col("denial_rate") > 15, 1).otherwise(0)).over(everyone).cast("long")
+        .alias("high_denial_providers"))
     return out.select(
         "provider_id", "collection_rate", "denial_rate", "mean_collection_rate", "mean_denial_rate",
         "mean_clean_claim_rate", "high_denial_providers",
@@ -196,15 +206,25 @@ def top_denial_reasons(k: K.KpiInputs, top: int = 10) -> DataFrame:
 
 def _rankings(rows: DataFrame, specs: list[tuple[str, str, bool, object]], keys: list[str],
               top: int) -> DataFrame:
-    """Several top-k lists over the same aggregated rows, one row per (ranking, rank)."""
-    parts = []
+    """Several top-k lists over the same aggregated rows, one row per (ranking, rank).
+
+    Every row is repeated once per ranking it takes part in, carrying that
+    ranking's metric; one window partitioned by ranking then numbers them, so
+    the rows are computed once for all rankings.
+    """
+    choices = []
     for name, metric, descending, condition in specs:
-        src = rows if condition is None else rows.filter(condition)
-        metric_order = F.desc_nulls_last(metric) if descending else F.asc_nulls_last(metric)
-        w = Window.orderBy(metric_order, *[F.asc_nulls_first(c) for c in keys])
-        parts.append(src.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= top)
-                     .select(F.lit(name).alias("ranking"), "rank", *keys, as_double(metric).alias("value")))
-    return reduce(DataFrame.unionByName, parts)
+        value = as_double(metric)
+        # the sort key is the value itself for ascending lists and its negation for descending ones
+        order = -value if descending else value
+        keep = F.lit(True) if condition is None else condition
+        choices.append(F.when(keep, F.struct(F.lit(name).alias("ranking"), value.alias("value"),
+                                             order.alias("order"))))
+    tagged = rows.select(*keys, F.explode(F.array(*choices)).alias("_r")).filter(F.col("_r").isNotNull())
+    tagged = tagged.select(*keys, "_r.ranking", "_r.value", "_r.order")
+    w = Window.partitionBy("ranking").orderBy(F.asc_nulls_last("order"), *[F.asc_nulls_first(c) for c in keys])
+    ranked = tagged.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= top)
+    return ranked.select("ranking", "rank", *keys, "value")
 
 
 def provider_rankings(k: K.KpiInputs, top: int = 15) -> DataFrame:
@@ -225,10 +245,12 @@ def cpt_rankings(k: K.KpiInputs, top: int = 15, min_charges: int = 10) -> DataFr
 
 
 def underpayment_summary(k: K.KpiInputs) -> DataFrame:
-    total = K.underpayment_analysis(k).filter(F.col("payer_id") == "ALL")
-    return total.select(F.col("total_underpaid").alias("total_recoverable"),
-                        F.col("underpayment_rate").alias("pct_of_allowed"), "underpaid_count",
-                        div_or_zero("total_underpaid", "underpaid_count").alias("mean_shortfall"))
+    """Headline recoverable underpayment, from one aggregate of the priced payments."""
+    total = k.priced_payments().agg(
+        money_sum("gap").alias("total_recoverable"), money_sum("allowed_amount").alias("_allowed"),
+        count_if(F.col("gap") > 0).alias("underpaid_count"))
+    return total.select("total_recoverable", pct("total_recoverable", "_allowed").alias("pct_of_allowed"),
+                        "underpaid_count", div_or_zero("total_recoverable", "underpaid_count").alias("mean_shortfall"))
 
 
 def patient_responsibility_summary(k: K.KpiInputs) -> DataFrame:
@@ -249,13 +271,15 @@ def patient_responsibility_rollups(k: K.KpiInputs) -> DataFrame:
         money_sum("total_patient_resp").alias("total_patient_resp"), money_sum("total_allowed").alias("_allowed"))
     types = types.select(F.lit("payer_type").alias("dimension"), "value", "total_patient_resp",
                          round_half_up(pct("total_patient_resp", "_allowed"), 1).alias("rate"))
-    parts = [types]
-    for dim in ("department", "encounter_type"):
-        parts.append(by_dept.groupBy(F.col(dim).alias("value")).agg(
-            money_sum("total_patient_resp").alias("total_patient_resp"))
-            .select(F.lit(dim).alias("dimension"), "value", "total_patient_resp",
-                    F.lit(None).cast("double").alias("rate")))
-    return reduce(DataFrame.unionByName, parts)
+    # department and encounter type totals from one pass over the department rows
+    dims = F.explode(F.array(
+        F.struct(F.lit("department").alias("dimension"), F.col("department").alias("value")),
+        F.struct(F.lit("encounter_type").alias("dimension"), F.col("encounter_type").alias("value"))))
+    dept = (by_dept.select("total_patient_resp", dims.alias("_d"))
+            .groupBy(F.col("_d.dimension").alias("dimension"), F.col("_d.value").alias("value"))
+            .agg(money_sum("total_patient_resp").alias("total_patient_resp"))
+            .withColumn("rate", F.lit(None).cast("double")))
+    return types.unionByName(dept)
 
 
 # -- drill-downs for every member at once ----------------------------------------

@@ -10,8 +10,6 @@ job, not one job per segment.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -177,15 +175,19 @@ def segment_scorecards(k: KpiInputs) -> DataFrame:
 
 
 def kpi_alerts(k: KpiInputs, thresholds=ALERT_THRESHOLDS) -> DataFrame:
-    """Headlines that breach their thresholds (strictly)."""
+    """Headlines that breach their thresholds (strictly), from one pass over the headline row."""
     values = headline_values(headline_stats(k, ("all",)))
-    parts = []
-    for name, direction, threshold in thresholds:
-        breach = F.col(name) > threshold if direction == "above" else F.col(name) < threshold
-        parts.append(values.filter(breach).select(
-            F.lit(name).alias("kpi"), F.col(name).cast("double").alias("value"),
-            F.lit(float(threshold)).alias("threshold"), F.lit(direction).alias("direction")))
-    return reduce(DataFrame.unionByName, parts)
+    names = [name for name, _, _ in thresholds]
+    long = values.select(*names).unpivot([], names, "kpi", "value")
+    threshold = direction = None
+    for name, side, level in thresholds:
+        is_kpi = F.col("kpi") == name
+        threshold = F.when(is_kpi, F.lit(float(level))) if threshold is None else threshold.when(is_kpi, F.lit(float(level)))
+        direction = F.when(is_kpi, F.lit(side)) if direction is None else direction.when(is_kpi, F.lit(side))
+    long = long.withColumn("threshold", threshold).withColumn("direction", direction)
+    breach = (((F.col("direction") == "above") & (F.col("value") > F.col("threshold")))
+              | ((F.col("direction") == "below") & (F.col("value") < F.col("threshold"))))
+    return long.filter(breach).select("kpi", F.col("value").cast("double").alias("value"), "threshold", "direction")
 
 
 @dataclass(frozen=True)
