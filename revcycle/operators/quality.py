@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from revcycle.functions.columns import VALID_CLAIM_STATUSES, count_if
 from revcycle.operators.silver import SilverLayer
-from revcycle.schema import FEED_TABLES
+from revcycle.schema import FEED_TABLES, SPECS
 
 # Money columns that should never be negative.
 NEGATIVE_AMOUNT_COLUMNS = (
@@ -62,8 +62,18 @@ FLAG_COLUMNS = (("claims", "is_clean_claim"), ("payments", "is_accurate_payment"
 ISSUE_COLUMNS = ("check_name", "level", "table_name", "column_name", "n", "message")
 
 
-def _count_checks(silver: SilverLayer, date_range=DATE_RANGE) -> list[DataFrame]:
-    """All per-row checks, grouped into one aggregation per table."""
+def _staged_keys(silver: SilverLayer, table: str, key: str) -> DataFrame:
+    """Non-null keys of the staged rows, without deriving them: staged feeds keep one row per
+    non-blank key, and fixed tables are taken as given."""
+    raw = silver.raw(table)
+    present = F.col(key).isNotNull()
+    if SPECS[table].is_feed:
+        present = present & (F.col(key) != "")
+    return raw.filter(present).select(key).distinct()
+
+
+def _checks(date_range) -> dict[str, list[tuple[str, str, str, Column, str]]]:
+    """Per table: (check, level, column, failing-row condition, message)."""
     per_table: dict[str, list[tuple[str, str, str, Column, str]]] = {}
 
     def add(table, check, level, column, condition, message):
@@ -84,42 +94,42 @@ def _count_checks(silver: SilverLayer, date_range=DATE_RANGE) -> list[DataFrame]
         add(table, "flag_null", "warning", column, c.isNull(), "null flag values")
         add(table, "flag_value", "warning", column, c.isNotNull() & ~F.trim(c).isin("0", "1"),
             "flag values other than 0 and 1")
+    for i, (child, column, parent, key) in enumerate(ORPHAN_LINKS):
+        add(child, "orphaned_key", "warning", column,
+            F.col(column).isNotNull() & F.col(f"_parent_{i}").isNull(), f"values with no {parent}.{key}")
+    return per_table
 
-    parts = []
-    for table, checks in per_table.items():
-        staged = silver.staged(table)
-        labels = [f"c{i}" for i in range(len(checks))]
-        counts = staged.agg(*[count_if(cond).alias(lbl) for lbl, (_, _, _, cond, _) in zip(labels, checks)])
-        meta = F.create_map(*[x for lbl, (check, level, column, _, message) in zip(labels, checks)
-                              for x in (F.lit(lbl), F.array(F.lit(check), F.lit(level), F.lit(column),
-                                                            F.lit(message)))])
-        long = counts.unpivot([], labels, "_label", "n").withColumn("_meta", meta[F.col("_label")])
-        parts.append(long.select(
-            F.col("_meta")[0].alias("check_name"), F.col("_meta")[1].alias("level"),
-            F.lit(table).alias("table_name"), F.col("_meta")[2].alias("column_name"), "n",
-            F.concat(F.col("n").cast("string"), F.lit(" "), F.col("_meta")[3], F.lit(f" in {table}."),
-                     F.col("_meta")[2]).alias("message")))
-    return parts
-
-
-def _orphan_checks(silver: SilverLayer) -> list[DataFrame]:
-    parts = []
-    for child, column, parent, key in ORPHAN_LINKS:
-        parent_keys = silver.staged(parent).select(F.col(key).alias("_parent_key")).filter(
-            F.col("_parent_key").isNotNull())
-        orphans = (silver.staged(child).filter(F.col(column).isNotNull())
-                   .join(parent_keys, F.col(column) == F.col("_parent_key"), "left_anti"))
-        parts.append(orphans.agg(F.count(F.lit(1)).alias("n")).select(
-            F.lit("orphaned_key").alias("check_name"), F.lit("warning").alias("level"),
-            F.lit(child).alias("table_name"), F.lit(column).alias("column_name"), "n",
-            F.concat(F.col("n").cast("string"), F.lit(f" {child}.{column} values with no {parent}.{key}"))
-            .alias("message")))
-    return parts
+
+def _table_issues(silver: SilverLayer, table: str, checks) -> DataFrame:
+    """Every check of one table from a single aggregation over its staged rows.
+
+    Parent keys for the orphan checks are joined on as flags first, so the
+    staged rows are derived once per table.
+    """
+    staged = silver.staged(table)
+    for i, (child, column, parent, key) in enumerate(ORPHAN_LINKS):
+        if child == table:
+            keys = _staged_keys(silver, parent, key).select(F.col(key).alias(f"_pk_{i}"),
+                                                             F.lit(True).alias(f"_parent_{i}"))
+            staged = staged.join(keys, F.col(column) == F.col(f"_pk_{i}"), "left")
+    labels = [f"c{i}" for i in range(len(checks))]
+    counts = staged.agg(*[count_if(cond).alias(lbl) for lbl, (_, _, _, cond, _) in zip(labels, checks)])
+    meta = F.create_map(*[x for lbl, (check, level, column, _, message) in zip(labels, checks)
+                          for x in (F.lit(lbl), F.array(F.lit(check), F.lit(level), F.lit(column), F.lit(message)))])
+    long = counts.unpivot([], labels, "_label", "n").withColumn("_meta", meta[F.col("_label")])
+    is_orphan = F.col("_meta")[0] == "orphaned_key"
+    message = F.when(is_orphan, F.concat(F.col("n").cast("string"), F.lit(f" {table}."), F.col("_meta")[2],
+                                         F.lit(" "), F.col("_meta")[3])
+                     ).otherwise(F.concat(F.col("n").cast("string"), F.lit(" "), F.col("_meta")[3],
+                                          F.lit(f" in {table}."), F.col("_meta")[2]))
+    return long.select(F.col("_meta")[0].alias("check_name"), F.col("_meta")[1].alias("level"),
+                       F.lit(table).alias("table_name"), F.col("_meta")[2].alias("column_name"), "n",
+                       message.alias("message"))
 
 
 def data_quality_issues(silver: SilverLayer, date_range=DATE_RANGE) -> DataFrame:
     """Warnings and errors with their counts; only checks with a count above zero."""
-    parts = _count_checks(silver, date_range) + _orphan_checks(silver)
+    parts = [_table_issues(silver, table, checks) for table, checks in _checks(date_range).items()]
     out = reduce(DataFrame.unionByName, parts)
     return out.filter(F.col("n") > 0).select(*ISSUE_COLUMNS)
 

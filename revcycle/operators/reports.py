@@ -402,9 +402,10 @@ def process_kpis(silver: SilverLayer) -> DataFrame:
         count_if(status == "Won").alias("won"),
         count_if(status.isNotNull() & (F.trim(status) != "") & (status != "Not Appealed")).alias("appealed"))
     adj = silver.table("adjustments").agg(F.sum("adjustment_amount").cast(MONEY_TOTAL).alias("adjustments"))
-    # one row: the claim aggregate, with every other table's figures as scalar subqueries
-    one = clm.select("*", *[F.col(c) if d is clm else d.select(c).scalar().alias(c)
-                            for d in (enc, chg, pay, den, adj) for c in d.columns])
+    # one row: the claim aggregate, with each other table's one-row aggregate as one scalar subquery
+    others = {f"_t{i}": d for i, d in enumerate((enc, chg, pay, den, adj))}
+    one = clm.select("*", *[d.select(F.struct(*d.columns)).scalar().alias(name) for name, d in others.items()])
+    one = one.select(*clm.columns, *[F.col(f"{name}.{c}").alias(c) for name, d in others.items() for c in d.columns])
 
     def rate(num, den_):
         return F.when(as_double(den_) > 0, F.lit(100.0) * as_double(num) / as_double(den_))
