@@ -357,6 +357,15 @@ def department_status_mix(silver: SilverLayer, start_date=DEFAULT_START, end_dat
     return rows.groupBy("department", "claim_status").agg(F.count(F.lit(1)).alias("claim_count"))
 
 
+def department_denial_breakdown(silver: SilverLayer, start_date=DEFAULT_START, end_date=DEFAULT_END) -> DataFrame:
+    """Denials per department by description; claims and encounters both in range, as in the drill-down."""
+    enc, claims = _department_claims(silver, start_date, end_date)
+    rows = (silver.table("denials").select("claim_id", "denial_reason_description")
+            .join(claims.select("claim_id", "encounter_id"), "claim_id")
+            .join(enc.filter(F.col("department").isNotNull()).select("encounter_id", "department"), "encounter_id"))
+    return rows.groupBy("department", "denial_reason_description").agg(F.count(F.lit(1)).alias("denial_count"))
+
+
 def provider_drilldown(silver: SilverLayer, start_date=DEFAULT_START, end_date=DEFAULT_END) -> DataFrame:
     """Claim status mix per provider; encounters link claims to providers without a date filter."""
     claims = _claims_in_range(silver, start_date, end_date).select("encounter_id", "claim_status")

@@ -637,6 +637,19 @@ FROM dc JOIN de ON de.encounter_id = dc.encounter_id WHERE de.department IS NOT
 """
 
 
+def department_denial_breakdown(spark: SparkSession, data_dir: str, start_date=DEFAULT_START,
+                                end_date=DEFAULT_END) -> DataFrame:
+    """Denials per department by denial description, for every department at once."""
+    return R.department_denial_breakdown(open_silver(spark, data_dir), start_date, end_date)
+
+
+DEPARTMENT_DENIAL_BREAKDOWN_SQL = SILVER_CTES + _DEPT_CTE + """
+SELECT de.department, d.denial_reason_description, COUNT(*) AS denial_count
+FROM s_denials d JOIN dc ON dc.claim_id = d.claim_id JOIN de ON de.encounter_id = dc.encounter_id
+WHERE de.department IS NOT NULL GROUP BY 1, 2
+"""
+
+
 def provider_drilldown(spark: SparkSession, data_dir: str, start_date=DEFAULT_START,
                        end_date=DEFAULT_END) -> DataFrame:
     """Claim status mix of each provider's claims."""
