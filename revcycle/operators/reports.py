@@ -18,6 +18,7 @@ from revcycle.functions.columns import (
 from revcycle.operators import kpis as K
 from revcycle.operators.filters import DEFAULT_END, DEFAULT_START, ClaimFilter, in_date_range
 from revcycle.operators.ledger import adjustments_per_claim, payments_per_claim
+from revcycle.operators.scorecard import grade_figures
 from revcycle.operators.silver import SilverLayer
 
 
@@ -440,3 +441,25 @@ def process_kpis(silver: SilverLayer) -> DataFrame:
         round_half_up(rate("underpaid", "priced_count"), 1).alias("underpayment_rate"))
     names = figures.columns
     return figures.unpivot([], names, "figure", "value")
+
+
+def report_grades(k: K.KpiInputs, as_of=K.DEFAULT_AS_OF) -> DataFrame:
+    """The graded tiles of the reports: A/R within 60 days, provider means and outliers, high-denial
+    codes, underpayment rate and patient-responsibility rate, one row per figure."""
+    def figure(df: DataFrame, name: str, column: str) -> DataFrame:
+        return df.select(F.lit(name).alias("figure"), as_double(column).alias("value"))
+
+    peers = provider_peer_comparison(k).agg(
+        F.first("mean_collection_rate").alias("c"), F.first("mean_denial_rate").alias("d"),
+        F.first("mean_clean_claim_rate").alias("cc"), F.first("high_denial_providers").alias("h"))
+    peer_rows = peers.select(F.explode(F.array(
+        F.struct(F.lit("mean_provider_collection_rate").alias("figure"), as_double("c").alias("value")),
+        F.struct(F.lit("mean_provider_denial_rate").alias("figure"), as_double("d").alias("value")),
+        F.struct(F.lit("mean_provider_clean_claim_rate").alias("figure"), as_double("cc").alias("value")),
+        F.struct(F.lit("high_denial_providers").alias("figure"),
+                 as_double(F.coalesce(F.col("h"), F.lit(0))).alias("value")))).alias("f")).select("f.*")
+    parts = [figure(ar_current_share(k, as_of), "ar_within_60_pct", "pct_within_60"), peer_rows,
+             figure(cpt_concentration(k), "high_denial_codes", "high_denial_codes"),
+             figure(underpayment_summary(k), "underpayment_rate", "pct_of_allowed"),
+             figure(patient_responsibility_summary(k), "patient_resp_rate", "pct_of_allowed")]
+    return grade_figures(reduce(DataFrame.unionByName, parts))

@@ -44,6 +44,19 @@ ALERT_THRESHOLDS = (
     ("bad_debt_rate", "above", 3.0),
 )
 
+# Grade bands of report figures: (figure, direction, good bound, warn bound). "at_most" means good
+# when value <= good bound and warn when value <= warn bound.
+REPORT_GRADE_BANDS = (
+    ("ar_within_60_pct", "above", 70.0, 50.0),
+    ("mean_provider_collection_rate", "above", 95.0, 85.0),
+    ("mean_provider_denial_rate", "below", 10.0, 15.0),
+    ("mean_provider_clean_claim_rate", "above", 90.0, 80.0),
+    ("high_denial_providers", "at_most", 0.0, 3.0),
+    ("high_denial_codes", "at_most", 0.0, 5.0),
+    ("underpayment_rate", "below", 1.0, 3.0),
+    ("patient_resp_rate", "below", 20.0, 35.0),
+)
+
 SEGMENT_KEYS = ("segment_type", "segment")
 
 
@@ -149,9 +162,20 @@ def headline_values(stats: DataFrame) -> DataFrame:
 def _grade(value: Column, direction: str, good: float, warn: float) -> Column:
     if direction == "above":
         return F.when(value > good, "good").when(value > warn, "warn").otherwise("bad")
+    if direction == "at_most":
+        return F.when(value <= good, "good").when(value <= warn, "warn").otherwise("bad")
     return F.when(value < good, "good").when(value < warn, "warn").otherwise("bad")
 
 
+def grade_figures(figures: DataFrame, bands=REPORT_GRADE_BANDS) -> DataFrame:
+    """Grade ``(figure, value)`` rows with the report bands; figures without a band stay ungraded."""
+    grade = None
+    for name, direction, good, warn in bands:
+        g = _grade(F.col("value"), direction, good, warn)
+        grade = F.when(F.col("figure") == name, g) if grade is None else grade.when(F.col("figure") == name, g)
+    return figures.withColumn("grade", F.when(F.col("value").isNotNull(), grade))
+
+
 def _graded_rows(values: DataFrame) -> DataFrame:
     kpis = [b[0] for b in GRADE_BANDS]
     long = values.select(*SEGMENT_KEYS, *kpis).unpivot(list(SEGMENT_KEYS), kpis, "kpi", "value")

@@ -714,3 +714,8 @@ UNION ALL SELECT 'days_in_ar', {round_sql("CASE WHEN lines > 0 AND span IS NOT N
 UNION ALL SELECT 'patient_resp_rate', {round_sql("CASE WHEN allowed > 0 THEN 100.0 * CAST(gap AS DOUBLE) / CAST(allowed AS DOUBLE) END", 1)} FROM p
 UNION ALL SELECT 'underpayment_rate', {round_sql("CASE WHEN priced > 0 THEN 100.0 * under / priced END", 1)} FROM p
 """
+
+
+def report_grades(spark: SparkSession, data_dir: str, flt: ClaimFilter = DEFAULT_FILTER) -> DataFrame:
+    """Graded report tiles: A/R within 60 days, provider means and outliers, codes, underpayment, patient share."""
+    return R.report_grades(open_kpis(spark, data_dir, flt))

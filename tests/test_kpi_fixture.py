@@ -141,3 +141,14 @@ def test_empty_range_gives_zero_headlines(spark):
     assert len(dar) == 1 and dar[0]["period"] == "ALL" and dar[0]["days_in_ar"] == 0.0
     assert K.ar_aging(k).count() == 5
     assert K.payment_accuracy(k).first()["payment_accuracy"] == 0.0
+
+
+def test_report_grades(k):
+    grades = {r["figure"]: (r["value"], r["grade"]) for r in R.report_grades(k).collect()}
+    assert grades["ar_within_60_pct"] == (0.0, "bad")
+    assert grades["high_denial_codes"] == (1.0, "warn")
+    assert grades["high_denial_providers"] == (2.0, "warn")
+    assert grades["mean_provider_collection_rate"][0] == pytest.approx(40.0)
+    assert grades["mean_provider_denial_rate"] == (50.0, "bad")
+    assert grades["underpayment_rate"][0] == pytest.approx(100 * 150 / 2050)
+    assert grades["patient_resp_rate"][1] == "good"
