@@ -1,4 +1,4 @@
-"""The silver layer stated in plain SQL (DuckDB dialect), as a reference for tests.
+"""The silver layer stated in plain SQL (DuckDB dialect), so tests can check the jobs against it.
 
 ``SILVER_CTES`` is a ``WITH`` list over the raw tables (registered as views
 under their own names) that defines ``s_<table>`` for all ten tables, the

@@ -1,4 +1,7 @@
-"""Build small raw feed tables in a test, with load stamps filled in."""
+"""Build small raw feed tables in a test, with load stamps filled in.
+
+All names, ids and amounts here are made up for the tests.
+"""
 
 from __future__ import annotations
 
