@@ -4,13 +4,18 @@ Rates here are fractions from 0 to 1, null on a zero denominator, and only
 status ``Denied`` counts as denied. Every child table is summed at its own
 grain (per claim or per encounter) before it meets its parent, so no claim
 total or charge line is repeated by a one-to-many join.
+
+With ``joined_rows=True`` the views instead give the figures a row-level join
+of claims to payments (and, for departments, to charge lines) produces, where
+a claim's values repeat once per joined row. They are computed with a per-claim
+weight, not by performing the fan-out, so they cost the same as the default.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revcycle.functions.columns import (
@@ -21,51 +26,81 @@ from revcycle.operators.silver import SilverLayer
 DEFAULT_AS_OF = dt.date(2026, 7, 1)
 
 
-def _claims_with_paid(silver: SilverLayer) -> DataFrame:
+def _claims_with_paid(silver: SilverLayer, joined_rows: bool = False) -> DataFrame:
+    """Silver claims with their paid total and a row weight ``_w``.
+
+    ``_w`` is 1, or with ``joined_rows`` the number of rows the claim has in a
+    row-level join to its payments (its payment count, at least 1). Weighting by
+    it reproduces figures that sum claim values over such a join, without
+    performing the fan-out.
+    """
     zero = F.lit(0).cast(MONEY_TOTAL)
-    return (silver.table("claims").join(payments_per_claim(silver), "claim_id", "left")
-            .withColumn("paid", F.coalesce(F.col("paid"), zero)))
+    out = (silver.table("claims").join(payments_per_claim(silver), "claim_id", "left")
+           .withColumn("paid", F.coalesce(F.col("paid"), zero)))
+    weight = F.greatest(F.coalesce(F.col("payment_count"), F.lit(0)), F.lit(1)) if joined_rows else F.lit(1)
+    return out.withColumn("_w", weight.cast("long"))
+
+
+def _weighted_money(c: str) -> Column:
+    return money_sum(F.col(c) * F.col("_w"))
 
 
-def gold_monthly_kpis(silver: SilverLayer) -> DataFrame:
-    claims = _claims_with_paid(silver)
+def _weighted_count(condition) -> Column:
+    return F.sum(F.when(condition, F.col("_w")).otherwise(F.lit(0))).cast("long")
+
+
+def gold_monthly_kpis(silver: SilverLayer, joined_rows: bool = False) -> DataFrame:
+    claims = _claims_with_paid(silver, joined_rows)
     out = claims.groupBy(month_label("date_of_service").alias("period")).agg(
-        F.count(F.lit(1)).alias("total_claims"), money_sum("total_charge_amount").alias("total_charges"),
-        money_sum("paid").alias("total_payments"), count_if(F.col("is_clean_claim") == 1).alias("clean"),
-        count_if(F.col("claim_status") == "Denied").alias("denied"))
+        F.count(F.lit(1)).alias("total_claims"), _weighted_money("total_charge_amount").alias("total_charges"),
+        money_sum("paid").alias("total_payments"), _weighted_count(F.col("is_clean_claim") == 1).alias("clean"),
+        _weighted_count(F.col("claim_status") == "Denied").alias("denied"), F.sum("_w").alias("rows"))
     return out.select("period", "total_claims", "total_charges", "total_payments",
-                      ratio_or_null("clean", "total_claims").alias("clean_claim_rate"),
-                      ratio_or_null("denied", "total_claims").alias("denial_rate"),
+                      ratio_or_null("clean", "rows").alias("clean_claim_rate"),
+                      ratio_or_null("denied", "rows").alias("denial_rate"),
                       ratio_or_null("total_payments", "total_charges").alias("gross_collection_rate")
                       ).orderBy("period")
 
 
-def gold_payer_performance(silver: SilverLayer) -> DataFrame:
+def gold_payer_performance(silver: SilverLayer, joined_rows: bool = False) -> DataFrame:
     """Every payer, including payers without claims."""
-    per_payer = _claims_with_paid(silver).groupBy("payer_id").agg(
-        F.count(F.lit(1)).alias("total_claims"), F.sum("total_charge_amount").cast(MONEY_TOTAL).alias("total_charges"),
-        money_sum("paid").alias("total_payments"), count_if(F.col("claim_status") == "Denied").alias("denied"))
+    per_payer = _claims_with_paid(silver, joined_rows).groupBy("payer_id").agg(
+        F.count(F.lit(1)).alias("total_claims"),
+        F.sum(F.col("total_charge_amount") * F.col("_w")).cast(MONEY_TOTAL).alias("total_charges"),
+        money_sum("paid").alias("total_payments"), _weighted_count(F.col("claim_status") == "Denied").alias("denied"),
+        F.sum("_w").alias("rows"))
     payers = silver.table("payers").select("payer_id", "payer_name", "payer_type")
     out = payers.join(per_payer, "payer_id", "left")
     return out.select(
         "payer_id", "payer_name", "payer_type",
         F.coalesce(F.col("total_claims"), F.lit(0)).cast("long").alias("total_claims"), "total_charges",
         F.coalesce(F.col("total_payments"), F.lit(0)).cast(MONEY_TOTAL).alias("total_payments"),
-        ratio_or_null("denied", "total_claims").alias("denial_rate"),
+        ratio_or_null("denied", "rows").alias("denial_rate"),
         ratio_or_null(F.coalesce(F.col("total_payments"), F.lit(0)), "total_charges").alias("gross_collection_rate"),
     ).orderBy(F.desc("total_payments"), "payer_id")
 
 
-def gold_department_performance(silver: SilverLayer) -> DataFrame:
-    """All encounters by department, with charge-line totals and payments on their claims."""
+def gold_department_performance(silver: SilverLayer, joined_rows: bool = False) -> DataFrame:
+    """All encounters by department, with charge-line totals and payments on their claims.
+
+    With ``joined_rows``, each charge line counts once per (claim, payment) row of its encounter and each
+    payment once per charge line, as a row-level join of the four tables does.
+    """
     zero = F.lit(0).cast(MONEY_TOTAL)
     lines = silver.table("charges").groupBy("encounter_id").agg(
-        F.sum("charge_amount").cast(MONEY_TOTAL).alias("line_charges"))
+        F.sum("charge_amount").cast(MONEY_TOTAL).alias("line_charges"), F.count(F.lit(1)).alias("lines"))
     paid = (silver.table("claims").select("claim_id", "encounter_id")
-            .join(payments_per_claim(silver), "claim_id")
-            .groupBy("encounter_id").agg(F.sum("paid").cast(MONEY_TOTAL).alias("enc_paid")))
+            .join(payments_per_claim(silver), "claim_id", "left")
+            .groupBy("encounter_id").agg(
+                F.sum("paid").cast(MONEY_TOTAL).alias("enc_paid"),
+                F.sum(F.greatest(F.coalesce(F.col("payment_count"), F.lit(0)), F.lit(1))).alias("claim_rows")))
     enc = (silver.table("encounters").select("encounter_id", "department")
            .join(lines, "encounter_id", "left").join(paid, "encounter_id", "left"))
+    if joined_rows:
+        charge_w = F.greatest(F.coalesce(F.col("claim_rows"), F.lit(0)), F.lit(1))
+        pay_w = F.greatest(F.coalesce(F.col("lines"), F.lit(0)), F.lit(1))
+        enc = (enc.withColumn("line_charges", F.col("line_charges") * charge_w)
+                  .withColumn("enc_paid", F.col("enc_paid") * pay_w))
     out = enc.groupBy("department").agg(
         F.count(F.lit(1)).alias("total_encounters"),
         F.coalesce(F.sum("line_charges"), zero).cast(MONEY_TOTAL).alias("total_charges"),
@@ -74,12 +109,12 @@ def gold_department_performance(silver: SilverLayer) -> DataFrame:
                           ).orderBy(F.desc("total_payments"))
 
 
-def gold_ar_aging(silver: SilverLayer, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def gold_ar_aging(silver: SilverLayer, as_of: dt.date = DEFAULT_AS_OF, joined_rows: bool = False) -> DataFrame:
     """Claims not in status Paid, by age bucket; empty buckets are absent."""
-    claims = _claims_with_paid(silver).filter(~F.col("claim_status").eqNullSafe("Paid"))
+    claims = _claims_with_paid(silver, joined_rows).filter(~F.col("claim_status").eqNullSafe("Paid"))
     bucket = aging_bucket(F.datediff(F.lit(as_of), F.col("date_of_service")), " days")
     out = claims.groupBy(bucket.alias("aging_bucket")).agg(
-        F.count(F.lit(1)).alias("claim_count"), money_sum("total_charge_amount").alias("total_billed"),
+        F.sum("_w").cast("long").alias("claim_count"), _weighted_money("total_charge_amount").alias("total_billed"),
         money_sum("paid").alias("total_collected"))
     return out.withColumn("outstanding_balance",
                           (F.col("total_billed") - F.col("total_collected")).cast(MONEY_TOTAL))

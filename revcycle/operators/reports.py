@@ -143,10 +143,11 @@ def ar_current_share(k: K.KpiInputs, as_of=K.DEFAULT_AS_OF) -> DataFrame:
     return out.withColumn("pct_within_60", pct("current_ar", "total_ar"))
 
 
-def payer_comparison(k: K.KpiInputs) -> DataFrame:
-    """Payer mix beside denial rate, both from one aggregate of the ledger (each claim once)."""
+def payer_comparison(k: K.KpiInputs, joined_rows: bool = False) -> DataFrame:
+    """Payer mix beside denial rate, both from one aggregate of the ledger."""
+    charge = F.col("total_charge_amount") * K.joined_row_weight(joined_rows)
     per_payer = k.ledger_no_adjustments.groupBy("payer_id").agg(
-        F.count(F.lit(1)).alias("claim_count"), money_sum("total_charge_amount").alias("total_charges"),
+        F.count(F.lit(1)).alias("claim_count"), money_sum(charge).alias("total_charges"),
         money_sum("paid").alias("total_payments"), count_if(is_denied()).alias("denied"))
     payers = k.silver.table("payers").select("payer_id", "payer_name", "payer_type")
     out = per_payer.join(payers, "payer_id", "left")
@@ -156,8 +157,8 @@ def payer_comparison(k: K.KpiInputs) -> DataFrame:
                       ).orderBy(F.desc("total_payments"))
 
 
-def payer_type_summary(k: K.KpiInputs) -> DataFrame:
-    out = K.payer_mix(k).groupBy("payer_type").agg(
+def payer_type_summary(k: K.KpiInputs, joined_rows: bool = False) -> DataFrame:
+    out = K.payer_mix(k, joined_rows).groupBy("payer_type").agg(
         F.sum("claim_count").cast("long").alias("claims"), money_sum("total_charges").alias("charges"),
         money_sum("total_payments").alias("payments"))
     return out.withColumn("collection_rate", round_half_up(pct("payments", "charges"), 2))

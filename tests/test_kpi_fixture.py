@@ -152,3 +152,16 @@ def test_report_grades(k):
     assert grades["mean_provider_denial_rate"] == (50.0, "bad")
     assert grades["underpayment_rate"][0] == pytest.approx(100 * 150 / 2050)
     assert grades["patient_resp_rate"][1] == "good"
+
+
+def test_joined_row_figures_repeat_claims_per_payment(k):
+    mix = rows_by(K.payer_mix(k, joined_rows=True), "payer_id")
+    assert float(mix["PYR002"]["total_charges"]) == 3500.0
+    assert mix["PYR002"]["collection_rate"] == pytest.approx(100 * 1000 / 3500)
+    assert float(mix["PYR001"]["total_charges"]) == 3000.0
+    feb = rows_by(G.gold_monthly_kpis(k.silver, joined_rows=True), "period")["2024-02"]
+    assert float(feb["total_charges"]) == 3500.0
+    assert feb["clean_claim_rate"] == pytest.approx(2 / 3) and feb["denial_rate"] == 0.0
+    dept = rows_by(G.gold_department_performance(k.silver, joined_rows=True), "department")
+    assert float(dept["Orthopedics"]["total_charges"]) == 30000.0
+    assert float(dept["Cardiology"]["total_charges"]) == 550.0
