@@ -92,9 +92,6 @@ class KpiInputs:
                                      .withColumn("gap", underpayment_gap()))
         return self._cache["priced"]
 
-    def with_filter(self, flt: ClaimFilter) -> KpiInputs:
-        return KpiInputs(self.silver, flt)
-
 
 def _all_row(monthly: DataFrame, columns: list) -> DataFrame:
     """A one-row global aggregate of monthly rows, labelled 'ALL'."""

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revcycle.functions.columns import blank_to_null, is_blank, normalize_flag
-from revcycle.schema import SILVER_ORDER, SPECS, VERSION_COLUMNS, TableSpec
+from revcycle.schema import SILVER_ORDER, SPECS, VERSION_COLUMNS
 from revcycle.sources.feeds import FeedSet
 
 REASON_BLANK_KEY = "blank_key"
@@ -205,10 +205,6 @@ class SilverLayer:
         return out
 
 
-def build_silver(feeds: FeedSet) -> SilverLayer:
-    return SilverLayer(feeds)
-
-
 def quarantine_summary(silver: SilverLayer, tables=SILVER_ORDER) -> DataFrame:
     """Rows kept out of silver, counted by table and reason."""
     parts = [silver.quarantine(t).groupBy("table_name", "reason").agg(F.count(F.lit(1)).alias("rows"))
@@ -235,8 +231,4 @@ def layer_row_counts(silver: SilverLayer, tables=SILVER_ORDER) -> DataFrame:
         parts.append(raw.agg(F.count(F.lit(1)).alias("bronze_rows")).select(
             F.lit(name).alias("table_name"), "bronze_rows", silver_rows.scalar().alias("silver_rows"),
             rejected.scalar().alias("rejected_rows")))
-    return reduce(DataFrame.unionByName, parts)
-
-
-def silver_table_spec(name: str) -> TableSpec:
-    return SPECS[name]
+    return reduce(DataFrame.unionByName, parts)
\ No newline at end of file

@@ -29,9 +29,6 @@ from revcycle.functions.columns import blank_to_null, is_blank, normalize_flag
 from revcycle.operators.silver import SilverLayer
 from revcycle.schema import SPECS, VERSION_COLUMNS
 
-STATUS_COLUMNS = ("claim_id", "claim_status", "is_clean_claim", "loaded_at")
-
-
 def stream_path(folder: str, table: str) -> str:
     """A file-stream path for the table's files in ``folder`` (a glob, so a single file works too)."""
     return os.path.join(folder, "{" + table + "}.parquet")
