@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revcycle.functions.columns import as_double, count_if, money_sum, month_label, pct
+from revcycle.functions.columns import as_double, count_if, money_sum, pct
 from revcycle.operators.kpis import KpiInputs
 from revcycle.operators.scorecard import SEGMENT_KEYS, ledger_with_department, tag_segments, with_month_grains
 
