@@ -64,14 +64,15 @@ class KpiInputs:
     @property
     def ledger(self) -> DataFrame:
         if "ledger" not in self._cache:
-            self._cache["ledger"] = claim_ledger(self.silver, self.fc)
+            self._cache["ledger"] = claim_ledger(self.silver, self.fc, narrow_children=self.flt.narrows())
         return self._cache["ledger"]
 
     @property
     def ledger_no_adjustments(self) -> DataFrame:
         """The ledger without adjustment sums, for figures that ignore adjustments."""
         if "ledger_na" not in self._cache:
-            self._cache["ledger_na"] = claim_ledger(self.silver, self.fc, with_adjustments=False)
+            self._cache["ledger_na"] = claim_ledger(self.silver, self.fc, with_adjustments=False,
+                                                    narrow_children=self.flt.narrows())
         return self._cache["ledger_na"]
 
     @property

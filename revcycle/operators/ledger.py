@@ -19,27 +19,44 @@ LEDGER_COLUMNS = ("claim_id", "payer_id", "encounter_id", "date_of_service", "su
                   "payment_count", "adjustments_total", "contractual", "writeoff")
 
 
-def payments_per_claim(silver: SilverLayer) -> DataFrame:
-    return (silver.table("payments").groupBy("claim_id")
+def payments_per_claim(silver: SilverLayer, claim_ids: DataFrame | None = None) -> DataFrame:
+    """Paid total and payment count per claim, optionally only for the given claim ids."""
+    pays = silver.table("payments")
+    if claim_ids is not None:
+        pays = pays.join(claim_ids, "claim_id", "left_semi")
+    return (pays.groupBy("claim_id")
             .agg(F.sum("payment_amount").cast(MONEY_TOTAL).alias("paid"),
                  F.count(F.lit(1)).alias("payment_count")))
 
 
-def adjustments_per_claim(silver: SilverLayer) -> DataFrame:
+def adjustments_per_claim(silver: SilverLayer, claim_ids: DataFrame | None = None) -> DataFrame:
+    """Adjustment totals per claim (all, contractual, write-off), optionally only for the given claim ids."""
+    adjs = silver.table("adjustments")
+    if claim_ids is not None:
+        adjs = adjs.join(claim_ids, "claim_id", "left_semi")
     amount = F.col("adjustment_amount")
     code = F.col("adjustment_type_code")
-    return (silver.table("adjustments").groupBy("claim_id")
+    return (adjs.groupBy("claim_id")
             .agg(F.sum(amount).cast(MONEY_TOTAL).alias("adjustments_total"),
                  F.sum(F.when(code == "CONTRACTUAL", amount)).cast(MONEY_TOTAL).alias("contractual"),
                  F.sum(F.when(code == "WRITEOFF", amount)).cast(MONEY_TOTAL).alias("writeoff")))
 
 
-def claim_ledger(silver: SilverLayer, fc: DataFrame, with_adjustments: bool = True) -> DataFrame:
-    """Filtered claims left-joined to their per-claim payment and adjustment sums."""
+def claim_ledger(silver: SilverLayer, fc: DataFrame, with_adjustments: bool = True,
+                 narrow_children: bool = False) -> DataFrame:
+    """Filtered claims left-joined to their per-claim payment and adjustment sums.
+
+    With ``narrow_children`` the payments and adjustments are first cut to the
+    filtered claims (a semi join), so a one-month or one-payer request never
+    sums the children of every claim; the semi join, the sums and the final
+    join share the partitioning by ``claim_id``. Without a narrowing filter
+    the cut would keep every row, so it is skipped.
+    """
     zero = F.lit(0).cast(MONEY_TOTAL)
-    out = fc.join(payments_per_claim(silver), "claim_id", "left")
+    claim_ids = fc.select("claim_id") if narrow_children else None
+    out = fc.join(payments_per_claim(silver, claim_ids), "claim_id", "left")
     if with_adjustments:
-        out = out.join(adjustments_per_claim(silver), "claim_id", "left")
+        out = out.join(adjustments_per_claim(silver, claim_ids), "claim_id", "left")
         adj = [F.coalesce(F.col(c), zero).alias(c) for c in ("adjustments_total", "contractual", "writeoff")]
     else:
         adj = [zero.alias(c) for c in ("adjustments_total", "contractual", "writeoff")]

@@ -73,3 +73,13 @@ def test_plans_stay_in_the_jvm_without_cartesian_products(spark, data_root, job)
 def test_date_filter_reaches_the_scan(spark, data_root):
     plan = _plan(kpi_jobs.net_collection_rate(spark, os.path.join(data_root, "sf0.001")))
     assert "PushedFilters: [IsNotNull(date_of_service), GreaterThanOrEqual(date_of_service" in plan
+
+
+def test_narrowed_ledger_equals_full_ledger(silver):
+    from revcycle.operators.filters import ClaimFilter, filter_claims
+    from revcycle.operators.ledger import claim_ledger
+
+    fc = filter_claims(silver, ClaimFilter("2024-03-01", "2024-09-30", payer_id="PYR007"))
+    narrow = claim_ledger(silver, fc, narrow_children=True).collect()
+    full = claim_ledger(silver, fc, narrow_children=False).collect()
+    assert narrow and sorted(narrow) == sorted(full)
