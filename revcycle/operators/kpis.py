@@ -446,3 +446,21 @@ def patient_responsibility_trend(k: KpiInputs) -> DataFrame:
         money_sum("gap").alias("total_patient_resp"), money_sum("allowed_amount").alias("total_allowed"),
         F.countDistinct("claim_id").alias("claim_count"))
     return out.withColumn("patient_resp_rate", pct("total_patient_resp", "total_allowed")).orderBy("period")
+
+
+def payer_contract_variance(k: KpiInputs) -> DataFrame:
+    """Payments against each payer's contracted share of billed charges, by service month.
+
+    expected = Σ total_charge_amount × the payer's avg_reimbursement_pct over the month's claims,
+    variance = paid − expected, variance_pct = 100 · variance / expected (0 when nothing is expected).
+    """
+    per_month = k.ledger_no_adjustments.groupBy("payer_id", "period").agg(
+        F.count(F.lit(1)).alias("claim_count"), money_sum("total_charge_amount").alias("charges"),
+        money_sum("paid").alias("paid"))
+    payers = k.silver.table("payers").select("payer_id", "payer_name", "avg_reimbursement_pct")
+    out = per_month.join(payers, "payer_id", "left")
+    expected = as_double("charges") * F.col("avg_reimbursement_pct")
+    out = out.withColumn("expected", expected).withColumn("variance", as_double("paid") - F.col("expected"))
+    return out.select("payer_id", "payer_name", "period", "claim_count", "charges", "paid",
+                      "avg_reimbursement_pct", "expected", "variance",
+                      pct("variance", "expected").alias("variance_pct")).orderBy("payer_id", "period")

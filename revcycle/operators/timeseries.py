@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from revcycle.functions.columns import as_double, count_if, money_sum, pct
 from revcycle.operators.kpis import KpiInputs
-from revcycle.operators.scorecard import SEGMENT_KEYS, ledger_with_department, tag_segments, with_month_grains
+from revcycle.operators.scorecard import (
+    ALERT_THRESHOLDS, SEGMENT_KEYS, ledger_with_department, tag_segments, with_month_grains)
 
 SERIES_KEYS = ("kpi", "segment_type", "segment")
 SERIES_SEGMENTS = ("all", "payer", "department")
@@ -58,6 +59,21 @@ def monthly_kpi_series(k: KpiInputs, segment_types: tuple[str, ...] = SERIES_SEG
     return long.select(F.col("_kv.kpi").alias("kpi"), *SEGMENT_KEYS, "period", F.col("_kv.value").alias("value"))
 
 
+def segment_trend_alerts(series: DataFrame, thresholds=ALERT_THRESHOLDS) -> DataFrame:
+    """Months where a segment's monthly KPI breaches its alert threshold (strictly, unrounded values)."""
+    known = [name for name, _, _ in thresholds]
+    threshold = direction = None
+    for name, side, level in thresholds:
+        is_kpi = F.col("kpi") == name
+        threshold = (F.when(is_kpi, F.lit(float(level))) if threshold is None
+                     else threshold.when(is_kpi, F.lit(float(level))))
+        direction = F.when(is_kpi, F.lit(side)) if direction is None else direction.when(is_kpi, F.lit(side))
+    rows = series.filter(F.col("kpi").isin(*known)).withColumn("threshold", threshold).withColumn("direction", direction)
+    breach = (((F.col("direction") == "above") & (F.col("value") > F.col("threshold")))
+              | ((F.col("direction") == "below") & (F.col("value") < F.col("threshold"))))
+    return rows.filter(breach).select(*SERIES_KEYS, "period", "value", "threshold", "direction")
+
+
 def _usable(value: Column) -> Column:
     """Null for NaN, so NaN never takes part in quartiles or fits."""
     return F.when(~F.isnan(value), value)

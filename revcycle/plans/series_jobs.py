@@ -16,6 +16,12 @@ def monthly_kpi_series(spark: SparkSession, data_dir: str, start_date=DEFAULT_ST
     return T.monthly_kpi_series(open_kpis(spark, data_dir, ClaimFilter(start_date, end_date)))
 
 
+def segment_trend_alerts(spark: SparkSession, data_dir: str, start_date=DEFAULT_START,
+                         end_date=DEFAULT_END) -> DataFrame:
+    """Months where the whole book's, a payer's or a department's KPI breaches its alert threshold."""
+    return T.segment_trend_alerts(monthly_kpi_series(spark, data_dir, start_date, end_date))
+
+
 def _flagged(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.kpi_anomalies(monthly_kpi_series(spark, data_dir))
 
@@ -153,3 +159,12 @@ SELECT kpi, segment_type, segment, train_size, test_size,
             WHEN (CASE WHEN te_sst > 0 THEN 1.0 - te_ssr / te_sst ELSE 0.0 END) >= 0.5 THEN 'moderate' ELSE 'weak' END AS fit
 FROM st
 """
+
+
+SEGMENT_TREND_ALERTS_SQL = SILVER_CTES + _SERIES_CTES + """
+, th(kpi, direction, threshold) AS (VALUES ('days_in_ar', 'above', 35.0), ('net_collection_rate', 'below', 95.0),
+                                           ('clean_claim_rate', 'below', 90.0), ('denial_rate', 'above', 10.0))
+SELECT s.kpi, s.segment_type, s.segment, s.period, s.value, CAST(th.threshold AS DOUBLE) AS threshold, th.direction
+FROM series s JOIN th ON th.kpi = s.kpi
+WHERE (th.direction = 'above' AND s.value > th.threshold) OR (th.direction = 'below' AND s.value < th.threshold)
+"""
