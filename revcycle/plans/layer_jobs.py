@@ -6,10 +6,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from revcycle.operators import silver as SV
 from revcycle.operators.gold import publish_views
-from revcycle.operators.silver import layer_row_counts
+from revcycle.plans import silver_jobs
 from revcycle.plans.common import open_silver
-from revcycle.plans.silver_jobs import LAYER_ROW_COUNTS_SQL
 from revcycle.schema import FEED_TABLES
 from revcycle.session import run_folder
 from revcycle.sources.feeds import FeedSet
@@ -27,8 +27,8 @@ def refresh_layers(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     land_feeds(FeedSet(spark, data_dir), bronze_dir, log_dir)
     silver = open_silver(spark, data_dir)
     publish_views(silver, {t: read_bronze(spark, bronze_dir, log_dir, t) for t in FEED_TABLES})
-    return layer_row_counts(silver)
+    return SV.layer_row_counts(silver)
 
 
 # The refresh returns the layer counts, so their statement is the same.
-REFRESH_LAYERS_SQL = LAYER_ROW_COUNTS_SQL
+REFRESH_LAYERS_SQL = silver_jobs.LAYER_ROW_COUNTS_SQL
