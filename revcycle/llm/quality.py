@@ -196,10 +196,10 @@ def add_path(described: DataFrame, forest: IsolationForest) -> DataFrame:
 def calibrate(scored: DataFrame, max_good_loss: float = MAX_GOOD_LOSS) -> float:
     """The path length below which texts are rejected: only ``max_good_loss`` of the good labelled rows lie below.
 
-    ``scored`` has ``path`` and ``quality`` of all labelled rows; the quantile is
+    ``scored`` has ``path`` and ``quality`` of all labelled rows that pass the fixed rules; the quantile is
     read from counts per hundredth of a step, so nothing but those counts is gathered.
     """
-    steps = (scored.where((F.col("quality") == 1) & ~F.col("base_failed"))
+    steps = (scored.where("quality = 1")
              .groupBy(F.floor(F.col("path") * 100).alias("step")).count().orderBy("step").collect())
     allowed, seen = max_good_loss * sum(r["count"] for r in steps), 0
     for row in steps:
@@ -209,32 +209,51 @@ def calibrate(scored: DataFrame, max_good_loss: float = MAX_GOOD_LOSS) -> float:
     return 0.0
 
 
-def judge(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
-          max_good_loss: float = MAX_GOOD_LOSS, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
-    """Statistics, ``base_failed``, ``path`` and ``kept`` for every row of ``documents``.
+def fit(described: DataFrame, labels: DataFrame, doc_id: str = "doc_id", max_good_loss: float = MAX_GOOD_LOSS,
+        sample_rows: int = SAMPLE_ROWS) -> tuple[IsolationForest | None, float]:
+    """The forest and the path length below which it rejects; no forest without good labelled rows.
 
-    ``labels`` has the id and ``quality`` (1 good, 0 bad). At most ``sample_rows``
-    good rows grow the forest. Null and empty texts have no words and fail the fixed
-    rules; without labelled good rows only the fixed rules decide. Repeated rows are
-    judged alike.
+    At most about ``sample_rows`` good rows, chosen by a hash of their id, grow the forest.
     """
-    described = written(describe(documents, text), "quality-statistics")
     marked = (labels.where(F.col("quality").isNotNull()).groupBy(F.col(doc_id).alias("_labelled"))
               .agg(F.min("quality").alias("_quality")))
-    labelled = described.join(marked, F.col(doc_id) == F.col("_labelled")).select(
-        *STATISTICS, "base_failed", F.col("_quality").alias("quality"), F.xxhash64(doc_id).alias("_order"))
-    judged_by_forest = labelled.where(~F.col("base_failed"))
-    sample = (judged_by_forest.where("quality = 1").orderBy("_order", *STATISTICS).limit(sample_rows)
-              .select(*shares()).toPandas().to_numpy())
+    labelled = written(described.where(~F.col("base_failed")).join(marked, F.col(doc_id) == F.col("_labelled")).select(
+        *STATISTICS, *shares(), F.col("_quality").alias("quality"), F.xxhash64(doc_id).alias("order")), "labelled-statistics")
+    names = ["word_length", "symbol_rate"]
+    good = labelled.where("quality = 1")
+    part = min(1.0, sample_rows / max(1, good.count()))
+    sample = good.where(F.pmod("order", F.lit(2**20)) < part * 2**20).select(*names).toPandas().to_numpy()
     if not len(sample):
-        return described.withColumns({"path": F.lit(None).cast("double"), "kept": ~F.col("base_failed")})
-    low, high = (np.array(judged_by_forest.select(*shares()).agg(
-        *(f(c).alias(c) for c in ("word_length", "symbol_rate"))).first()) for f in (F.min, F.max))
+        return None, 0.0
+    low, high = (np.array(labelled.agg(*(f(c).alias(c) for c in names)).first()) for f in (F.min, F.max))
     forest = IsolationForest.grow(sample, low, high)
-    limit = calibrate(add_path(labelled, forest), max_good_loss)
+    return forest, calibrate(add_path(labelled.drop(*names), forest), max_good_loss)
+
+
+def add_verdict(described: DataFrame, forest: IsolationForest | None, limit: float) -> DataFrame:
+    """Add ``path`` and ``kept``; without a forest only the fixed rules decide."""
+    if forest is None:
+        return described.withColumns({"path": F.lit(None).cast("double"), "kept": ~F.col("base_failed")})
     return add_path(described, forest).withColumn("kept", ~F.col("base_failed") & (F.col("path") >= limit))
 
 
+def judge(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Statistics, ``base_failed``, ``path`` and ``kept`` for every row of ``documents``.
+
+    ``labels`` has the id and ``quality`` (1 good, 0 bad). Null and empty texts have no
+    words and fail the fixed rules. Repeated rows are judged alike.
+    """
+    described = written(describe(documents, text), "quality-statistics")
+    return add_verdict(described, *fit(described, labels, doc_id))
+
+
+def keep_good(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of ``documents`` that ``judge`` keeps, with all their columns."""
+    model = fit(written(describe(documents.select(doc_id, text), text), "quality-statistics"), labels, doc_id)
+    whole = documents.select(F.struct("*").alias("_row"), F.col(text).alias("_text"))
+    return add_verdict(describe(whole, "_text"), *model).where("kept").select("_row.*")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule statistics and verdict of every document."""
     judged = judge(read_table(spark, data_dir, "documents").select("doc_id", "text"),

@@ -10,7 +10,7 @@ PAGES = [(k, f"http://h{k % 3}.example.org/p?q={k}", f"<p>{k}</p>") for k in ran
     (None, "http://x.org/", ""), (100, "http://x.org/%41 b\r\nc", "same é"), (500, "http://y.org/", "long " * 100_000)]
 
 
-@pytest.mark.parametrize("least", [0, 8])
+@pytest.mark.parametrize("least", [0, 7])
 def test_every_page_comes_back(spark, least):
     pages = spark.createDataFrame([(*p, "x") for p in PAGES], "page_id int, url string, html string, digest string")
     folder = run_folder(spark, "archives")
