@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from functools import reduce
+from functools import lru_cache, reduce
 from itertools import chain
 
 import numpy as np
@@ -26,15 +26,16 @@ CAPACITY = 4096
 END_ID = 1
 PIECES_PER_PARTITION = 50_000
 MAX_EXCHANGES = 4
-CACHED_WORDS = 300_000
+CACHED_WORDS = 500_000
+TEXTS_AT_ONCE = 500
 
 
 class WordTokenizer:
     """Token ids of whole texts, encoding each distinct word once.
 
     For vocabularies that drop white space and never join characters across it,
-    the ids of a text are those of its space-separated parts in order. The most
-    recent distinct parts are remembered, up to ``cached_words``.
+    the ids of a text are those of its space-separated parts in order. The first
+    ``cached_words`` distinct parts are remembered; frequent ones are soon among them.
     """
 
     def __init__(self, path: str, cached_words: int = CACHED_WORDS) -> None:
@@ -43,15 +44,21 @@ class WordTokenizer:
         self.cached_words = cached_words
         self.ids: dict[str, tuple[int, ...]] = {"": ()}
 
-    def encode(self, text: str) -> np.ndarray:
-        parts = text.replace("\n", " ").split(" ")
-        if new := list({part for part in parts if part not in self.ids}):
-            if len(self.ids) + len(new) > self.cached_words:
-                self.ids = {"": ()}
-                new = list(set(parts) - {""})
-            for part, encoding in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-                self.ids[part] = tuple(encoding.ids)
-        return np.fromiter(chain.from_iterable(map(self.ids.__getitem__, parts)), np.uint32)
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        new = list(set(chain.from_iterable(split)) - self.ids.keys())
+        for part, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.ids[part] = tuple(encoding.ids)
+        encoded = [np.fromiter(chain.from_iterable(map(self.ids.__getitem__, parts)), np.uint32) for parts in split]
+        for part in new[max(0, len(new) + self.cached_words - len(self.ids)):]:
+            del self.ids[part]
+        return encoded
+
+
+@lru_cache(1)
+def worker_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of this Python process, which keeps its words from task to task."""
+    return WordTokenizer(path)
 
 
 def tokenize(documents: DataFrame, tokenizer_path: str, doc_id: str = "doc_id", text: str = "text",
@@ -67,16 +74,16 @@ def tokenize(documents: DataFrame, tokenizer_path: str, doc_id: str = "doc_id",
                          + ", ids array<int>" * keep_ids)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = WordTokenizer(tokenizer_path)
+        tokenizer = worker_tokenizer(tokenizer_path)
         for batch in batches:
-            rows = []
-            for key, value in zip(batch[doc_id], batch["_text"]):
-                ids = np.append(tokenizer.encode(value), np.uint32(end_id)).astype("<u4")
-                for piece, start in enumerate(range(0, len(ids), capacity)):
-                    part = ids[start:start + capacity]
-                    rows.append((key, piece, start, len(part), zlib.crc32(part.tobytes()),
-                                 part.astype(np.int32))[:5 + keep_ids])
-            yield pd.DataFrame(rows, columns=schema.names)
+            for low in range(0, len(batch), TEXTS_AT_ONCE):
+                part, rows = batch.iloc[low:low + TEXTS_AT_ONCE], []
+                for key, ids in zip(part[doc_id], tokenizer.encode(part["_text"].tolist())):
+                    ids = np.append(ids, np.uint32(end_id)).astype("<u4")
+                    for piece, start in enumerate(range(0, len(ids), capacity)):
+                        own = ids[start:start + capacity]
+                        rows.append((key, piece, start, len(own), zlib.crc32(own.tobytes()), own.astype(np.int32))[:5 + keep_ids])
+                yield pd.DataFrame(rows, columns=schema.names)
 
     return chosen.mapInPandas(cut, schema)
 

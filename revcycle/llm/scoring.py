@@ -14,15 +14,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revcycle.llm.packing import WordTokenizer, default_tokenizer
+from revcycle.llm.packing import default_tokenizer, worker_tokenizer
 from revcycle.llm.tables import read_table, with_fields, written
 from revcycle.llm.words import hash_words, slices
 
 CLASSES, OWN_CLASS = 64, 40
-WINDOW, STRIDE, SIZE = 32, 16, 16
+WINDOW, STRIDE, SIZE = 16, 12, 16
 SAMPLE_TEXTS, STEPS, BATCH = 1000, 400, 128
 FREQUENT_WORDS = 2**18
 END_WORD = 0
@@ -117,19 +118,39 @@ def train(counts: np.ndarray, texts: list[np.ndarray], seed: int = 5) -> Attenti
     return model
 
 
-def _count(texts: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Counts of all words (and ends of texts) and of all subword ids."""
+def _list_items(lists: pa.Array) -> np.ndarray:
+    return lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+
+
+def tokenized(rows: DataFrame, tokenizer_path: str) -> DataFrame:
+    """The rows with ``ids``, the subword ids of ``_text`` and then the end id (the vocabulary's last); stored once."""
+    schema = with_fields(rows, "ids array<int>")
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = worker_tokenizer(tokenizer_path)
+        end = tokenizer.tokenizer.get_vocab_size() - 1
+        for batch in batches:
+            for low, high in slices(batch.column("_text")):
+                part = batch.slice(low, high - low)
+                ids = [np.append(x, end) for x in tokenizer.encode(part.column("_text").to_pylist())]
+                offsets = np.append(0, np.cumsum([len(x) for x in ids])).astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids).astype(np.int32)))
+                yield pa.RecordBatch.from_arrays([*part.columns, lists], names=schema.names)
+
+    return written(rows.mapInArrow(encode, schema), "tokenized-texts")
+
+
+def _count(texts: DataFrame) -> DataFrame:
+    """Counts of all words (and ends of texts) and of all subword ids; ``texts`` has ``_text`` and ``ids``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_path)
         for batch in batches:
-            for low, high in slices(batch.column(0)):
-                part = batch.column(0)[low:high]
-                words, times = np.unique(hash_words(part)[0].view(np.int64), return_counts=True)
-                ids, often = np.unique(np.concatenate([tokenizer.encode(t) for t in part.to_pylist()]), return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat([WORD, SUBWORD], [len(words) + 1, len(ids)])),
-                     pa.array(np.concatenate([words, [END_WORD], ids.astype(np.int64)])),
-                     pa.array(np.concatenate([times, [high - low], often]))], names=["kind", "name", "times"])
+            hashes = [hash_words(batch.column(0)[low:high])[0].view(np.int64) for low, high in slices(batch.column(0))]
+            words, times = np.unique(np.concatenate([np.zeros(0, np.int64), *hashes]), return_counts=True)
+            often = np.bincount(_list_items(batch.column(1)))
+            ids = np.flatnonzero(often)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat([WORD, SUBWORD], [len(words) + 1, len(ids)])), pa.array(np.concatenate([words, [END_WORD], ids])),
+                 pa.array(np.concatenate([times, [len(batch)], often[ids]]))], names=["kind", "name", "times"])
 
     return written(texts.mapInArrow(count, "kind long, name long, times long").groupBy("kind", "name").agg(
         F.sum("times").alias("times")), "token-counts")
@@ -144,27 +165,25 @@ def score_texts(documents: DataFrame, held_out: Column, tokenizer_path: str, doc
     N tokens of V kinds; ``score`` is the attention model's log10 probability of the text.
     """
     rows = documents.select(F.col(doc_id), held_out.alias("held_out"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("_text"))
+    rows = tokenized(rows, tokenizer_path)
     learned = rows.where(~F.col("held_out"))
-    counts = _count(learned.select("_text"), tokenizer_path)
+    counts = _count(learned.select("_text", "ids"))
     words = counts.where(f"kind = {WORD}")
     tokens, kinds = words.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
     # each makes up 1 / FREQUENT_WORDS of all tokens or more, so there are never more of them
     frequent = words.where(F.col("times") >= tokens / FREQUENT_WORDS).orderBy("name").toPandas()
     names, times = frequent["name"].to_numpy(np.int64), np.log10(frequent["times"].to_numpy(np.int64) + 1.0)
 
-    tokenizer = WordTokenizer(tokenizer_path)
-    end = tokenizer.tokenizer.get_vocab_size() - 1
     subwords = counts.where(f"kind = {SUBWORD}").toPandas()
-    by_id = np.bincount(subwords["name"].astype(np.int64), subwords["times"], end + 1)
-    by_id[end] += int(times.size and 10 ** times[names == END_WORD].sum())
+    size = worker_tokenizer(tokenizer_path).tokenizer.get_vocab_size()
+    by_id = np.bincount(subwords["name"].astype(np.int64), subwords["times"], size)
     part = min(1.0, SAMPLE_TEXTS / max(1, learned.count()))
-    sample = learned.where(F.pmod(F.xxhash64(doc_id), F.lit(2**20)) < part * 2**20).select("_text").limit(2 * SAMPLE_TEXTS)
-    model = train(by_id, [np.append(tokenizer.encode(r[0]), end).astype(np.int64) for r in sample.collect()])
+    sample = learned.where(F.pmod(F.xxhash64(doc_id), F.lit(2**20)) < part * 2**20).select("ids").limit(2 * SAMPLE_TEXTS)
+    model = train(by_id, [np.array(r[0], np.int64) for r in sample.collect()])
 
-    schema = with_fields(rows.drop("_text"), "n_tokens long, known long, gain double, rare array<long>, score double")
+    schema = with_fields(rows.drop("_text", "ids"), "n_tokens long, known long, gain double, rare array<long>, score double")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = WordTokenizer(tokenizer_path)
         for batch in batches:
             for low, high in slices(batch.column(2)):
                 one = batch.slice(low, high - low)
@@ -176,7 +195,8 @@ def score_texts(documents: DataFrame, held_out: Column, tokenizer_path: str, doc
                 common = names[at] == hashes if len(names) else np.zeros(len(hashes), bool)
                 rare = np.append(0, np.cumsum(np.bincount(row[~common], minlength=high - low))).astype(np.int32)
                 gain = np.bincount(row[common], times[at[common]], high - low)
-                ids = [np.append(own.encode(t), end).astype(np.int64) for t in one.column(2).to_pylist()]
+                ends = np.cumsum(pa.compute.list_value_length(one.column(3)).to_numpy())
+                ids = np.split(_list_items(one.column(3)), ends[:-1])
                 yield pa.RecordBatch.from_arrays(
                     [one.column(0), one.column(1), pa.array(lengths), pa.array(np.bincount(row[common], minlength=high - low)),
                      pa.array(gain), pa.ListArray.from_arrays(pa.array(rare), pa.array(hashes[~common])),

@@ -42,7 +42,7 @@ def test_bound_never_exceeds_the_optimum(lengths):
 def test_ids_of_parts_are_the_ids_of_the_text():
     words = WordTokenizer(default_tokenizer(), cached_words=20)
     for text in ["", "  ", "Hello  WORLD!!\n\tit's 3.14\u00a0é e\u0301 \x1c<|endoftext|> a", "na\u00efve caf\u00e9's " * 50, "\n\n x"]:
-        assert words.encode(text).tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids
+        assert words.encode([text])[0].tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids
 
 
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the tokenizer files")
