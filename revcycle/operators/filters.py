@@ -48,11 +48,8 @@ class ClaimFilter:
                            _text(self.department), _text(self.encounter_type))
 
     def narrows(self) -> bool:
-        """True when the filter selects less than the default whole range."""
-        f = self.normalized()
-        default = DEFAULT_FILTER.normalized()
-        return (f.payer_id is not None or f.department is not None or f.encounter_type is not None
-                or f.start_date != default.start_date or f.end_date != default.end_date)
+        """True when any condition is set, so that some claims may be left out."""
+        return self.normalized() != ClaimFilter(None, None)
 
     def with_segment(self, **changes) -> ClaimFilter:
         return replace(self, **changes)

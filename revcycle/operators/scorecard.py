@@ -130,6 +130,11 @@ def headline_stats(k: KpiInputs, segment_types: tuple[str, ...]) -> DataFrame:
         count_if(service & (F.col("claim_status") == "Paid")).alias("paid_status"),
         *[F.sum(F.when(service, F.col(c))).cast("long").alias(c)
           for c in ("payment_count", "accurate_count", "appealed", "won")])
+    if "all" in segment_types:
+        # the whole book has a row even when no claim matches
+        zero = {"segment_type": F.lit("all"), "segment": F.lit("all"), "grain": F.lit("service"), "month": F.lit(None)}
+        monthly = monthly.unionByName(k.spark.range(1).select(
+            *[zero.get(f.name, F.lit(0)).cast(f.dataType).alias(f.name) for f in monthly.schema.fields]))
     total_cost = k.silver.table("operating_costs").agg(money_sum("total_rcm_cost")).scalar()
     stats = monthly.groupBy(*SEGMENT_KEYS).agg(
         *[money_sum(c).alias(c) for c in SUMS],

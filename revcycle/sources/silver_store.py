@@ -151,7 +151,7 @@ def stored_silver(spark: SparkSession, data_dir: str) -> SilverLayer:
     """
     feeds = FeedSet(spark, data_dir)
     fingerprint = input_fingerprint(spark, data_dir)
-    key = (id(spark), data_dir, fingerprint)
+    key = (spark.sparkContext.applicationId, data_dir, fingerprint)
     with _lock:
         frames = _built.get(key)
         if frames is None:

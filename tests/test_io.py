@@ -19,11 +19,12 @@ from revcycle.streaming.daily_cash import read_daily_cash, run_daily_cash_stream
 
 def test_csv_round_trip_keeps_awkward_text(spark, scratch):
     # made-up text with commas, quotes, a line break and non-ASCII letters
-    rows = [("a", 'says "hi", then leaves'), ("b", "line one\nline two"), ("c", "Zoë, Ørsted"), ("d", None)]
+    rows = [("a", 'says "hi", then leaves'), ("b", "line one\nline two"), ("c", "Zoë, Ørsted"), ("d", None),
+            ("e", "  denied ")]
     df = spark.createDataFrame(rows, "k string, note string")
     empty = spark.createDataFrame([], "k string, note string")
     manifest = {r["member"]: r for r in export_bundle(spark, {"notes": df, "none": empty}, scratch, "b1").collect()}
-    assert manifest["notes"]["row_count"] == 4 and manifest["none"]["row_count"] == 0
+    assert manifest["notes"]["row_count"] == 5 and manifest["none"]["row_count"] == 0
     version = latest_version(spark, os.path.join(scratch, "b1"))
     back = read_csv(spark, os.path.join(version, "notes"), "k string, note string")
     assert sorted(back.collect()) == sorted(df.collect())

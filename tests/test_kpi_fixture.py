@@ -116,7 +116,7 @@ def test_breakdown_shares_add_to_100(k):
     assert {r["fail_reason"] for r in rows} == {"CODING_ERROR", "MISSING_AUTH"}
     assert sum(r["pct_of_dirty"] for r in rows) == pytest.approx(100.0)
     assert rows_by(K.clean_claim_breakdown(k), "fail_reason")["CODING_ERROR"]["label"] == \
-        "Invalid CPT/ICD-10 Combination"
+        "Procedure does not fit the diagnosis"
 
 
 def test_filters_select_the_right_claims(written):
@@ -165,3 +165,14 @@ def test_joined_row_figures_repeat_claims_per_payment(k):
     dept = rows_by(G.gold_department_performance(k.silver, joined_rows=True), "department")
     assert float(dept["Orthopedics"]["total_charges"]) == 30000.0
     assert float(dept["Cardiology"]["total_charges"]) == 550.0
+
+
+def test_headlines_have_rows_when_no_claim_matches(written):
+    nothing = K.KpiInputs(written, ClaimFilter("1999-01-01", "1999-12-31"))
+    grades = S.kpi_scorecard(nothing).collect()
+    assert len(grades) == 10 and {r["value"] for r in grades} == {0.0}
+    assert {r["kpi"] for r in S.kpi_alerts(nothing).collect()} >= {"net_collection_rate", "clean_claim_rate"}
+    scenario, = S.what_if_scenarios(nothing).collect()
+    assert (scenario["segment"], scenario["annual_recovery"], scenario["cash_released"]) == ("all", 0.0, 0.0)
+    total, = K.underpayment_analysis(nothing).collect()
+    assert (total["payer_id"], total["payment_count"], float(total["total_underpaid"])) == ("ALL", 0, 0.0)

@@ -44,6 +44,15 @@ def test_filters_date_range_order_and_limit(silver):
     assert [r["claims_count"] for r in out] == [r["count"] for r in want]
 
 
+@pytest.mark.parametrize("fact", ["charges", "encounters"])
+def test_rows_count_once_under_a_claim_date_range(silver, fact):
+    # many encounters have several claims on different dates
+    low, high = "2024-01-01", "2025-06-30"
+    found = M.query_measures(silver, [f"{fact}.count"], date_range=("claims.submission_date", low, high)).first()[0]
+    claims = silver.table("claims").filter(F.col("submission_date").between(low, high))
+    assert found == silver.table(fact).join(claims, "encounter_id", "left_semi").count() > 0
+
+
 def test_unsupported_paths_raise(silver):
     with pytest.raises(ValueError):
         M.query_measures(silver, ["claims.count"], ["payments.payment_method"])
