@@ -26,7 +26,7 @@ CAPACITY = 4096
 END_ID = 1
 PIECES_PER_PARTITION = 50_000
 MAX_EXCHANGES = 4
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 TEXTS_AT_ONCE = 500
 
 
@@ -43,12 +43,13 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.cached_words = cached_words
         self.ids: dict[str, tuple[int, ...]] = {"": ()}
+        self.numbers = list(range(self.tokenizer.get_vocab_size()))  # one object per id, shared by all words
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         split = [text.replace("\n", " ").split(" ") for text in texts]
         new = list(set(chain.from_iterable(split)) - self.ids.keys())
         for part, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.ids[part] = tuple(encoding.ids)
+            self.ids[part] = tuple(map(self.numbers.__getitem__, encoding.ids))
         encoded = [np.fromiter(chain.from_iterable(map(self.ids.__getitem__, parts)), np.uint32) for parts in split]
         for part in new[max(0, len(new) + self.cached_words - len(self.ids)):]:
             del self.ids[part]
