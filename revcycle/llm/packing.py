@@ -14,6 +14,7 @@ import zlib
 from collections.abc import Iterator
 from functools import lru_cache, reduce
 from itertools import chain
+from random import SystemRandom
 
 import numpy as np
 import pandas as pd
@@ -64,18 +65,19 @@ def worker_tokenizer(path: str) -> WordTokenizer:
 
 def tokenize(documents: DataFrame, tokenizer_path: str, doc_id: str = "doc_id", text: str = "text",
              capacity: int = CAPACITY, end_id: int = END_ID, keep_ids: bool = True) -> DataFrame:
-    """Pieces of every document: id, ``piece``, ``start``, ``length``, ``ids_crc32`` and, if asked for, ``ids``.
+    """Pieces of every document: id, ``piece``, ``start``, ``length``, ``ids_crc32``, a random unique
+    ``piece_id`` and, if asked for, ``ids``.
 
     A null or empty text is its end id alone. Only documents longer than
     ``capacity`` are cut; their last piece may be shorter. Repeated rows give
     repeated pieces.
     """
     chosen = documents.select(F.col(doc_id), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("_text"))
-    schema = with_fields(chosen.select(doc_id), "piece int, start long, length long, ids_crc32 long"
+    schema = with_fields(chosen.select(doc_id), "piece int, start long, length long, ids_crc32 long, piece_id long"
                          + ", ids array<int>" * keep_ids)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = worker_tokenizer(tokenizer_path)
+        tokenizer, random = worker_tokenizer(tokenizer_path), SystemRandom()
         for batch in batches:
             for low in range(0, len(batch), TEXTS_AT_ONCE):
                 part, rows = batch.iloc[low:low + TEXTS_AT_ONCE], []
@@ -83,7 +85,8 @@ def tokenize(documents: DataFrame, tokenizer_path: str, doc_id: str = "doc_id",
                     ids = np.append(ids, np.uint32(end_id)).astype("<u4")
                     for piece, start in enumerate(range(0, len(ids), capacity)):
                         own = ids[start:start + capacity]
-                        rows.append((key, piece, start, len(own), zlib.crc32(own.tobytes()), own.astype(np.int32))[:5 + keep_ids])
+                        rows.append((key, piece, start, len(own), zlib.crc32(own.tobytes()),
+                                     random.getrandbits(63), own)[:6 + keep_ids])
                 yield pd.DataFrame(rows, columns=schema.names)
 
     return chosen.mapInPandas(cut, schema)
@@ -157,10 +160,11 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, pieces_per_partition: int
 
     Offsets leave no gaps within a sequence. Partitions hold about
     ``pieces_per_partition`` pieces at any corpus size, so no task grows with it.
-    ``pieces`` must be stored rows (see ``written``): they are read once per exchange.
+    ``pieces`` must be stored rows (see ``written``) with a unique ``piece_id``. Only ids and lengths
+    are dealt out and packed; the other columns join the result at the end.
     """
-    columns = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
-    pieces = pieces.select(*columns)
+    whole, columns = pieces.drop("sequence_id", "offset"), ["piece_id", "length"]
+    pieces = whole.select(*columns)
     partitions = -(-max(1, pieces.count()) // pieces_per_partition)
     packed = _pack_partitions(pieces, partitions, capacity, 0)
     final = []
@@ -175,10 +179,10 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, pieces_per_partition: int
         final.append((attempt, packed.where("_used <= _bound")))
         packed = again
     final.append((len(final), packed))
-    numbered = [part.select(*columns, (F.lit(attempt).cast("long") * 2**58 + F.col("_partition").cast("long") * 2**26
+    numbered = [part.select("piece_id", (F.lit(attempt).cast("long") * 2**58 + F.col("_partition").cast("long") * 2**26
                                        + F.col("_sequence")).alias("sequence_id"), "offset")
                 for attempt, part in final]
-    return reduce(DataFrame.unionByName, numbered)
+    return whole.join(reduce(DataFrame.unionByName, numbered), "piece_id").drop("piece_id")
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
