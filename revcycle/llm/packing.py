@@ -11,6 +11,7 @@ among each other and are packed again, as long as that saves sequences.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache, reduce
 from itertools import chain
@@ -18,17 +19,18 @@ from random import SystemRandom
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revcycle.llm.tables import read_table, with_fields, written
+from revcycle.llm.words import slices
 
 CAPACITY = 4096
 END_ID = 1
 PIECES_PER_PARTITION = 50_000
 MAX_EXCHANGES = 4
 CACHED_WORDS = 200_000
-TEXTS_AT_ONCE = 500
 
 
 class WordTokenizer:
@@ -43,15 +45,14 @@ class WordTokenizer:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.cached_words = cached_words
-        self.ids: dict[str, tuple[int, ...]] = {"": ()}
-        self.numbers = list(range(self.tokenizer.get_vocab_size()))  # one object per id, shared by all words
+        self.ids = {"": b""}  # as bytes, which take a third of the memory of numbers
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         split = [text.replace("\n", " ").split(" ") for text in texts]
         new = list(set(chain.from_iterable(split)) - self.ids.keys())
         for part, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.ids[part] = tuple(map(self.numbers.__getitem__, encoding.ids))
-        encoded = [np.fromiter(chain.from_iterable(map(self.ids.__getitem__, parts)), np.uint32) for parts in split]
+            self.ids[part] = array("I", encoding.ids).tobytes()
+        encoded = [np.frombuffer(b"".join(map(self.ids.__getitem__, parts)), np.uint32) for parts in split]
         for part in new[max(0, len(new) + self.cached_words - len(self.ids)):]:
             del self.ids[part]
         return encoded
@@ -76,20 +77,23 @@ def tokenize(documents: DataFrame, tokenizer_path: str, doc_id: str = "doc_id",
     schema = with_fields(chosen.select(doc_id), "piece int, start long, length long, ids_crc32 long, piece_id long"
                          + ", ids array<int>" * keep_ids)
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, random = worker_tokenizer(tokenizer_path), SystemRandom()
         for batch in batches:
-            for low in range(0, len(batch), TEXTS_AT_ONCE):
-                part, rows = batch.iloc[low:low + TEXTS_AT_ONCE], []
-                for key, ids in zip(part[doc_id], tokenizer.encode(part["_text"].tolist())):
-                    ids = np.append(ids, np.uint32(end_id)).astype("<u4")
-                    for piece, start in enumerate(range(0, len(ids), capacity)):
-                        own = ids[start:start + capacity]
-                        rows.append((key, piece, start, len(own), zlib.crc32(own.tobytes()),
-                                     random.getrandbits(63), own)[:6 + keep_ids])
-                yield pd.DataFrame(rows, columns=schema.names)
-
-    return chosen.mapInPandas(cut, schema)
+            for low, high in slices(batch.column(1)):
+                part = batch.slice(low, high - low)
+                texts = [np.append(ids, np.uint32(end_id)).astype("<u4") for ids in tokenizer.encode(part.column(1).to_pylist())]
+                rows = [(row, piece, start, len(ids[start:start + capacity]), zlib.crc32(ids[start:start + capacity]),
+                         random.getrandbits(63))
+                        for row, ids in enumerate(texts) for piece, start in enumerate(range(0, len(ids), capacity))]
+                row, piece, *numbers = zip(*rows)
+                columns = [part.column(0).take(pa.array(row)), pa.array(piece, pa.int32()), *map(pa.array, numbers)]
+                if keep_ids:
+                    ends = pa.array(np.append(0, np.cumsum(numbers[1])).astype(np.int32))
+                    columns.append(pa.ListArray.from_arrays(ends, pa.array(np.concatenate(texts).view(np.int32))))
+                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+
+    return chosen.mapInArrow(cut, schema)
 
 
 def lower_bound(lengths: np.ndarray, capacity: int) -> int:
