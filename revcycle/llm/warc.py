@@ -47,9 +47,9 @@ def _digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def _record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, revisit: bool,
-            date: str) -> bytes:
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
+def _record(page_id: int | str | None, url: str | None, payload: bytes, size: int, digest: str, refers_to: int | None,
+            revisit: bool, date: str) -> bytes:
+    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n".encode()
     body = http if revisit else http + payload
     lines = ["WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}",
              f"WARC-Record-ID: <urn:page:{'' if page_id is None else page_id}>", f"WARC-Date: {date}"]
@@ -58,8 +58,8 @@ def _record(page_id: int | None, url: str | None, payload: bytes, refers_to: int
     if revisit:
         lines.append("WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")
         lines.append(f"WARC-Refers-To: <urn:page:{'' if refers_to is None else refers_to}>")
-    lines += [f"WARC-Payload-Digest: sha1:{_digest(payload)}", "Content-Type: application/http;msgtype=response",
-              f"Content-Length: {len(body)}"]
+    lines += [f"WARC-Payload-Digest: sha1:{base64.b32encode(bytes.fromhex(digest)).decode()}",
+              "Content-Type: application/http;msgtype=response", f"Content-Length: {len(body)}"]
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + body + b"\r\n\r\n"
 
 
@@ -86,13 +86,24 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, da
     ``folder`` is a shared folder or URI that every executor can write to. Each task writes
     files of its own; files of a failed attempt are in no directory row and so are never read.
     """
-    rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.coalesce("html", F.lit("")).alias("html"),
-                        F.sha1(F.coalesce("html", F.lit("")).cast("binary")).alias("digest"), url_key(F.col("url")).alias("key"))
-    repeated = (rows.where(F.octet_length("html") >= min_revisit_bytes).groupBy("digest")
+    @F.pandas_udf("binary")
+    def response(page_id: pd.Series, url: pd.Series, html: pd.Series, digest: pd.Series) -> pd.Series:
+        records = (_record(i, u, payload := h.encode(), len(payload), d, None, False, date)
+                   for i, u, h, d in zip(page_id, url, html, digest))
+        return pd.Series([gzip.compress(record, 6) for record in records], dtype=object)
+
+    html = F.coalesce("html", F.lit(""))
+    rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), html.alias("html"),
+                        F.octet_length(html).alias("size"), F.sha1(html.cast("binary")).alias("digest"))
+    repeated = (rows.where(F.col("size") >= min_revisit_bytes).groupBy("digest")
                 .agg(F.max("page_id").alias("stored_id"), F.count("*").alias("copies"))
                 .where("copies > 1").select("digest", "stored_id", F.lit(True).alias("is_repeated")))
-    placed = rows.join(repeated, "digest", "left").repartitionByRange("key", "page_id", "digest").sortWithinPartitions(
-        "key", "page_id", "digest")
+    # pages move as compressed records; a revisit needs its payload's size and digest alone
+    packed = rows.withColumn("record", response(F.col("page_id").cast("string"), "url", "html", "digest")).drop("html")
+    is_revisit = F.col("is_repeated").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("stored_id"))
+    sized = packed.join(repeated, "digest", "left").withColumns(
+        {"record": F.when(~is_revisit, F.col("record")), "key": url_key(F.col("url"))})
+    placed = sized.repartitionByRange("key", "page_id", "digest").sortWithinPartitions("key", "page_id", "digest")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         system, path = FileSystem.from_uri(folder)
@@ -110,9 +121,9 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, da
             block_at, block = block_at + len(packed), []
 
         for batch in batches:
-            for page_id, url, html, digest, key, stored_id, repeats in zip(
+            for page_id, url, record, size, digest, key, stored_id, repeats in zip(
                     *(batch[c].astype(object).where(batch[c].notna(), None)
-                      for c in ("page_id", "url", "html", "digest", "key", "stored_id", "is_repeated"))):
+                      for c in ("page_id", "url", "record", "size", "digest", "key", "stored_id", "is_repeated"))):
                 if archive is None:
                     archive, index = (system.open_output_stream(name + end, compression=None)
                                       for end in (".warc.gz", ".cdx.gz"))
@@ -120,7 +131,8 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, da
                 # rows repeated in full lie next to each other: the first is stored
                 revisit = bool(repeats) and (page_id != stored_id or stored == (page_id, digest))
                 stored = stored if revisit else (page_id, digest)
-                record = gzip.compress(_record(page_id, url, html.encode(), stored_id, revisit, date), 6)
+                if revisit:
+                    record = gzip.compress(_record(page_id, url, b"", size, digest, stored_id, True, date), 6)
                 archive.write(record)
                 block.append((key, place, len(record)))
                 place += len(record)
