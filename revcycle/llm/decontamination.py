@@ -5,7 +5,9 @@ against itself. Every passage of every document is a query. As in block-max WAND
 passage is skipped when the largest impacts of its terms cannot reach the threshold,
 then each block of items by its own largest impacts; only what is left is scored
 exactly. A retrieved item counts as leaked when the word sequences of its question
-and of its answer both stand in the document.
+and of its answer both stand in the document. A part too short for several sequences
+is also looked for word by word, where it belongs next to the other part. Marks around
+words do not count.
 """
 
 from __future__ import annotations
@@ -44,7 +46,7 @@ class ItemIndex:
     def __init__(self, texts: list[str]) -> None:
         parts = [split_item(text) for text in texts]
         (words, bounds), (question, q), (answer, a) = (
-            hash_words(pa.array(column, pa.string())) for column in (texts, *([p[k] for p in parts] for k in (0, 1))))
+            hash_words(pa.array(column, pa.string()), bare=True) for column in (texts, *([p[k] for p in parts] for k in (0, 1))))
         self.parts = [(question[q[k]:q[k + 1]], answer[a[k]:a[k + 1]]) for k in range(len(texts))]
         item = np.repeat(np.arange(len(texts)), np.diff(bounds))
         self.terms, term = np.unique(words, return_inverse=True)
@@ -103,13 +105,33 @@ class ItemIndex:
         """Shares of the item's, its question's and its answer's word sequences that stand in ``words``."""
         found = total = 0
         shares = []
-        for part in self.parts[item]:
+        for number, part in enumerate(self.parts[item]):
             own = distinct(window_hashes(part, WIDTH))
             there = np.isin(own, window_hashes(words, min(WIDTH, len(part)))).sum() if len(own) else 0
+            if len(own) == 1 and not there:
+                there = self._words_in_place(item, number, words)
             shares.append(there / max(1, len(own)))
             found, total = found + there, total + len(own)
         return found / max(1, total), *shares
 
+    def _words_in_place(self, item: int, number: int, words: np.ndarray) -> float:
+        """Largest share of a part's words that stand where the other part's sequences place it, give or take a word."""
+        part, other = self.parts[item][number], self.parts[item][1 - number]
+        if not len(other) or len(words) < len(other) < WIDTH:
+            return 0.0
+        sequences, at = np.unique(window_hashes(other, WIDTH), return_index=True)
+        there = window_hashes(words, min(WIDTH, len(other)))
+        match = np.minimum(np.searchsorted(sequences, there), len(sequences) - 1)
+        hits = np.flatnonzero(sequences[match] == there)
+        begin = distinct(hits - at[match[hits]] + (len(other) if number else -len(part) - 1))
+        low, high = (np.clip(begin + k, 0, len(words)) for k in (0, len(part) + 1))
+        names = distinct(part)
+        seen = np.zeros(len(begin))
+        for name in names:
+            before = np.append(0, np.cumsum(words == name))
+            seen += before[high] > before[low]
+        return seen.max(initial=0) / len(names)
+
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame, keep: list[str], text: str = "text", item_id: str = "item_id",
                item_text: str = "text") -> DataFrame:
@@ -146,7 +168,7 @@ def _search(rows: DataFrame, names: list[str], index: ItemIndex, column: str) ->
         for batch in batches:
             texts = batch.column(batch.schema.get_field_index("_text"))
             for low, high in slices(texts):
-                words, bounds = hash_words(texts[low:high])
+                words, bounds = hash_words(texts[low:high], bare=True)
                 leaks: list[dict[int, dict]] = [{} for _ in range(low, high)]
                 for row, item, score in zip(*(a.tolist() for a in index.retrieve(words, bounds))):
                     whole, question, answer = index.overlaps(item, words[bounds[row]:bounds[row + 1]])

@@ -10,6 +10,7 @@ code runs per word. Equal words have equal hashes; two different ones among
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,8 @@ _BYTE_CODES_LOWER[65:91] = _BYTE_CODES[97:123]
 _POSITION_BASE = np.uint64(0x9E3779B97F4A7C15)
 _WHITE = np.zeros(256, bool)
 _WHITE[WHITE_BYTES] = True
+_MARKS = np.zeros(256, bool)
+_MARKS[list(string.punctuation.encode())] = True
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -74,13 +77,30 @@ def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(dark & first[:-1])
 
 
-def hash_words(column: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+def without_marks(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The bytes with blanks for ASCII punctuation before and after words; words of nothing else stay."""
+    if not len(starts):
+        return data
+    following = np.append(starts[1:], len(data))
+    core = np.append(0, np.cumsum(~(_WHITE | _MARKS)[data]))
+    at = starts[0] + np.flatnonzero(_MARKS[data[starts[0]:]])
+    word = np.searchsorted(starts, at, side="right") - 1
+    before, after = core[at] - core[starts[word]], core[following[word]] - core[at]
+    data = data.copy()
+    data[at[(before == 0) != (after == 0)]] = 32
+    return data
+
+
+def hash_words(column: pa.Array, lower: bool = True, bare: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of all rows in order, and per row where its words begin (one more entry at the end).
 
-    ``lower`` treats A-Z as a-z.
+    ``lower`` treats A-Z as a-z; ``bare`` leaves out the marks around words.
     """
     data, offsets = text_bytes(column)
     starts = word_starts(data, offsets)
+    if bare:
+        data = without_marks(data, starts)
+        starts = word_starts(data, offsets)
     codes = np.where(_WHITE, np.uint64(0), _BYTE_CODES_LOWER if lower else _BYTE_CODES)
     return run_hashes(data, starts, codes), np.searchsorted(starts, offsets)
 

@@ -35,6 +35,16 @@ def test_every_planted_item_is_found_and_no_other(spark, monkeypatch):
         assert {(r.doc_id, leak.item_id) for r in rows for leak in r.leaks} == expected
 
 
+def test_short_answers_are_found_with_marks_or_a_changed_word(spark):
+    question = " ".join(f"q{k}" for k in range(20))
+    items = spark.createDataFrame([(1, f"{question}. Red green blue.")], "item_id int, text string")
+    texts = {  # made up for the test, with marks as damaged text has them
+        1: f"a b {question}. Red green blue.*** c&&& d", 2: f'a "{question}." (Red) green, blue', 3: f"a {question}. Red grey blue. c",
+        4: f"a {question}. c d e f g h red green", 5: f"a {question}.", 6: "Red green blue."}
+    documents = spark.createDataFrame(list(texts.items()), "doc_id int, text string")
+    assert {r.doc_id for r in find_leaks(documents, items, ["doc_id"]).collect() if r.leaks} == {1, 2, 3}
+
+
 def test_empty_tables(spark):
     documents, items, _ = tables(spark)
     assert all(not r.leaks for r in find_leaks(documents, items.limit(0), ["doc_id"]).collect())
