@@ -78,6 +78,11 @@ def fit_chain(texts: pa.Array, labels: np.ndarray) -> tuple[list[LinearModel], n
     folds = np.arange(len(labels)) % FOLDS
     earlier, chain, limits = np.zeros((len(labels), 0)), [], []
     for label in labels.T.astype(float):
+        if label.min() == label.max():  # nothing to tell apart: every text gets this value
+            chain.append(LinearModel(np.zeros(0, np.uint64), np.zeros(0), np.zeros(earlier.shape[1]), 30.0 if label[0] else -30.0))
+            limits.append(0.5)
+            earlier = np.column_stack([earlier, label])
+            continue
         out_of_fold = np.zeros(len(label))
         for fold in range(FOLDS):
             inside, number = folds != fold, np.cumsum(folds != fold) - 1
@@ -112,7 +117,8 @@ def add_probabilities(documents: DataFrame, labels: DataFrame, categories: list[
 
     ``labels`` has the id and a 0/1 column per category; rows with nulls are left out. At most about
     ``training_rows`` labelled rows, chosen by a hash of their id, train the chain. Null texts have no
-    words. Without labelled rows of both kinds every probability is null. Columns named like a result are replaced.
+    words. A category with one value in all of them has that value everywhere; without labelled rows every
+    probability is null. Columns named like a result are replaced.
     """
     usable = labels.dropna(subset=[doc_id, *categories]).groupBy(doc_id).agg(*(F.max(c).alias(c) for c in categories))
     part = min(1.0, training_rows / max(1, usable.count()))
@@ -123,7 +129,7 @@ def add_probabilities(documents: DataFrame, labels: DataFrame, categories: list[
     others = [c for c in documents.columns if c != text and c not in made]
     rows = documents.select(*others, F.col(text).cast("string").alias("_text"))
     known = sample[categories].to_numpy()
-    if not len(known) or (known.min(0) == known.max(0)).any():
+    if not len(known):
         return rows.drop("_text").withColumns({m: F.lit(None).cast("double" if m[0] == "p" else "boolean") for m in made})
     chain, limits = fit_chain(pa.array(sample["_text"], pa.large_string()), known)
     schema = with_fields(rows.drop("_text"), ", ".join(f"p_{c} double, is_{c} boolean" for c in categories))

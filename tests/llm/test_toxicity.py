@@ -26,3 +26,13 @@ def test_held_out_texts(spark):
     assert not any(r.is_rude or r.is_threat for r in rows if r.doc_id is None or r.doc_id > 9000)
     assert all(r.p_rude is None for r in add_probabilities(documents, table.limit(0), ["rude"]).collect())
     assert add_probabilities(documents.limit(0), table, ["rude"]).count() == 0
+
+
+def test_a_category_with_one_value_leaves_the_others_learnable(spark):
+    # "snarf" is an invented stand-in for a rude word
+    documents = spark.createDataFrame([(k, f"w{k % 7} " + ("snarf" if k % 3 == 0 else "mild")) for k in range(200)], "doc_id int, text string")
+    for value in (0, 1):
+        labels = spark.createDataFrame([(k, value, int(k % 3 == 0)) for k in range(100)], "doc_id int, junk int, rude int")
+        rows = add_probabilities(documents, labels, ["junk", "rude"]).collect()
+        assert all(r.is_junk == bool(value) and abs(r.p_junk - value) < 1e-9 for r in rows)
+        assert all(r.is_rude == (r.doc_id % 3 == 0) for r in rows)
