@@ -84,6 +84,10 @@ class SilverLayer:
         """
         self._versions[name] = versions
 
+    def stored_tables(self) -> dict[str, DataFrame]:
+        """The silver tables attached or derived so far, by name."""
+        return dict(self._versions)
+
     # -- building blocks -------------------------------------------------
     def raw(self, name: str) -> DataFrame:
         return self.feeds[name]

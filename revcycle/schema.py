@@ -89,3 +89,32 @@ SPECS: dict[str, TableSpec] = {
 # Build order: every parent comes before its children.
 SILVER_ORDER = ("payers", "providers", "operating_costs", "patients", "encounters", "charges",
                 "claims", "payments", "denials", "adjustments")
+
+# Columns and types that a delivered file of each table must have, besides the optional load stamps.
+DECLARED = {
+    "payers": "payer_id string, payer_name string, payer_type string, avg_reimbursement_pct double, contract_id string",
+    "providers": "provider_id string, provider_name string, specialty string, npi string, department string",
+    "operating_costs": "period string, billing_staff_cost decimal(18,2), software_cost decimal(18,2), "
+                       "outsourcing_cost decimal(18,2), supplies_overhead decimal(18,2), total_rcm_cost decimal(18,2)",
+    "patients": "patient_id string, first_name string, last_name string, date_of_birth date, gender string, "
+                "primary_payer_id string, member_id string, zip_code string",
+    "encounters": "encounter_id string, patient_id string, provider_id string, date_of_service date, discharge_date date, "
+                  "encounter_type string, department string",
+    "charges": "charge_id string, encounter_id string, cpt_code string, cpt_description string, units int, "
+               "charge_amount decimal(18,2), service_date date, post_date date, icd10_code string",
+    "claims": "claim_id string, encounter_id string, patient_id string, payer_id string, date_of_service date, "
+              "submission_date date, total_charge_amount decimal(18,2), claim_status string, is_clean_claim string, "
+              "submission_method string, fail_reason string",
+    "payments": "payment_id string, claim_id string, payer_id string, payment_amount decimal(18,2), "
+                "allowed_amount decimal(18,2), payment_date date, payment_method string, is_accurate_payment string",
+    "denials": "denial_id string, claim_id string, denial_reason_code string, denial_reason_description string, "
+               "denial_date date, denied_amount decimal(18,2), appeal_status string, appeal_date date, "
+               "recovered_amount decimal(18,2)",
+    "adjustments": "adjustment_id string, claim_id string, adjustment_type_code string, "
+                   "adjustment_type_description string, adjustment_amount decimal(18,2), adjustment_date date",
+}
+
+
+def declared_types(name: str) -> dict[str, str]:
+    """Type of each declared column of a table, in order."""
+    return dict(column.split(" ") for column in DECLARED[name].split(", "))

@@ -1,18 +1,19 @@
-"""Write the silver layer once and let every job read it.
-
-Deriving silver (merge versions, check parents) is the expensive part of
-every figure. The pipeline step here writes each silver table once, parents
-first, together with the rows kept out of it (the quarantine, with reason and
-load stamps); each child is validated against the *written* parent keys, so
-no parent is derived twice, and tables that do not depend on each other are
-written concurrently. Jobs then read compact, typed Parquet with column
-pruning and predicate pushdown instead of re-merging the feeds.
-
-Written layers live below the shared folder (``spark.checkpoint.dir``) in a
-folder named by a fingerprint of the input files (path, size, modification
-time). A change in the inputs gives a new fingerprint and a new build; a
-finished build is marked with a ``_READY`` file, so an interrupted build is
-never read and simply runs again.
+"""The stored silver layer: each load merges its new rows into the tables of earlier loads.
+
+A silver table is a folder of key buckets. A load reads only rows that were not loaded
+before, takes the newest valid version per key, and rewrites only the buckets that hold
+those keys; keys that a load does not mention stay as they are. Because a silver row is
+the greatest valid version of its key, loads give the same tables in any grouping, and a
+load that is repeated changes nothing.
+
+Rows whose parent is unknown wait in full. When a load adds keys to a parent table, the
+rows waiting for those keys are checked again with the new ones, so they enter silver
+without another look at old feeds. All other rejected rows are kept with their reason.
+
+A load first writes everything it will change to a folder of its own and then puts it in
+place. A load that was stopped before that point left the tables alone; one that was
+stopped later is finished by the next, which also knows from the log which files it can
+skip. One load runs at a time, and frames opened before a load must be opened again.
 """
 
 from __future__ import annotations
@@ -20,21 +21,25 @@ from __future__ import annotations
 import hashlib
 import os
 import threading
-import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from revcycle.operators.silver import SilverLayer
-from revcycle.schema import ALL_TABLES, SILVER_ORDER
+from revcycle.functions.columns import count_if
+from revcycle.operators.silver import REASON_ORPHAN, REASON_SUPERSEDED, SilverLayer
+from revcycle.schema import ALL_TABLES, SILVER_ORDER, SPECS, VERSION_COLUMNS
 from revcycle.session import shared_dir
 from revcycle.sources.feeds import FeedSet, table_path
+from revcycle.sources.files import (exists, list_files, matches, new_run_id, read_if_written, remove_own,
+                                    rename, top_level_state)
 
-READY_MARKER = "_READY"
-QUARANTINE_FOLDER = "_quarantine"
-# Version of the written layout; a build of another layout is never read.
-LAYOUT_VERSION = "layout3"
+# Version of the stored layout; a store of another layout is never read.
+LAYOUT_VERSION = "layout4"
+BYTES_PER_BUCKET = 64 << 20
+BUCKET_RANGE = (4, 10_000)
 
 # Sort order inside written files, so Parquet row-group statistics let date
 # filters skip row groups.
@@ -45,46 +50,7 @@ SORT_WITHIN_FILES = {
     "payments": "payment_date",
 }
 
-_lock = threading.Lock()
-_built: dict[tuple[int, str, str], tuple[dict[str, DataFrame], dict[str, DataFrame]]] = {}
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def input_fingerprint(spark: SparkSession, data_dir: str, tables=ALL_TABLES) -> str:
-    """Hash of every input file's path, size and modification time."""
-    digest = hashlib.sha256()
-    for name in tables:
-        fs, root = _fs(spark, table_path(data_dir, name))
-        if not fs.exists(root):
-            digest.update(f"{name}:missing".encode())
-            continue
-        files = fs.listFiles(root, True)
-        entries = []
-        while files.hasNext():
-            st = files.next()
-            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-        for e in sorted(entries):
-            digest.update(e.encode())
-    return digest.hexdigest()[:32]
-
-
-def _ready_build(spark: SparkSession, base: str) -> str | None:
-    fs, root = _fs(spark, base)
-    if not fs.exists(root):
-        return None
-    jvm = spark.sparkContext._jvm
-    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(base + "/*/" + READY_MARKER))
-    if found is None or len(found) == 0:
-        return None
-    return sorted(st.getPath().getParent().toString() for st in found)[0]
-
-
-# Tables whose parents are all in earlier levels; tables of one level are written concurrently.
+# Tables whose parents are all in earlier levels; tables of one level are merged concurrently.
 BUILD_LEVELS = (
     ("payers", "providers", "operating_costs"),
     ("patients",),
@@ -94,72 +60,251 @@ BUILD_LEVELS = (
 )
 
 
-def _write_table(silver: SilverLayer, name: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Write one silver table and its quarantine rows; the annotated input is computed once."""
-    spark = silver.feeds.spark
-    annotated = silver.annotated(name).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        df = silver.versions(name)
-        if name in SORT_WITHIN_FILES:
-            df = df.sortWithinPartitions(SORT_WITHIN_FILES[name])
-        path = os.path.join(out_dir, name)
-        df.write.mode("overwrite").parquet(path)
-        written = spark.read.parquet(path)
-        silver.attach(name, written)
-        qpath = os.path.join(out_dir, QUARANTINE_FOLDER, name)
-        silver.quarantine(name).write.mode("overwrite").parquet(qpath)
-        return written, spark.read.parquet(qpath)
-    finally:
-        annotated.unpersist()
-
-
-def write_silver(silver: SilverLayer, out_dir: str, levels=BUILD_LEVELS) -> SilverLayer:
-    """Write every silver table (with version columns) and its quarantine rows, parents first.
-
-    Each written table is attached to the layer before its children are
-    built, so children check their parents against the written keys.
-    """
-    spark = silver.feeds.spark
-    with ThreadPoolExecutor(max_workers=max(len(level) for level in levels)) as pool:
-        for level in levels:
-            results = dict(zip(level, pool.map(lambda n: _write_table(silver, n, out_dir), level)))
-            for name, (written, quarantine) in results.items():
-                silver.attach(name, written)
-                silver.attach_quarantine(name, quarantine)
-    fs, marker = _fs(spark, os.path.join(out_dir, READY_MARKER))
-    fs.create(marker, True).close()
-    return silver
+def _order(name: str) -> tuple[str, ...]:
+    """Columns by which the newest version of a key is chosen: load stamps, or the load for fixed tables."""
+    return VERSION_COLUMNS if SPECS[name].is_feed else ("_load",)
+
+
+def _identity(name: str) -> tuple[str, ...]:
+    """Columns that tell the versions of one key apart."""
+    spec = SPECS[name]
+    return VERSION_COLUMNS if spec.is_feed else tuple(c for c in spec.silver_columns if c != spec.key)
+
+
+class SilverStore:
+    """Silver tables, waiting rows, quarantine and load log below one folder."""
+
+    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
+        self.spark = spark
+        self.folder = folder
+        self.buckets = buckets
+
+    def path(self, *parts: str) -> str:
+        return os.path.join(self.folder, *parts)
+
+    # -- reading -----------------------------------------------------------
+    def stored(self, name: str) -> DataFrame | None:
+        """The silver rows of a table with version columns and ``_bucket``, or None before its first row."""
+        folder = self.path("silver", name)
+        return self.spark.read.parquet(folder) if matches(self.spark, folder + "/_bucket=*") else None
+
+    def _keys(self, name: str) -> DataFrame:
+        stored = self.stored(name)
+        key = SPECS[name].key
+        return self.spark.sql(f"SELECT '' AS {key} LIMIT 0") if stored is None else stored.select(key)
+
+    def layer(self, feeds: FeedSet) -> SilverLayer:
+        """The stored tables and the rows kept out of them; ``feeds`` serves jobs that look at raw rows."""
+        tables = {name: frame for name in SILVER_ORDER if (frame := self.stored(name)) is not None}
+        layer = SilverLayer(feeds, tables)
+        for name in tables:
+            layer.attach_quarantine(name, self._kept_out(name, layer))
+        return layer
+
+    def _kept_out(self, name: str, layer: SilverLayer) -> DataFrame:
+        """Rejected and superseded rows of all loads, each once, and the rows that wait for a parent now."""
+        rejected = self.spark.read.parquet(self.path("quarantine", name)).drop("load")
+        waiting = read_if_written(self.spark, self.path("waiting", name))
+        several = len(matches(self.spark, self.path("log", "load=*"))) > 1
+        if waiting is not None:
+            # after a single load no parent can have come later
+            orphans = waiting.withColumn("reason", F.lit(REASON_ORPHAN)) if not several else SilverLayer(
+                FeedSet.from_frames(self.spark, {name: waiting.drop("load")}), layer.stored_tables()).annotated(name)
+            orphans = orphans.where(F.col("reason") == REASON_ORPHAN).withColumn("table_name", F.lit(name))
+            rejected = rejected.unionByName(orphans.select(*rejected.columns))
+        return rejected.distinct() if several else rejected
 
+    def log(self) -> DataFrame | None:
+        """One row per file loaded: ``table_name``, ``file``, ``bytes``, ``modified`` and its ``load``."""
+        return read_if_written(self.spark, self.path("log"))
 
-def _read_build(spark: SparkSession, silver_dir: str, tables=SILVER_ORDER) -> tuple[dict, dict]:
-    tables_ = {name: spark.read.parquet(os.path.join(silver_dir, name)) for name in tables}
-    quarantine = {name: spark.read.parquet(os.path.join(silver_dir, QUARANTINE_FOLDER, name)) for name in tables}
-    return tables_, quarantine
+    def changes(self) -> DataFrame:
+        """What each load did to each table: ``lines`` read, keys ``added`` and ``replaced``, and its ``label``."""
+        return self.spark.read.parquet(self.path("changes"))
+
+    def not_loaded(self, files: DataFrame) -> DataFrame:
+        """The listed files that no finished load has read in this state."""
+        log = self.log()
+        return files if log is None else files.join(log, ["table_name", "file", "bytes", "modified"], "left_anti")
+
+    def _fix_buckets(self, files: DataFrame) -> None:
+        """Take the number of key buckets from the store; a new store gets it by the size of its first files."""
+        known = read_if_written(self.spark, self.path("buckets"))
+        if known is None:
+            if self.buckets is None:
+                size = files.agg(F.sum("bytes")).first()[0] or 0
+                self.buckets = min(max(size // BYTES_PER_BUCKET, BUCKET_RANGE[0]), BUCKET_RANGE[1])
+            known = self.spark.range(self.buckets, self.buckets + 1).coalesce(1)
+            known.write.parquet(self.path("buckets"))
+        self.buckets = known.first()[0]
+
+    # -- loading -----------------------------------------------------------
+    def load(self, rows: dict[str, DataFrame], files: DataFrame | None = None, label: str = "") -> None:
+        """Merge typed feed rows of any tables into silver and log the files that they came from."""
+        self.finish_stopped_loads()
+        if files is None:
+            files = self.spark.createDataFrame([], "table_name string, file string, bytes long, modified timestamp")
+        self._fix_buckets(files)
+        load = new_run_id()
+        stage = self.path("loads", load)
+        layer = SilverLayer(FeedSet.from_frames(self.spark, {}), {name: self._keys(name) for name in SILVER_ORDER})
+        added: dict[str, DataFrame] = {}
+        counts = []
+        with ThreadPoolExecutor(max_workers=max(len(level) for level in BUILD_LEVELS)) as pool:
+            for level in BUILD_LEVELS:
+                for name, result in zip(level, pool.map(lambda n: self._stage(n, rows.get(n), layer, added, load), level)):
+                    if result is not None:
+                        staged, count = result
+                        added[name] = staged.where("_change = 'added'").select(SPECS[name].key)
+                        counts.append(count)
+                        layer.attach(name, layer.keys(name).unionByName(added[name]))
+        if not counts:
+            return
+        self.spark.createDataFrame(counts, "table_name string, lines long, added long, replaced long").select(
+            "*", F.lit(label).alias("label")).coalesce(1).write.parquet(os.path.join(stage, "changes"))
+        files.coalesce(1).write.parquet(os.path.join(stage, "files"))  # written last: the load is ready to be put in place
+        self._put_in_place(load)
+        remove_own(self.spark, stage)
+
+    def _waiting_for(self, name: str, added: dict[str, DataFrame]) -> DataFrame | None:
+        """Rows that waited for one of the keys just added to a parent table."""
+        waiting = read_if_written(self.spark, self.path("waiting", name))
+        if waiting is None:
+            return None
+        found = [waiting.join(added[parent].toDF(column), column, "left_semi")
+                 for column, parent in SPECS[name].parents if parent in added]
+        return reduce(DataFrame.unionByName, found).drop("load") if found else None
+
+    def _stage(self, name: str, rows: DataFrame | None, layer: SilverLayer, added: dict[str, DataFrame],
+               load: str) -> tuple[DataFrame, tuple] | None:
+        """Write the merged buckets of one table, its waiting rows and its quarantine; return buckets and counts."""
+        spec = SPECS[name]
+        released = self._waiting_for(name, added)
+        if rows is None and released is None:
+            return None
+        raw = released if rows is None else rows
+        if rows is not None and released is not None:
+            shared = [c for c in rows.columns if c in released.columns]
+            raw = rows.select(shared).unionByName(released.select(*[F.col(c).cast(rows.schema[c].dataType) for c in shared]))
+        parents = {parent: layer.keys(parent) for _, parent in spec.parents}
+        batch = SilverLayer(FeedSet.from_frames(self.spark, {name: raw}), parents)
+        annotated = batch.annotated(name).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            valid, orphan = F.col("reason").isNull(), F.col("reason") == REASON_ORPHAN
+            seen = annotated.agg(F.count("*").alias("rows"), count_if(valid).alias("valid"), count_if(orphan).alias("orphans"),
+                                 F.collect_set(F.when(valid, self._bucket(name))).alias("touched")).first()
+            merged = self._merged(name, batch, seen["touched"], load)
+            path = self.path("loads", load, "silver", name)
+            in_bucket = [c for c in ("_bucket", SORT_WITHIN_FILES.get(name)) if c]
+            merged.sortWithinPartitions(*in_bucket).write.partitionBy("_bucket").parquet(path)
+            staged = self.spark.read.schema(merged.schema).parquet(path)
+            added, replaced = staged.agg(*(count_if(F.col("_change") == c) for c in ("added", "replaced"))).first()
+            if seen["orphans"]:
+                orphans = annotated.where(orphan).drop("reason").dropDuplicates(["_source_file", "_line"])
+                orphans.write.parquet(self.path("waiting", name, f"load={load}"))
+            if replaced or seen["rows"] - seen["orphans"] > added or not exists(self.spark, self.path("quarantine", name)):
+                batch.attach(name, staged)
+                kept_out = batch.quarantine(name).where(F.col("reason") != REASON_ORPHAN)
+                before = staged.where("_change = 'replaced'").select(
+                    spec.key, "_before.*", F.lit(REASON_SUPERSEDED).alias("reason"), F.lit(name).alias("table_name"))
+                kept_out.unionByName(before).write.parquet(self.path("quarantine", name, f"load={load}"))
+            lines = seen["rows"] if released is None else 0 if rows is None else rows.count()
+            return staged, (name, lines, added, replaced)
+        finally:
+            annotated.unpersist()
+
+    def _bucket(self, name: str) -> Column:
+        return F.pmod(F.xxhash64(SPECS[name].key), F.lit(self.buckets)).cast("int")
+
+    def _merged(self, name: str, batch: SilverLayer, touched: list[int], load: str) -> DataFrame:
+        """All rows of the buckets that the load touches, with what it changed.
+
+        ``_change`` is 'added' or 'replaced' (null for rows left as they were) and ``_before`` tells which
+        version was replaced.
+        """
+        spec = SPECS[name]
+        fresh = batch.versions(name)
+        if not spec.is_feed:
+            fresh = fresh.withColumn("_load", F.lit(load))
+        fresh = fresh.withColumn("_bucket", self._bucket(name))
+        identity = F.struct(*_identity(name))
+        stored = self.stored(name)
+        if stored is None:
+            return fresh.repartition("_bucket").withColumns(
+                {"_change": F.lit("added"), "_before": F.when(F.lit(False), identity)})
+        columns = [c for c in fresh.columns if c not in (spec.key, "_bucket", *_order(name))]
+        both = stored.where(F.col("_bucket").isin(touched)).select(*fresh.columns, F.lit(True).alias("_is_stored")).unionByName(
+            fresh.withColumn("_is_stored", F.lit(False)))
+        best = both.repartition("_bucket").groupBy("_bucket", spec.key).agg(
+            F.max(F.struct(*_order(name), *columns)).alias("_best"),
+            F.max(F.when(F.col("_is_stored"), identity)).alias("_before"))
+        now: Column = F.struct(*[F.col("_best." + c).alias(c) for c in _identity(name)])
+        change = F.when(F.col("_before").isNull(), "added").when(~F.col("_before").eqNullSafe(now), "replaced")
+        return best.select(spec.key, "_best.*", "_bucket", change.alias("_change"), "_before").select(
+            *fresh.columns, "_change", "_before")
+
+    def _put_in_place(self, load: str) -> None:
+        """Move staged buckets into the tables and log the load; can be repeated after a stop."""
+        stage = self.path("loads", load)
+        for name in SILVER_ORDER:
+            source, target = os.path.join(stage, "silver", name), self.path("silver", name)
+            if not matches(self.spark, source + "/_bucket=*"):
+                continue  # no row of the table is valid, or its buckets were moved before a stop
+            if not exists(self.spark, target):
+                rename(self.spark, source, target)
+                continue
+            staged = self.spark.read.parquet(source)
+            in_bucket = [c for c in ("_bucket", SORT_WITHIN_FILES.get(name)) if c]
+            (staged.repartition("_bucket").sortWithinPartitions(*in_bucket).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(target))
+        # the list of files moves last: from then on the load is done
+        for kind, target in (("changes", "changes"), ("files", "log")):
+            if exists(self.spark, os.path.join(stage, kind)):
+                rename(self.spark, os.path.join(stage, kind), self.path(target, f"load={load}"))
+
+    def finish_stopped_loads(self) -> None:
+        """Put in place what an earlier load had ready when it was stopped."""
+        for ready in matches(self.spark, self.path("loads", "*", "files", "_SUCCESS")):
+            self._put_in_place(ready.split("/")[-3])
+
+
+def write_silver(silver: SilverLayer, out_dir: str) -> SilverLayer:
+    """Merge all rows of a layer's feeds into the store in ``out_dir`` and return the stored layer."""
+    store = SilverStore(silver.feeds.spark, out_dir)
+    store.load({name: silver.raw(name) for name in SILVER_ORDER})
+    return store.layer(silver.feeds)
+
+
+_lock = threading.Lock()
+_opened: dict[tuple[str, str], tuple[str, SilverLayer]] = {}
 
 
-def read_silver(spark: SparkSession, feeds: FeedSet, silver_dir: str, tables=SILVER_ORDER) -> SilverLayer:
-    """A silver layer whose tables and quarantine rows are read from a written build."""
-    stored, quarantine = _read_build(spark, silver_dir, tables)
-    return SilverLayer(feeds, stored, quarantine)
+def load_new_files(store: SilverStore, data_dir: str, tables=ALL_TABLES) -> int:
+    """Load the feed files below ``data_dir`` that the store has not read yet; return their number."""
+    spark = store.spark
+    store.finish_stopped_loads()
+    files = list_files(spark, {name: table_path(data_dir, name) for name in tables})
+    fresh = store.not_loaded(files)
+    paths: dict[str, list[str]] = {}
+    for row in fresh.collect():
+        paths.setdefault(row["table_name"], []).append(row["file"])
+    if paths:
+        store.load({name: spark.read.parquet(*found) for name, found in paths.items()}, fresh)
+    return sum(map(len, paths.values()))
 
 
 def stored_silver(spark: SparkSession, data_dir: str) -> SilverLayer:
-    """The silver layer of ``data_dir``, written on first use for these exact inputs.
+    """The silver layer of ``data_dir``, after loading the files that arrived since it was last opened.
 
-    A finished build never changes, so the DataFrames reading it are kept per
-    session and reused by later jobs on the same inputs.
+    Within a session the files are listed again only when a table's own folder or file has changed.
     """
-    feeds = FeedSet(spark, data_dir)
-    fingerprint = input_fingerprint(spark, data_dir)
-    key = (spark.sparkContext.applicationId, data_dir, fingerprint)
+    key = (spark.sparkContext.applicationId, data_dir)
+    state = top_level_state(spark, [table_path(data_dir, name) for name in ALL_TABLES])
     with _lock:
-        frames = _built.get(key)
-        if frames is None:
-            base = os.path.join(shared_dir(spark), "silver", LAYOUT_VERSION, fingerprint)
-            folder = _ready_build(spark, base)
-            if folder is None:
-                folder = os.path.join(base, uuid.uuid4().hex)
-                write_silver(SilverLayer(feeds), folder)
-            frames = _read_build(spark, folder)
-            _built[key] = frames
-    return SilverLayer(feeds, *frames)
\ No newline at end of file
+        known = _opened.get(key)
+        if known is None or known[0] != state:
+            name = hashlib.sha256(data_dir.encode()).hexdigest()[:32]
+            store = SilverStore(spark, os.path.join(shared_dir(spark), "silver", LAYOUT_VERSION, name))
+            load_new_files(store, data_dir)
+            known = _opened[key] = (state, store.layer(FeedSet(spark, data_dir)))
+    return known[1]
