@@ -12,29 +12,26 @@ and the run that landed it last. Run ids sort by start time. Reading bronze
 keeps, for each source file, only the rows of the newest run that landed it:
 landing the same files again replaces exactly those files' rows, a feed
 missing from a run leaves its earlier rows, and a rerun after a stop never
-duplicates a logged file.
+duplicates a logged file. With ``skip_logged`` a run lands only the files that
+the log does not hold in their present state.
 """
 
 from __future__ import annotations
 
 import os
-import time
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revcycle.schema import FEED_TABLES, VERSION_COLUMNS
+from revcycle.schema import FEED_TABLES, VERSION_COLUMNS, declared_types
+from revcycle.sources.deliveries import typed
 from revcycle.sources.feeds import FeedSet
+from revcycle.sources.files import exists, matches, new_run_id
+from revcycle.sources.silver_store import SilverStore
 
 LOG_COLUMNS = ("domain", "source_file", "row_count", "last_loaded_at")
 
 
-def new_run_id() -> str:
-    """Sortable by start time, unique across concurrent runs."""
-    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-
-
 def to_bronze(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """All data columns as text, selected by name, plus the load stamps as they are."""
     data_cols = columns or [c for c in df.columns if c not in VERSION_COLUMNS]
@@ -52,7 +49,15 @@ def file_log(domain: str, df: DataFrame, run_id: str) -> DataFrame:
              F.lit(run_id).alias("run_id"))
 
 
-def land_feeds(feeds: FeedSet, bronze_dir: str, log_dir: str, tables=FEED_TABLES) -> DataFrame:
+def not_logged(domain: str, df: DataFrame, log_dir: str) -> DataFrame:
+    """Rows of source files that are not in the load log with the same lines and load time."""
+    if not exists(df.sparkSession, log_dir):
+        return df
+    new = file_log(domain, df, "").join(read_load_log(df.sparkSession, log_dir), list(LOG_COLUMNS), "left_anti")
+    return df.join(new.select(F.col("source_file").alias("_source_file")), "_source_file", "left_semi")
+
+
+def land_feeds(feeds: FeedSet, bronze_dir: str, log_dir: str, tables=FEED_TABLES, skip_logged: bool = False) -> DataFrame:
     """Append this run's bronze rows and load log; return the merged log."""
     spark = feeds.spark
     run_id = new_run_id()
@@ -63,7 +68,9 @@ def land_feeds(feeds: FeedSet, bronze_dir: str, log_dir: str, tables=FEED_TABLES
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 continue  # a missing feed loads nothing and leaves earlier rows
             raise
-        to_bronze(raw).write.mode("overwrite").parquet(os.path.join(bronze_dir, domain, f"run={run_id}"))
+        if skip_logged:
+            raw = not_logged(domain, raw, log_dir)
+        to_bronze(raw, list(declared_types(domain))).write.mode("overwrite").parquet(os.path.join(bronze_dir, domain, f"run={run_id}"))
         file_log(domain, raw, run_id).write.mode("overwrite").parquet(
             os.path.join(log_dir, f"run={run_id}", f"domain={domain}"))
     return read_load_log(spark, log_dir)
@@ -88,3 +95,16 @@ def read_bronze(spark: SparkSession, bronze_dir: str, log_dir: str, domain: str)
     latest = (_latest_runs(spark, log_dir).filter(F.col("domain") == domain)
               .select(F.col("source_file").alias("_source_file"), F.col("run_id").alias("run")))
     return rows.join(latest, ["_source_file", "run"], "left_semi").drop("run")
+
+
+def merge_bronze(bronze_dir: str, log_dir: str, store: SilverStore, fixed: dict[str, DataFrame]) -> None:
+    """Merge every landed run that silver does not hold yet, oldest first, with the fixed tables as they are now."""
+    spark = store.spark
+    for folder in matches(spark, log_dir + "/run=*"):
+        run = folder.split("run=")[-1]
+        entry = spark.sql("SELECT 'bronze' AS table_name, :run AS file, 0L AS bytes, TIMESTAMP '1970-01-01' AS modified", {"run": run})
+        if store.not_loaded(entry).isEmpty():
+            continue
+        landed = [name for name in FEED_TABLES if exists(spark, os.path.join(folder, f"domain={name}"))]
+        rows = {name: typed(name, spark.read.parquet(os.path.join(bronze_dir, name, f"run={run}"))) for name in landed}
+        store.load(fixed | rows, entry)

@@ -246,17 +246,20 @@ class SilverStore:
     def _put_in_place(self, load: str) -> None:
         """Move staged buckets into the tables and log the load; can be repeated after a stop."""
         stage = self.path("loads", load)
-        for name in SILVER_ORDER:
+
+        def move(name: str) -> None:
             source, target = os.path.join(stage, "silver", name), self.path("silver", name)
             if not matches(self.spark, source + "/_bucket=*"):
-                continue  # no row of the table is valid, or its buckets were moved before a stop
+                return  # no row of the table is valid, or its buckets were moved before a stop
             if not exists(self.spark, target):
                 rename(self.spark, source, target)
-                continue
-            staged = self.spark.read.parquet(source)
+                return
             in_bucket = [c for c in ("_bucket", SORT_WITHIN_FILES.get(name)) if c]
-            (staged.repartition("_bucket").sortWithinPartitions(*in_bucket).write.mode("overwrite")
+            (self.spark.read.parquet(source).repartition("_bucket").sortWithinPartitions(*in_bucket).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(target))
+
+        with ThreadPoolExecutor(max_workers=len(SILVER_ORDER)) as pool:
+            list(pool.map(move, SILVER_ORDER))
         # the list of files moves last: from then on the load is done
         for kind, target in (("changes", "changes"), ("files", "log")):
             if exists(self.spark, os.path.join(stage, kind)):
@@ -293,18 +296,33 @@ def load_new_files(store: SilverStore, data_dir: str, tables=ALL_TABLES) -> int:
     return sum(map(len, paths.values()))
 
 
+def _store_for(spark: SparkSession, data_dir: str) -> SilverStore:
+    """The store that holds exactly files still in ``data_dir``: the newest one, or a new one if files were replaced."""
+    name = hashlib.sha256(data_dir.encode()).hexdigest()[:32]
+    folder = os.path.join(shared_dir(spark), "silver", LAYOUT_VERSION, name)
+    stores = matches(spark, folder + "/*")
+    if stores:
+        store = SilverStore(spark, stores[-1])
+        store.finish_stopped_loads()
+        log = store.log()
+        listed = list_files(spark, {name: table_path(data_dir, name) for name in ALL_TABLES})
+        if log is None or log.join(listed, ["table_name", "file", "bytes", "modified"], "left_anti").isEmpty():
+            return store
+    return SilverStore(spark, os.path.join(folder, new_run_id()))
+
+
 def stored_silver(spark: SparkSession, data_dir: str) -> SilverLayer:
     """The silver layer of ``data_dir``, after loading the files that arrived since it was last opened.
 
-    Within a session the files are listed again only when a table's own folder or file has changed.
+    Where loaded files were replaced or removed, the layer is built anew, so it always equals one full run over
+    the folder. Within a session the files are listed again only when a table's own folder or file has changed.
     """
     key = (spark.sparkContext.applicationId, data_dir)
     state = top_level_state(spark, [table_path(data_dir, name) for name in ALL_TABLES])
     with _lock:
         known = _opened.get(key)
         if known is None or known[0] != state:
-            name = hashlib.sha256(data_dir.encode()).hexdigest()[:32]
-            store = SilverStore(spark, os.path.join(shared_dir(spark), "silver", LAYOUT_VERSION, name))
+            store = _store_for(spark, data_dir)
             load_new_files(store, data_dir)
             known = _opened[key] = (state, store.layer(FeedSet(spark, data_dir)))
     return known[1]

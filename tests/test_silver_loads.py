@@ -10,6 +10,7 @@ from builders import feed_frames, kpi_fixture, layer
 from pyspark.sql import functions as F
 
 from revcycle.operators.silver import SilverLayer, quarantine_summary
+from revcycle.plans.layer_jobs import refresh_layers
 from revcycle.schema import FEED_TABLES, SILVER_ORDER
 from revcycle.sources.feeds import FeedSet, table_path
 from revcycle.sources.silver_store import SilverStore, load_new_files
@@ -97,3 +98,23 @@ def test_a_stopped_load_resumes(spark, scratch, monkeypatch, stop):
     assert load_new_files(store, folder) == (1 if stop == "before" else 0)
     assert store.stored("payments").count() == 3 and store.stored("claims").count() == 4
     assert store.log().groupBy("file").count().where("count > 1").isEmpty()
+
+
+def test_refresh_merges_new_files_from_bronze_and_keeps_missing_feeds(spark, scratch):
+    rows = kpi_fixture()
+    folder, warehouse = os.path.join(scratch, "feeds"), os.path.join(scratch, "warehouse")
+    frames = feed_frames(spark, rows)
+    for name, frame in frames.items():
+        frame.write.parquet(table_path(folder, name))
+    first = {r["table_name"]: r["silver_rows"] for r in refresh_layers(spark, folder, warehouse).collect()}
+    assert first["claims"] == 4 and first["payments"] == 3
+    # the next delivery has one changed claim in a new file and no payments feed at all
+    later = os.path.join(scratch, "later")
+    changed = dict(rows["claims"][0], claim_status="Denied", _source_file="claims/20240401/shard-000.csv",
+                   _loaded_at=dt.datetime(2024, 4, 1))
+    for name, frame in (frames | {"claims": feed_frames(spark, {"claims": [changed]})["claims"]}).items():
+        if name != "payments":
+            frame.write.parquet(table_path(later, name))
+    second = {r["table_name"]: (r["bronze_rows"], r["silver_rows"]) for r in refresh_layers(spark, later, warehouse).collect()}
+    assert second["claims"] == (5, 4) and second["payments"] == (3, 3)
+    assert spark.sql("SELECT claim_status FROM silver_claims WHERE claim_id = 'CLM001'").first()[0] == "Denied"
