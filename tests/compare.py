@@ -23,7 +23,7 @@ def data_dir(name: str) -> str:
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in ALL_TABLES:
+    for t in (*ALL_TABLES, "contract_rates"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t + '.parquet')}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
