@@ -65,13 +65,14 @@ def worker_tokenizer(path: str) -> WordTokenizer:
 
 
 def tokenize(documents: DataFrame, tokenizer_path: str, doc_id: str = "doc_id", text: str = "text",
-             capacity: int = CAPACITY, end_id: int = END_ID, keep_ids: bool = True) -> DataFrame:
+             capacity: int = CAPACITY, end_id: int = END_ID, keep_ids: bool = True, keep_words: bool = True) -> DataFrame:
     """Pieces of every document: id, ``piece``, ``start``, ``length``, ``ids_crc32``, a random unique
     ``piece_id`` and, if asked for, ``ids``.
 
     A null or empty text is its end id alone. Only documents longer than
     ``capacity`` are cut; their last piece may be shorter. Repeated rows give
-    repeated pieces.
+    repeated pieces. Without ``keep_words`` each task drops its tokenizer and the words it
+    remembers when it ends, which leaves their memory to the jobs that follow.
     """
     chosen = documents.select(F.col(doc_id), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("_text"))
     schema = with_fields(chosen.select(doc_id), "piece int, start long, length long, ids_crc32 long, piece_id long"
@@ -92,6 +93,8 @@ def tokenize(documents: DataFrame, tokenizer_path: str, doc_id: str = "doc_id",
                     ends = pa.array(np.append(0, np.cumsum(numbers[1])).astype(np.int32))
                     columns.append(pa.ListArray.from_arrays(ends, pa.array(np.concatenate(texts).view(np.int32))))
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+        if not keep_words:
+            worker_tokenizer.cache_clear()
 
     return chosen.mapInArrow(cut, schema)
 
