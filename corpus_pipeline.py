@@ -38,7 +38,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every document and their place in training sequences."""
-    return packing.pack(written(packing.tokenize(docs, packing.default_tokenizer()), "token-pieces"))
+    pieces = packing.tokenize(docs, packing.default_tokenizer(), keep_words=False)
+    return packing.pack(written(pieces, "token-pieces"))
 
 
 STAGES = [
