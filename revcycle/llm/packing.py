@@ -10,6 +10,7 @@ among each other and are packed again, as long as that saves sequences.
 
 from __future__ import annotations
 
+import ctypes
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -64,6 +65,14 @@ def worker_tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
+def release_memory() -> None:
+    """Give the memory that this Python process has freed back to the system, where the C library can."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim is not None:
+        trim(0)
+
+
 def tokenize(documents: DataFrame, tokenizer_path: str, doc_id: str = "doc_id", text: str = "text",
              capacity: int = CAPACITY, end_id: int = END_ID, keep_ids: bool = True, keep_words: bool = True) -> DataFrame:
     """Pieces of every document: id, ``piece``, ``start``, ``length``, ``ids_crc32``, a random unique
@@ -94,7 +103,9 @@ def tokenize(documents: DataFrame, tokenizer_path: str, doc_id: str = "doc_id",
                     columns.append(pa.ListArray.from_arrays(ends, pa.array(np.concatenate(texts).view(np.int32))))
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
         if not keep_words:
+            del tokenizer
             worker_tokenizer.cache_clear()
+            release_memory()
 
     return chosen.mapInArrow(cut, schema)
 
