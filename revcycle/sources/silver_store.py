@@ -297,7 +297,10 @@ def load_new_files(store: SilverStore, data_dir: str, tables=ALL_TABLES) -> int:
 
 
 def _store_for(spark: SparkSession, data_dir: str) -> SilverStore:
-    """The store that holds exactly files still in ``data_dir``: the newest one, or a new one if files were replaced."""
+    """The store that holds exactly files still in ``data_dir``: the newest one, or a new one if files were replaced.
+
+    A store whose first load never got ready is left alone, as another session may still be at it.
+    """
     name = hashlib.sha256(data_dir.encode()).hexdigest()[:32]
     folder = os.path.join(shared_dir(spark), "silver", LAYOUT_VERSION, name)
     stores = matches(spark, folder + "/*")
@@ -306,7 +309,7 @@ def _store_for(spark: SparkSession, data_dir: str) -> SilverStore:
         store.finish_stopped_loads()
         log = store.log()
         listed = list_files(spark, {name: table_path(data_dir, name) for name in ALL_TABLES})
-        if log is None or log.join(listed, ["table_name", "file", "bytes", "modified"], "left_anti").isEmpty():
+        if log is not None and log.join(listed, ["table_name", "file", "bytes", "modified"], "left_anti").isEmpty():
             return store
     return SilverStore(spark, os.path.join(folder, new_run_id()))
 

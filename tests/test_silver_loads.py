@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from revcycle.operators.silver import SilverLayer, quarantine_summary
 from revcycle.plans.layer_jobs import refresh_layers
 from revcycle.schema import FEED_TABLES, SILVER_ORDER
+from revcycle.sources import silver_store
 from revcycle.sources.feeds import FeedSet, table_path
 from revcycle.sources.silver_store import SilverStore, load_new_files
 
@@ -118,3 +119,25 @@ def test_refresh_merges_new_files_from_bronze_and_keeps_missing_feeds(spark, scr
     second = {r["table_name"]: (r["bronze_rows"], r["silver_rows"]) for r in refresh_layers(spark, later, warehouse).collect()}
     assert second["claims"] == (5, 4) and second["payments"] == (3, 3)
     assert spark.sql("SELECT claim_status FROM silver_claims WHERE claim_id = 'CLM001'").first()[0] == "Denied"
+
+
+def test_opening_a_folder_follows_its_files(spark, scratch, monkeypatch):
+    rows = kpi_fixture()
+    folder = os.path.join(scratch, "feeds")
+    for name, frame in feed_frames(spark, rows).items():
+        frame.coalesce(1).write.parquet(table_path(folder, name))
+
+    def open_anew():
+        monkeypatch.setattr(silver_store, "_opened", {})  # as another session would
+        return silver_store.stored_silver(spark, folder).table("claims"), silver_store._store_for(spark, folder).folder
+
+    claims, first = open_anew()
+    assert claims.count() == 4 and open_anew()[1] == first
+    more = dict(rows["claims"][0], claim_id="CLM009", _line=90)
+    feed_frames(spark, {"claims": [more]})["claims"].coalesce(1).write.mode("append").parquet(table_path(folder, "claims"))
+    claims, second = open_anew()
+    assert claims.count() == 5 and second == first
+    # replaced files start a new store, so rows that are gone do not linger
+    feed_frames(spark, {"claims": [more]})["claims"].write.mode("overwrite").parquet(table_path(folder, "claims"))
+    claims, third = open_anew()
+    assert [r["claim_id"] for r in claims.collect()] == ["CLM009"] and third != first
