@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from revcycle.operators import kpis as K
 from revcycle.operators.filters import DEFAULT_FILTER, ClaimFilter
 from revcycle.operators.gold import publish_views
+from revcycle.operators.silver import SilverLayer
 from revcycle.operators.sql import run_sql as _run_sql
 from revcycle.plans.common import open_kpis, open_silver
 from revcycle.plans.silver_sql import SILVER_CTES
@@ -18,8 +19,9 @@ from revcycle.session import run_folder
 from revcycle.sources.export import export_bundle
 from revcycle.sources.feeds import FeedSet
 from revcycle.sources.landing import land_feeds
-from revcycle.streaming.claim_status import read_current_status, run_claim_status_stream, stream_path
+from revcycle.streaming.claim_status import read_current_status, run_claim_status_stream
 from revcycle.streaming.daily_cash import read_daily_cash, run_daily_cash_stream
+from revcycle.streaming.newest import stream_path
 
 
 def land_feed_files(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -97,23 +99,31 @@ GROUP BY c.payer_id, p.payer_name
 """
 
 
+def _stream_folder(silver: SilverLayer, name: str) -> str:
+    """Where a stream over the files of a stored silver layer keeps its progress.
+
+    It lives with the store: new files continue the stream, replaced files start a new store and a new stream.
+    """
+    return os.path.join(silver.folder, "streams", name)
+
+
 def streaming_claim_status(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Run the claim-status stream over the claim feed until caught up; return the current status."""
-    target = state_dir or run_folder(spark, "claim_status_stream")
-    query = run_claim_status_stream(spark, stream_path(data_dir, "claims"), open_silver(spark, data_dir), target)
-    query.awaitTermination()
-    return read_current_status(spark, target)
+    """Run the claim-status stream until it has read every claim file, from where it last stopped; return the status."""
+    silver = open_silver(spark, data_dir)
+    target = state_dir or _stream_folder(silver, "claim_status")
+    run_claim_status_stream(spark, stream_path(data_dir, "claims"), silver, target).awaitTermination()
+    return read_current_status(spark, target, silver)
 
 
 STREAMING_CLAIM_STATUS_SQL = SILVER_CTES + "SELECT claim_id, claim_status, is_clean_claim, loaded_at FROM s_claims"
 
 
 def streaming_daily_cash(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Run the daily-cash stream over the payment feed until caught up; return cash per date and payer."""
-    target = state_dir or run_folder(spark, "daily_cash_stream")
-    query = run_daily_cash_stream(spark, stream_path(data_dir, "payments"), open_silver(spark, data_dir), target)
-    query.awaitTermination()
-    return read_daily_cash(spark, target)
+    """Run the daily-cash stream until it has read every payment file, from where it last stopped; return the cash."""
+    silver = open_silver(spark, data_dir)
+    target = state_dir or _stream_folder(silver, "daily_cash")
+    run_daily_cash_stream(spark, stream_path(data_dir, "payments"), silver, target).awaitTermination()
+    return read_daily_cash(spark, target, silver)
 
 
 STREAMING_DAILY_CASH_SQL = SILVER_CTES + """

@@ -1,90 +1,20 @@
-"""Current status of every claim, maintained as the claim feed arrives as a stream.
-
-Rows are validated as silver does (key present, required columns filled,
-parents present in the static silver parent tables, joined stream-static),
-and a streaming aggregation keeps per claim the greatest
-``(_loaded_at, _source_file, _line, ...)`` struct in its state store. Late
-rows simply compete with the stored version, and replayed rows change
-nothing because the maximum is idempotent.
-
-Each micro-batch emits the claims whose state changed (update mode); a
-``foreachBatch`` sink writes them under ``batch_id=<n>``, overwriting only
-that batch's folder, so a batch that is re-run after a failure replaces its
-own earlier attempt. The checkpoint holds the source offsets and the state,
-so a restart resumes without loss or double counting. The current table is
-the newest version per claim over all written batches.
-
-State holds one row per claim ever seen; at large volume use the RocksDB
-state store provider (``spark.sql.streaming.stateStore.providerClass``).
-"""
+"""Current status of every claim, maintained as the claim feed arrives as a stream."""
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revcycle.functions.columns import blank_to_null, is_blank, normalize_flag
 from revcycle.operators.silver import SilverLayer
-from revcycle.schema import SPECS, VERSION_COLUMNS
-
-def stream_path(folder: str, table: str) -> str:
-    """A file-stream path for the table's files in ``folder`` (a glob, so a single file works too)."""
-    return os.path.join(folder, "{" + table + "}.parquet")
-
-
-def valid_claim_rows(stream: DataFrame, parents: SilverLayer) -> DataFrame:
-    """Claim versions that silver would accept, with normalized flag and fail reason."""
-    spec = SPECS["claims"]
-    rows = stream.filter(~is_blank(spec.key))
-    for c in spec.required:
-        rows = rows.filter(F.col(c).isNotNull())
-    for child_col, parent in spec.parents:
-        keys = parents.keys(parent).select(F.col(SPECS[parent].key).alias(child_col))
-        rows = rows.join(keys, child_col, "left_semi")
-    return (rows.withColumn("is_clean_claim", normalize_flag("is_clean_claim"))
-                .withColumn("fail_reason", blank_to_null("fail_reason")))
+from revcycle.streaming.newest import read_newest, run_newest_stream
 
 
-def current_status_updates(stream: DataFrame, parents: SilverLayer) -> DataFrame:
-    """Streaming aggregation: newest valid version per claim."""
-    rows = valid_claim_rows(stream, parents)
-    best = rows.groupBy("claim_id").agg(
-        F.max(F.struct(*VERSION_COLUMNS, "claim_status", "is_clean_claim")).alias("v"))
-    return best.select("claim_id", *[F.col("v." + c).alias(c) for c in VERSION_COLUMNS],
-                       F.col("v.claim_status").alias("claim_status"),
-                       F.col("v.is_clean_claim").alias("is_clean_claim"))
-
-
-def read_feed_stream(spark: SparkSession, source: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream over Parquet files at ``source`` (a folder or a glob)."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source)
-
-
-def run_claim_status_stream(spark: SparkSession, source: str, parents: SilverLayer, state_dir: str,
-                            max_files_per_trigger: int | None = None, available_now: bool = True):
+def run_claim_status_stream(spark: SparkSession, source: str, parents: SilverLayer, state_dir: str, **trigger):
     """Start (or resume) the stream over the claim files at ``source``; returns the StreamingQuery."""
-    stream = read_feed_stream(spark, source, parents.raw("claims").schema, max_files_per_trigger)
-    updates = current_status_updates(stream, parents)
-    out_dir = os.path.join(state_dir, "changes")
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch_id={batch_id}"))
-
-    writer = (updates.writeStream.outputMode("update").foreachBatch(write_batch)
-              .option("checkpointLocation", os.path.join(state_dir, "checkpoint")))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return run_newest_stream(spark, source, "claims", ("claim_status", "is_clean_claim"), parents, state_dir, **trigger)
 
 
-def read_current_status(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Current status per claim over all written batches."""
-    changes = spark.read.parquet(os.path.join(state_dir, "changes"))
-    best = changes.groupBy("claim_id").agg(
-        F.max(F.struct(*VERSION_COLUMNS, "claim_status", "is_clean_claim")).alias("v"))
-    return best.select("claim_id", F.col("v.claim_status").alias("claim_status"),
-                       F.col("v.is_clean_claim").alias("is_clean_claim"), F.col("v._loaded_at").alias("loaded_at"))
+def read_current_status(spark: SparkSession, state_dir: str, parents: SilverLayer) -> DataFrame:
+    """Status of each claim whose encounter, patient and payer are known by now."""
+    return read_newest(spark, state_dir, "claims", parents).select(
+        "claim_id", "claim_status", "is_clean_claim", F.col("_loaded_at").alias("loaded_at"))

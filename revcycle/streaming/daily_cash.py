@@ -1,111 +1,26 @@
 """Cash posted by payment date and payer, maintained as the payment feed arrives as a stream.
 
-Each payment counts once, in its newest valid version. A stateful operator
-keyed by ``payment_id`` (``applyInPandasWithState``) keeps the current
-version of each payment in the state store. When a batch brings a newer
-version, it emits a delta row ``-1, -amount`` for the version it replaces and
-``+1, +amount`` for the new one, each on its own (date, payer). A re-sent
-payment therefore moves from its old date or payer to the new one, a late
-row of an older version changes nothing, and a replayed row (same version)
-emits nothing. Each batch touches only the payments it contains, however
-long the stream has run.
-
-A ``foreachBatch`` sink writes each batch's deltas, pre-summed per (date,
-payer), under ``batch_id=<n>``, overwriting only that batch's folder, so a
-batch re-run after a failure replaces its own attempt; the checkpoint holds
-offsets and state for restarts. Daily cash is the sum of all deltas per
-(date, payer), keeping groups that still hold payments.
-
-State holds one row per payment ever seen; at large volume use the RocksDB
-state store provider (``spark.sql.streaming.stateStore.providerClass``).
+Each payment counts once, in its newest valid version, so a payment that is sent again moves from its old date or
+payer to the new one.
 """
 
 from __future__ import annotations
 
-import os
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from revcycle.functions.columns import MONEY_TOTAL, is_blank
+from revcycle.functions.columns import money_sum
 from revcycle.operators.silver import SilverLayer
-from revcycle.schema import SPECS
-from revcycle.streaming.claim_status import read_feed_stream
-
-STATE_SCHEMA = ("_loaded_us long, _source_file string, _line long, payment_date date, payer_id string, "
-                "payment_amount decimal(18,2)")
-DELTA_SCHEMA = "payment_date date, payer_id string, n long, cash decimal(38,2)"
-
-
-def valid_payment_rows(stream: DataFrame, parents: SilverLayer) -> DataFrame:
-    """Payment versions silver would accept (claim present in silver claims, required columns filled)."""
-    spec = SPECS["payments"]
-    rows = stream.filter(~is_blank(spec.key))
-    for c in spec.required:
-        rows = rows.filter(F.col(c).isNotNull())
-    return rows.join(parents.keys("claims"), "claim_id", "left_semi")
-
-
-def payment_mover():
-    """The state function: keep the newest version of one payment, emit deltas when it changes.
+from revcycle.streaming.newest import read_newest, run_newest_stream
 
-    It is built here, not defined at module level, so Spark ships it to the
-    Python workers by value and they need not import this package.
-    """
-    fields = ("_loaded_us", "_source_file", "_line", "payment_date", "payer_id", "payment_amount")
-    columns = ["payment_date", "payer_id", "n", "cash"]
 
-    def move_payment(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        current = tuple(state.get) if state.exists else None
-        best = current
-        for pdf in batches:
-            for row in pdf.to_dict("records"):
-                candidate = tuple(row[c] for c in fields)
-                if best is None or candidate[:3] > best[:3]:
-                    best = candidate
-        if best is None or (current is not None and best[:3] == current[:3]):
-            return
-        rows = []
-        if current is not None:
-            rows.append({"payment_date": current[3], "payer_id": current[4], "n": -1, "cash": -current[5]})
-        rows.append({"payment_date": best[3], "payer_id": best[4], "n": 1, "cash": best[5]})
-        state.update(best)
-        yield pd.DataFrame(rows, columns=columns)
-
-    return move_payment
-
-
-def payment_deltas(stream: DataFrame, parents: SilverLayer) -> DataFrame:
-    """Streaming deltas of payment count and cash per (date, payer)."""
-    rows = valid_payment_rows(stream, parents).select(
-        "payment_id", F.unix_micros("_loaded_at").alias("_loaded_us"), "_source_file", "_line", "payment_date",
-        "payer_id", "payment_amount")
-    return rows.groupBy("payment_id").applyInPandasWithState(
-        payment_mover(), DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-def run_daily_cash_stream(spark: SparkSession, source: str, parents: SilverLayer, state_dir: str,
-                          max_files_per_trigger: int | None = None, available_now: bool = True):
+def run_daily_cash_stream(spark: SparkSession, source: str, parents: SilverLayer, state_dir: str, **trigger):
     """Start (or resume) the stream over the payment files at ``source``; returns the StreamingQuery."""
-    stream = read_feed_stream(spark, source, parents.raw("payments").schema, max_files_per_trigger)
-    deltas_dir = os.path.join(state_dir, "deltas")
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.groupBy("payment_date", "payer_id").agg(F.sum("n").alias("n"), F.sum("cash").alias("cash"))
-         .write.mode("overwrite").parquet(os.path.join(deltas_dir, f"batch_id={batch_id}")))
-
-    writer = (payment_deltas(stream, parents).writeStream.outputMode("append").foreachBatch(write_batch)
-              .option("checkpointLocation", os.path.join(state_dir, "checkpoint")))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return run_newest_stream(spark, source, "payments", ("payment_date", "payer_id", "payment_amount"), parents, state_dir,
+                             **trigger)
 
 
-def read_daily_cash(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Cash and payment count per (payment_date, payer_id) from all batch deltas."""
-    deltas = spark.read.parquet(os.path.join(state_dir, "deltas"))
-    out = deltas.groupBy("payment_date", "payer_id").agg(
-        F.sum("n").cast("long").alias("payment_count"), F.sum("cash").cast(MONEY_TOTAL).alias("cash"))
-    return out.filter(F.col("payment_count") > 0)
+def read_daily_cash(spark: SparkSession, state_dir: str, parents: SilverLayer) -> DataFrame:
+    """Cash and payment count per (payment_date, payer_id) of payments whose claim is known by now."""
+    return read_newest(spark, state_dir, "payments", parents).groupBy("payment_date", "payer_id").agg(
+        F.count("*").alias("payment_count"), money_sum("payment_amount").alias("cash"))

@@ -9,12 +9,14 @@ import random
 from builders import d, feed_frames, kpi_fixture, layer, money
 from pyspark.sql import functions as F
 
+from revcycle.plans import io_jobs
 from revcycle.sources.export import export_bundle, latest_version, read_csv
 from revcycle.sources.feeds import FeedSet
 from revcycle.sources.landing import land_feeds, read_bronze, read_load_log
 from revcycle.sources.silver_store import write_silver
-from revcycle.streaming.claim_status import read_current_status, run_claim_status_stream, stream_path
+from revcycle.streaming.claim_status import read_current_status, run_claim_status_stream
 from revcycle.streaming.daily_cash import read_daily_cash, run_daily_cash_stream
+from revcycle.streaming.newest import stream_path
 
 
 def test_csv_round_trip_keeps_awkward_text(spark, scratch):
@@ -95,7 +97,7 @@ def test_claim_status_stream_equals_silver_after_restarts(spark, scratch):
     # a replayed file changes nothing
     _move_in(spark, parts[0], arriving, "claims", 99)
     run_claim_status_stream(spark, os.path.join(arriving, "*.parquet"), silver, state).awaitTermination()
-    got = sorted(read_current_status(spark, state).collect())
+    got = sorted(read_current_status(spark, state, silver).collect())
     want = sorted(silver.table("claims").select("claim_id", "claim_status", "is_clean_claim", "loaded_at").collect())
     assert got == want
     assert {r["claim_id"]: r["claim_status"] for r in got}["CLM001"] == "Denied"
@@ -114,12 +116,12 @@ def test_daily_cash_moves_resent_payments(spark, scratch):
     first.write.parquet(os.path.join(source, "payments.parquet"))
     state = os.path.join(scratch, "state")
     run_daily_cash_stream(spark, os.path.join(source, "payments.parquet"), silver, state).awaitTermination()
-    before = {(r["payment_date"], r["payer_id"]): float(r["cash"]) for r in read_daily_cash(spark, state).collect()}
+    before = {(r["payment_date"], r["payer_id"]): float(r["cash"]) for r in read_daily_cash(spark, state, silver).collect()}
     assert before[(d("2024-02-01"), "PYR001")] == 900.0
     second.write.mode("append").parquet(os.path.join(source, "payments.parquet"))
     run_daily_cash_stream(spark, os.path.join(source, "payments.parquet"), silver, state).awaitTermination()
     after = {(r["payment_date"], r["payer_id"]): (r["payment_count"], float(r["cash"]))
-             for r in read_daily_cash(spark, state).collect()}
+             for r in read_daily_cash(spark, state, silver).collect()}
     assert (d("2024-02-01"), "PYR001") not in after
     assert after[(d("2024-02-09"), "PYR001")] == (1, 950.0)
     want = {(r["payment_date"], r["payer_id"]): (r["n"], float(r["cash"])) for r in
@@ -136,7 +138,44 @@ def test_claim_status_stream_on_a_feed_folder(spark, scratch):
     silver = write_silver(layer(spark, rows), os.path.join(scratch, "silver"))
     state = os.path.join(scratch, "state")
     run_claim_status_stream(spark, stream_path(source, "claims"), silver, state).awaitTermination()
-    assert read_current_status(spark, state).count() == 4
+    assert read_current_status(spark, state, silver).count() == 4
+
+
+def test_rows_that_arrive_before_their_parents_count_once_these_are_known(spark, scratch):
+    rows = kpi_fixture()
+    # an older version of a claim names a known encounter, the newer one an encounter that comes later
+    rows["claims"].append(dict(rows["claims"][0], encounter_id="ENC030", claim_status="Pending", _line=90,
+                               _loaded_at=dt.datetime(2024, 2, 1)))
+    frames = feed_frames(spark, rows)
+    source, state = os.path.join(scratch, "feeds"), os.path.join(scratch, "state")
+    for name in ("claims", "payments"):
+        frames[name].write.parquet(os.path.join(source, name + ".parquet"))
+    early = layer(spark, rows | {"encounters": rows["encounters"][2:]})
+    late = layer(spark, rows)
+    run_claim_status_stream(spark, stream_path(source, "claims"), early, state).awaitTermination()
+    run_daily_cash_stream(spark, stream_path(source, "payments"), layer(spark, rows | {"claims": []}),
+                          state + "-cash").awaitTermination()
+    assert read_daily_cash(spark, state + "-cash", layer(spark, rows | {"claims": []})).isEmpty()
+    for silver in (early, late):
+        want = silver.table("claims").select("claim_id", "claim_status", "is_clean_claim", "loaded_at").collect()
+        assert sorted(read_current_status(spark, state, silver).collect()) == sorted(want)
+        cash = silver.table("payments").groupBy("payment_date", "payer_id").agg(F.count("*"), F.sum("payment_amount"))
+        assert sorted(map(tuple, read_daily_cash(spark, state + "-cash", silver).collect())) == sorted(map(tuple, cash.collect()))
+    assert {r["claim_id"]: r["claim_status"] for r in read_current_status(spark, state, early).collect()}["CLM001"] == "Pending"
+
+
+def test_the_registered_stream_goes_on_where_it_stopped(spark, scratch):
+    rows = kpi_fixture()
+    source = os.path.join(scratch, "feeds")
+    for name, frame in feed_frames(spark, rows).items():
+        frame.coalesce(1).write.parquet(os.path.join(source, name + ".parquet"))
+    assert io_jobs.streaming_claim_status(spark, source).count() == 4
+    more = feed_frames(spark, {"claims": [dict(rows["claims"][0], claim_id="CLM009", _line=91)]})["claims"]
+    more.coalesce(1).write.mode("append").parquet(os.path.join(source, "claims.parquet"))
+    assert io_jobs.streaming_claim_status(spark, source).count() == 5
+    state = io_jobs._stream_folder(io_jobs.open_silver(spark, source), "claim_status")
+    batches = sorted(os.listdir(os.path.join(state.replace("file:", ""), "changes")))
+    assert batches == ["batch_id=0", "batch_id=1"]
 
 
 def test_csv_feed_is_bound_by_header_name(spark, scratch):
