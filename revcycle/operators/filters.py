@@ -8,6 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revcycle.operators.ledger import claim_book
 from revcycle.operators.silver import SilverLayer
 
 DEFAULT_START = dt.date(2023, 1, 1)
@@ -47,10 +48,6 @@ class ClaimFilter:
         return ClaimFilter(_as_date(self.start_date), _as_date(self.end_date), _text(self.payer_id),
                            _text(self.department), _text(self.encounter_type))
 
-    def narrows(self) -> bool:
-        """True when any condition is set, so that some claims may be left out."""
-        return self.normalized() != ClaimFilter(None, None)
-
     def with_segment(self, **changes) -> ClaimFilter:
         return replace(self, **changes)
 
@@ -68,25 +65,27 @@ def in_date_range(column: str, flt: ClaimFilter):
     return cond
 
 
-def filter_claims(silver: SilverLayer, flt: ClaimFilter = DEFAULT_FILTER) -> DataFrame:
-    """The filtered claims: silver claims in the range, matching the set filters.
+def filter_book(silver: SilverLayer, flt: ClaimFilter = DEFAULT_FILTER) -> DataFrame:
+    """The rows of the claim book in the service-date range that match the set filters.
 
-    Only active predicates are added. The encounter is joined (as a semi join)
-    only when a department or encounter type is set, so the common case reads
-    claims alone and the date predicate reaches the scan.
+    The range is also put on the service month, by which the stored book is laid out, so files of other months
+    are not opened.
     """
     f = flt.normalized()
-    claims = silver.table("claims").filter(in_date_range("date_of_service", f))
-    if f.payer_id is not None:
-        claims = claims.filter(F.col("payer_id") == F.lit(f.payer_id))
-    if f.department is not None or f.encounter_type is not None:
-        enc = silver.table("encounters")
-        if f.department is not None:
-            enc = enc.filter(F.col("department") == F.lit(f.department))
-        if f.encounter_type is not None:
-            enc = enc.filter(F.col("encounter_type") == F.lit(f.encounter_type))
-        claims = claims.join(enc.select("encounter_id"), "encounter_id", "left_semi")
-    return claims.select(*silver.table("claims").columns)
+    rows = claim_book(silver).filter(in_date_range("date_of_service", f))
+    if f.start_date is not None:
+        rows = rows.filter(F.col("period") >= f.start_date.isoformat()[:7])
+    if f.end_date is not None:
+        rows = rows.filter(F.col("period") <= f.end_date.isoformat()[:7])
+    for column in ("payer_id", "department", "encounter_type"):
+        if (value := getattr(f, column)) is not None:
+            rows = rows.filter(F.col(column) == F.lit(value))
+    return rows
+
+
+def filter_claims(silver: SilverLayer, flt: ClaimFilter = DEFAULT_FILTER) -> DataFrame:
+    """The filtered claims: silver claims in the range, matching the set filters."""
+    return filter_book(silver, flt).select(*silver.table("claims").columns)
 
 
 def cascade_filter(silver: SilverLayer, start_date=DEFAULT_START, end_date=DEFAULT_END,

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from revcycle.functions.columns import (
     MONEY_TOTAL, aging_bucket, count_if, money_sum, month_label, ratio_or_null)
-from revcycle.operators.ledger import payments_per_claim
+from revcycle.operators.ledger import claim_book
 from revcycle.operators.silver import SilverLayer
 
 DEFAULT_AS_OF = dt.date(2026, 7, 1)
@@ -34,11 +34,8 @@ def _claims_with_paid(silver: SilverLayer, joined_rows: bool = False) -> DataFra
     it reproduces figures that sum claim values over such a join, without
     performing the fan-out.
     """
-    zero = F.lit(0).cast(MONEY_TOTAL)
-    out = (silver.table("claims").join(payments_per_claim(silver), "claim_id", "left")
-           .withColumn("paid", F.coalesce(F.col("paid"), zero)))
-    weight = F.greatest(F.coalesce(F.col("payment_count"), F.lit(0)), F.lit(1)) if joined_rows else F.lit(1)
-    return out.withColumn("_w", weight.cast("long"))
+    weight = F.greatest(F.col("payment_count"), F.lit(1)) if joined_rows else F.lit(1)
+    return claim_book(silver).withColumn("_w", weight.cast("long"))
 
 
 def _weighted_money(c: str) -> Column:
@@ -89,11 +86,9 @@ def gold_department_performance(silver: SilverLayer, joined_rows: bool = False)
     zero = F.lit(0).cast(MONEY_TOTAL)
     lines = silver.table("charges").groupBy("encounter_id").agg(
         F.sum("charge_amount").cast(MONEY_TOTAL).alias("line_charges"), F.count(F.lit(1)).alias("lines"))
-    paid = (silver.table("claims").select("claim_id", "encounter_id")
-            .join(payments_per_claim(silver), "claim_id", "left")
-            .groupBy("encounter_id").agg(
-                F.sum("paid").cast(MONEY_TOTAL).alias("enc_paid"),
-                F.sum(F.greatest(F.coalesce(F.col("payment_count"), F.lit(0)), F.lit(1))).alias("claim_rows")))
+    paid = claim_book(silver).groupBy("encounter_id").agg(
+        F.sum("paid").cast(MONEY_TOTAL).alias("enc_paid"),
+        F.sum(F.greatest(F.col("payment_count"), F.lit(1))).alias("claim_rows"))
     enc = (silver.table("encounters").select("encounter_id", "department")
            .join(lines, "encounter_id", "left").join(paid, "encounter_id", "left"))
     if joined_rows:

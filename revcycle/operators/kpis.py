@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from revcycle.functions.columns import (
     AGING_BUCKETS, MONEY_TOTAL, aging_bucket, as_double, count_if, div_or_zero, is_denied,
     month_label, money_sum, pct, round_half_up, underpayment_gap)
-from revcycle.operators.filters import DEFAULT_FILTER, ClaimFilter, filter_claims
-from revcycle.operators.ledger import claim_ledger
+from revcycle.operators.filters import DEFAULT_FILTER, ClaimFilter, filter_book
+from revcycle.operators.ledger import LEDGER_COLUMNS
 from revcycle.operators.silver import SilverLayer
 
 DEFAULT_AS_OF = dt.date(2026, 7, 1)
@@ -56,24 +56,20 @@ class KpiInputs:
         return self.silver.feeds.spark
 
     @property
-    def fc(self) -> DataFrame:
-        if "fc" not in self._cache:
-            self._cache["fc"] = filter_claims(self.silver, self.flt)
-        return self._cache["fc"]
+    def book(self) -> DataFrame:
+        """The filtered claims with all their sums and the attributes of their encounter."""
+        if "book" not in self._cache:
+            self._cache["book"] = filter_book(self.silver, self.flt)
+        return self._cache["book"]
 
     @property
-    def ledger(self) -> DataFrame:
-        if "ledger" not in self._cache:
-            self._cache["ledger"] = claim_ledger(self.silver, self.fc, narrow_children=self.flt.narrows())
-        return self._cache["ledger"]
+    def fc(self) -> DataFrame:
+        return self.book.select(*self.silver.table("claims").columns)
 
     @property
-    def ledger_no_adjustments(self) -> DataFrame:
-        """The ledger without adjustment sums, for figures that ignore adjustments."""
-        if "ledger_na" not in self._cache:
-            self._cache["ledger_na"] = claim_ledger(self.silver, self.fc, with_adjustments=False,
-                                                    narrow_children=self.flt.narrows())
-        return self._cache["ledger_na"]
+    def ledger(self) -> DataFrame:
+        """One row per filtered claim with its payments and adjustments summed."""
+        return self.book.select(*LEDGER_COLUMNS)
 
     @property
     def fc_claim_ids(self) -> DataFrame:
@@ -107,7 +103,7 @@ def days_in_ar(k: KpiInputs) -> DataFrame:
     The running sums use an unpartitioned window, which only ever sees one
     row per month after the aggregation.
     """
-    monthly = (k.ledger_no_adjustments.groupBy("period")
+    monthly = (k.ledger.groupBy("period")
                .agg(money_sum("total_charge_amount").alias("charges"), money_sum("paid").alias("payments")))
     w = Window.orderBy("period").rowsBetween(Window.unboundedPreceding, 0)
     ar = (F.sum("charges").over(w) - F.sum("payments").over(w)).cast(MONEY_TOTAL)
@@ -136,7 +132,7 @@ def net_collection_rate(k: KpiInputs) -> DataFrame:
 
 
 def gross_collection_rate(k: KpiInputs) -> DataFrame:
-    monthly = (k.ledger_no_adjustments.groupBy("period")
+    monthly = (k.ledger.groupBy("period")
                .agg(money_sum("total_charge_amount").alias("charges"), money_sum("paid").alias("payments")))
     out = monthly.withColumn("gcr", pct("payments", "charges"))
     headline = _all_row(monthly, [money_sum("charges").alias("charges"), money_sum("payments").alias("payments")])
@@ -168,7 +164,7 @@ def first_pass_rate(k: KpiInputs) -> DataFrame:
 
 
 def avg_reimbursement(k: KpiInputs) -> DataFrame:
-    monthly = (k.ledger_no_adjustments.groupBy("period")
+    monthly = (k.ledger.groupBy("period")
                .agg(F.count(F.lit(1)).alias("claim_count"), money_sum("paid").alias("total_paid")))
     out = monthly.withColumn("avg_reimbursement", div_or_zero("total_paid", "claim_count"))
     headline = _all_row(monthly, [F.coalesce(F.sum("claim_count"), F.lit(0)).cast("long").alias("claim_count"),
@@ -180,7 +176,7 @@ def avg_reimbursement(k: KpiInputs) -> DataFrame:
 def cost_to_collect(k: KpiInputs) -> DataFrame:
     """Operating cost over collections; the headline uses the cost of every month (not filtered)."""
     costs = k.silver.table("operating_costs").select("period", "total_rcm_cost")
-    monthly = (k.ledger_no_adjustments.groupBy("period").agg(money_sum("paid").alias("collections"))
+    monthly = (k.ledger.groupBy("period").agg(money_sum("paid").alias("collections"))
                .join(costs, "period", "left")
                .select("period", "collections",
                        F.coalesce(F.col("total_rcm_cost"), F.lit(0)).cast(MONEY_TOTAL).alias("rcm_cost")))
@@ -230,7 +226,7 @@ def charge_lag_distribution(k: KpiInputs) -> DataFrame:
 
 def ar_aging(k: KpiInputs, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Open balances (charge minus payments > 0) by age of service; always five buckets."""
-    ledger = k.ledger_no_adjustments
+    ledger = k.ledger
     balance = (F.col("total_charge_amount") - F.col("paid")).cast(MONEY_TOTAL)
     open_claims = (ledger.withColumn("balance", balance).filter(F.col("balance") > 0)
                    .withColumn("bucket", aging_bucket(F.datediff(F.lit(as_of), F.col("date_of_service")))))
@@ -282,7 +278,7 @@ def payer_mix(k: KpiInputs, joined_rows: bool = False) -> DataFrame:
     ``joined_rows`` sums each claim's charge once per payment row, as a row-level join does.
     """
     charge = F.col("total_charge_amount") * joined_row_weight(joined_rows)
-    per_payer = (k.ledger_no_adjustments.groupBy("payer_id")
+    per_payer = (k.ledger.groupBy("payer_id")
                  .agg(F.count(F.lit(1)).alias("claim_count"),
                       money_sum(charge).alias("total_charges"),
                       money_sum("paid").alias("total_payments")))
@@ -303,8 +299,7 @@ def denial_rate_by_payer(k: KpiInputs) -> DataFrame:
 
 
 def _ledger_with_encounter(k: KpiInputs) -> DataFrame:
-    enc = k.silver.table("encounters").select("encounter_id", "department", "provider_id", "encounter_type")
-    return k.ledger_no_adjustments.join(enc, "encounter_id")
+    return k.book.select(*LEDGER_COLUMNS, "department", "provider_id", "encounter_type")
 
 
 def department_performance(k: KpiInputs, joined_rows: bool = False) -> DataFrame:
@@ -460,7 +455,7 @@ def payer_contract_variance(k: KpiInputs) -> DataFrame:
     expected = Σ total_charge_amount × the payer's avg_reimbursement_pct over the month's claims,
     variance = paid − expected, variance_pct = 100 · variance / expected (0 when nothing is expected).
     """
-    per_month = k.ledger_no_adjustments.groupBy("payer_id", "period").agg(
+    per_month = k.ledger.groupBy("payer_id", "period").agg(
         F.count(F.lit(1)).alias("claim_count"), money_sum("total_charge_amount").alias("charges"),
         money_sum("paid").alias("paid"))
     payers = k.silver.table("payers").select("payer_id", "payer_name", "avg_reimbursement_pct")

@@ -11,22 +11,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revcycle.functions.columns import MONEY_TOTAL, month_label
+from revcycle.functions.columns import MONEY_TOTAL, count_if, month_label
 from revcycle.operators.silver import SilverLayer
 
 LEDGER_COLUMNS = ("claim_id", "payer_id", "encounter_id", "date_of_service", "submission_date",
                   "period", "total_charge_amount", "claim_status", "is_clean_claim", "paid",
                   "payment_count", "adjustments_total", "contractual", "writeoff")
+MONEY_SUMS = ("paid", "adjustments_total", "contractual", "writeoff")
+CHILD_COUNTS = ("payment_count", "accurate_count", "appealed", "won")
 
 
 def payments_per_claim(silver: SilverLayer, claim_ids: DataFrame | None = None) -> DataFrame:
-    """Paid total and payment count per claim, optionally only for the given claim ids."""
+    """Paid total, payments and accurate payments per claim, optionally only for the given claim ids."""
     pays = silver.table("payments")
     if claim_ids is not None:
         pays = pays.join(claim_ids, "claim_id", "left_semi")
     return (pays.groupBy("claim_id")
             .agg(F.sum("payment_amount").cast(MONEY_TOTAL).alias("paid"),
-                 F.count(F.lit(1)).alias("payment_count")))
+                 F.count(F.lit(1)).alias("payment_count"),
+                 count_if(F.col("is_accurate_payment") == 1).alias("accurate_count")))
 
 
 def adjustments_per_claim(silver: SilverLayer, claim_ids: DataFrame | None = None) -> DataFrame:
@@ -42,26 +45,27 @@ def adjustments_per_claim(silver: SilverLayer, claim_ids: DataFrame | None = Non
                  F.sum(F.when(code == "WRITEOFF", amount)).cast(MONEY_TOTAL).alias("writeoff")))
 
 
-def claim_ledger(silver: SilverLayer, fc: DataFrame, with_adjustments: bool = True,
-                 narrow_children: bool = False) -> DataFrame:
-    """Filtered claims left-joined to their per-claim payment and adjustment sums.
+def appeals_per_claim(silver: SilverLayer) -> DataFrame:
+    """Denials under appeal and appeals won per claim."""
+    status = F.col("appeal_status")
+    return silver.table("denials").groupBy("claim_id").agg(
+        count_if(status.isin("Won", "Lost", "In Progress")).alias("appealed"), count_if(status == "Won").alias("won"))
 
-    With ``narrow_children`` the payments and adjustments are first cut to the
-    filtered claims (a semi join), so a one-month or one-payer request never
-    sums the children of every claim; the semi join, the sums and the final
-    join share the partitioning by ``claim_id``. Without a narrowing filter
-    the cut would keep every row, so it is skipped.
+
+def claim_book(silver: SilverLayer) -> DataFrame:
+    """Every silver claim with its encounter's attributes and its money and appeals summed.
+
+    A stored silver layer keeps the book in folders by service month (``period``). Payments, adjustments and
+    denials are then grouped once per load, whatever number of figures is read from it, and a request for
+    some months reads the files of those months.
     """
-    zero = F.lit(0).cast(MONEY_TOTAL)
-    claim_ids = fc.select("claim_id") if narrow_children else None
-    out = fc.join(payments_per_claim(silver, claim_ids), "claim_id", "left")
-    if with_adjustments:
-        out = out.join(adjustments_per_claim(silver, claim_ids), "claim_id", "left")
-        adj = [F.coalesce(F.col(c), zero).alias(c) for c in ("adjustments_total", "contractual", "writeoff")]
-    else:
-        adj = [zero.alias(c) for c in ("adjustments_total", "contractual", "writeoff")]
-    return out.select(
-        "claim_id", "payer_id", "encounter_id", "date_of_service", "submission_date",
-        month_label("date_of_service").alias("period"), "total_charge_amount", "claim_status",
-        "is_clean_claim", F.coalesce(F.col("paid"), zero).alias("paid"),
-        F.coalesce(F.col("payment_count"), F.lit(0)).cast("long").alias("payment_count"), *adj)
+    def build() -> DataFrame:
+        encounters = silver.table("encounters").select("encounter_id", "department", "encounter_type", "provider_id")
+        rows = (silver.table("claims").join(payments_per_claim(silver), "claim_id", "left")
+                .join(adjustments_per_claim(silver), "claim_id", "left").join(appeals_per_claim(silver), "claim_id", "left")
+                .join(encounters, "encounter_id", "left"))
+        money = {c: F.coalesce(F.col(c), F.lit(0).cast(MONEY_TOTAL)) for c in MONEY_SUMS}
+        counts = {c: F.coalesce(F.col(c), F.lit(0)).cast("long") for c in CHILD_COUNTS}
+        return rows.withColumns(money | counts | {"period": month_label("date_of_service")})
+
+    return silver.derived("claim_book", build, "period")

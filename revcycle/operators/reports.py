@@ -16,8 +16,7 @@ from revcycle.functions.columns import (
     MONEY_TOTAL, as_double, count_if, div_or_zero, is_denied, money_sum, month_label, pct,
     round_half_up)
 from revcycle.operators import kpis as K
-from revcycle.operators.filters import DEFAULT_END, DEFAULT_START, ClaimFilter, in_date_range
-from revcycle.operators.ledger import adjustments_per_claim, payments_per_claim
+from revcycle.operators.filters import DEFAULT_END, DEFAULT_START, ClaimFilter, filter_book, in_date_range
 from revcycle.operators.scorecard import grade_figures
 from revcycle.operators.silver import SilverLayer
 
@@ -27,19 +26,13 @@ def _range(start_date, end_date) -> ClaimFilter:
 
 
 def _claims_in_range(silver: SilverLayer, start_date, end_date) -> DataFrame:
-    return silver.table("claims").filter(in_date_range("date_of_service", _range(start_date, end_date)))
+    return filter_book(silver, _range(start_date, end_date))
 
 
 def _encounters_in_range(silver: SilverLayer, start_date, end_date) -> DataFrame:
     return silver.table("encounters").filter(in_date_range("date_of_service", _range(start_date, end_date)))
 
 
-def _with_paid(silver: SilverLayer, claims: DataFrame) -> DataFrame:
-    zero = F.lit(0).cast(MONEY_TOTAL)
-    return (claims.join(payments_per_claim(silver), "claim_id", "left")
-            .withColumn("paid", F.coalesce(F.col("paid"), zero)))
-
-
 def _metric_rows(one_row: DataFrame, names: list[str], name_col: str, value_col: str) -> DataFrame:
     return one_row.unpivot([], names, name_col, value_col)
 
@@ -64,9 +57,7 @@ def _range_totals(silver: SilverLayer, start_date, end_date) -> DataFrame:
     denied = silver.table("denials").groupBy("claim_id").agg(
         F.sum("denied_amount").cast(MONEY_TOTAL).alias("denied"),
         F.sum("recovered_amount").cast(MONEY_TOTAL).alias("recovered"))
-    rows = (claims.select("claim_id", "total_charge_amount")
-            .join(payments_per_claim(silver), "claim_id", "left")
-            .join(adjustments_per_claim(silver), "claim_id", "left")
+    rows = (claims.select("claim_id", "total_charge_amount", "paid", "adjustments_total", "writeoff")
             .join(denied, "claim_id", "left"))
     return rows.agg(
         money_sum("total_charge_amount").alias("total_charges"),
@@ -103,7 +94,7 @@ def financial_summary(silver: SilverLayer, start_date=DEFAULT_START, end_date=DE
 
 
 def monthly_cash_flow(silver: SilverLayer, start_date=DEFAULT_START, end_date=DEFAULT_END) -> DataFrame:
-    claims = _with_paid(silver, _claims_in_range(silver, start_date, end_date))
+    claims = _claims_in_range(silver, start_date, end_date)
     out = claims.groupBy(month_label("date_of_service").alias("period")).agg(
         money_sum("total_charge_amount").alias("charges"), money_sum("paid").alias("payments"))
     return out.withColumn("net", (F.col("payments") - F.col("charges")).cast(MONEY_TOTAL)).orderBy("period")
@@ -146,7 +137,7 @@ def ar_current_share(k: K.KpiInputs, as_of=K.DEFAULT_AS_OF) -> DataFrame:
 def payer_comparison(k: K.KpiInputs, joined_rows: bool = False) -> DataFrame:
     """Payer mix beside denial rate, both from one aggregate of the ledger."""
     charge = F.col("total_charge_amount") * K.joined_row_weight(joined_rows)
-    per_payer = k.ledger_no_adjustments.groupBy("payer_id").agg(
+    per_payer = k.ledger.groupBy("payer_id").agg(
         F.count(F.lit(1)).alias("claim_count"), money_sum(charge).alias("total_charges"),
         money_sum("paid").alias("total_payments"), count_if(is_denied()).alias("denied"))
     payers = k.silver.table("payers").select("payer_id", "payer_name", "payer_type")
@@ -287,7 +278,7 @@ def patient_responsibility_rollups(k: K.KpiInputs) -> DataFrame:
 # -- drill-downs for every member at once ----------------------------------------
 
 def payer_drilldown(silver: SilverLayer, start_date=DEFAULT_START, end_date=DEFAULT_END) -> DataFrame:
-    claims = _with_paid(silver, _claims_in_range(silver, start_date, end_date))
+    claims = _claims_in_range(silver, start_date, end_date)
     per_payer = claims.groupBy("payer_id").agg(
         F.count(F.lit(1)).alias("claim_count"), money_sum("total_charge_amount").alias("total_charges"),
         money_sum("paid").alias("total_payments"), count_if(is_denied()).alias("denied_count"))
@@ -303,7 +294,7 @@ def payer_status_mix(silver: SilverLayer, start_date=DEFAULT_START, end_date=DEF
 
 
 def payer_claim_detail(silver: SilverLayer, start_date=DEFAULT_START, end_date=DEFAULT_END) -> DataFrame:
-    claims = _with_paid(silver, _claims_in_range(silver, start_date, end_date))
+    claims = _claims_in_range(silver, start_date, end_date)
     return claims.select("claim_id", "payer_id", "date_of_service", "claim_status", "total_charge_amount",
                          F.col("paid").alias("total_paid"))
 
@@ -323,7 +314,7 @@ def _department_claims(silver: SilverLayer, start_date, end_date) -> tuple[DataF
     enc = _encounters_in_range(silver, start_date, end_date).select(
         "encounter_id", "department", "encounter_type", "date_of_service")
     claims = _claims_in_range(silver, start_date, end_date).select(
-        "claim_id", "encounter_id", "claim_status", "total_charge_amount")
+        "claim_id", "encounter_id", "claim_status", "total_charge_amount", "paid")
     return enc, claims
 
 
@@ -331,7 +322,7 @@ def department_drilldown(silver: SilverLayer, start_date=DEFAULT_START, end_date
     enc, claims = _department_claims(silver, start_date, end_date)
     enc = enc.filter(F.col("department").isNotNull())
     enc_counts = enc.groupBy("department").agg(F.count(F.lit(1)).alias("encounter_count"))
-    claim_rows = _with_paid(silver, claims).join(enc.select("encounter_id", "department"), "encounter_id")
+    claim_rows = claims.join(enc.select("encounter_id", "department"), "encounter_id")
     claim_counts = claim_rows.groupBy("department").agg(
         F.count(F.lit(1)).alias("claim_count"), money_sum("total_charge_amount").alias("total_charges"),
         money_sum("paid").alias("total_payments"))
@@ -345,11 +336,10 @@ def department_drilldown(silver: SilverLayer, start_date=DEFAULT_START, end_date
 def department_claim_detail(silver: SilverLayer, start_date=DEFAULT_START, end_date=DEFAULT_END) -> DataFrame:
     """Encounter-claim rows; an encounter never billed in range keeps one row with null claim columns."""
     enc, claims = _department_claims(silver, start_date, end_date)
-    paid = _with_paid(silver, claims)
-    out = enc.join(paid, "encounter_id", "left")
+    out = enc.join(claims, "encounter_id", "left")
     return out.select("encounter_id", "claim_id", "department", "encounter_type", "date_of_service",
                       "claim_status", "total_charge_amount",
-                      F.when(F.col("claim_id").isNotNull(), F.col("paid")).alias("total_paid"))
+                      F.col("paid").alias("total_paid"))
 
 
 def department_status_mix(silver: SilverLayer, start_date=DEFAULT_START, end_date=DEFAULT_END) -> DataFrame:

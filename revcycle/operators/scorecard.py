@@ -1,9 +1,8 @@
 """Headline KPIs for the whole book or for every segment at once, with grades and scenarios.
 
-One extended ledger (claims with their payment, adjustment, accuracy and
-appeal counts) is tagged with its segments and aggregated by segment and
-month in a single shuffle; every headline is then computed from those
-monthly rows. A scorecard for every payer and department is therefore one
+The claim book is added up by payer, department and month in one shuffle;
+those few rows are then tagged with their segments, and every headline is
+computed from them. A scorecard for every payer and department is therefore one
 job, not one job per segment.
 """
 
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 from revcycle.functions.columns import (
     MONEY_TOTAL, as_double, count_if, is_denied, money_sum, month_label, pct, round_half_up)
 from revcycle.operators.kpis import KpiInputs
+from revcycle.operators.ledger import CHILD_COUNTS
 
 # Headline grade bands: (kpi, good when, good bound, warn bound). "above"
 # means good when value > good bound, warn when > warn bound; "below" the
@@ -60,25 +60,17 @@ REPORT_GRADE_BANDS = (
 SEGMENT_KEYS = ("segment_type", "segment")
 
 
-def ledger_with_department(k: KpiInputs) -> DataFrame:
-    """The ledger with the department of each claim's encounter."""
-    enc = k.silver.table("encounters").select("encounter_id", "department")
-    return k.ledger.join(enc, "encounter_id", "left").select(*k.ledger.columns, "department")
+def monthly_totals(k: KpiInputs) -> DataFrame:
+    """Totals of the filtered claims by payer, department, service month and submission month.
 
-
-def extended_ledger(k: KpiInputs) -> DataFrame:
-    """The ledger plus per-claim accurate payments and appeal outcomes, and the encounter department."""
-    silver = k.silver
-    accurate = silver.table("payments").groupBy("claim_id").agg(
-        count_if(F.col("is_accurate_payment") == 1).alias("accurate_count"))
-    status = F.col("appeal_status")
-    appeals = silver.table("denials").groupBy("claim_id").agg(
-        count_if(status.isin("Won", "Lost", "In Progress")).alias("appealed"),
-        count_if(status == "Won").alias("won"))
-    out = ledger_with_department(k).join(accurate, "claim_id", "left").join(appeals, "claim_id", "left")
-    return out.select(*k.ledger.columns, "department",
-                      *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-                        for c in ("accurate_count", "appealed", "won")])
+    Every headline, trend and scenario of any segment adds up from these few rows.
+    """
+    return k.book.groupBy("payer_id", "department", "period", month_label("submission_date").alias("submitted")).agg(
+        money_sum("total_charge_amount").alias("charges"), money_sum("paid").alias("payments"),
+        *[money_sum(c).alias(c) for c in ("contractual", "writeoff")],
+        F.count(F.lit(1)).alias("claims"), count_if(F.col("is_clean_claim") == 1).alias("clean"),
+        count_if(is_denied()).alias("denied"), count_if(F.col("claim_status") == "Paid").alias("paid_status"),
+        *[F.sum(c).alias(c) for c in CHILD_COUNTS])
 
 
 def tag_segments(rows: DataFrame, segment_types: tuple[str, ...]) -> DataFrame:
@@ -102,7 +94,7 @@ def with_month_grains(tagged: DataFrame) -> DataFrame:
     """Each row twice: by its service month and by its submission month (column ``grain``)."""
     grains = F.explode(F.array(
         F.struct(F.lit("service").alias("grain"), F.col("period").alias("month")),
-        F.struct(F.lit("submission").alias("grain"), month_label("submission_date").alias("month"))))
+        F.struct(F.lit("submission").alias("grain"), F.col("submitted").alias("month"))))
     return tagged.select("*", grains.alias("_g")).select("*", "_g.grain", "_g.month").drop("_g")
 
 
@@ -113,23 +105,14 @@ COUNTS = ("claims", "clean", "denied", "paid_status", "payment_count", "accurate
 def headline_stats(k: KpiInputs, segment_types: tuple[str, ...]) -> DataFrame:
     """One row per segment with the totals every headline needs.
 
-    A single chain: the segment-tagged ledger is aggregated by (segment,
-    grain, month), where each claim appears under its service month and
-    under its submission month, and those rows are aggregated again per
-    segment. The submission rows only count distinct submission months.
+    The monthly totals are repeated per segment and for both of their months, and added up per segment. The
+    submission rows only count distinct submission months.
     """
-    rows = with_month_grains(tag_segments(extended_ledger(k), segment_types))
+    rows = with_month_grains(tag_segments(monthly_totals(k), segment_types))
     service = F.col("grain") == "service"
     monthly = rows.groupBy(*SEGMENT_KEYS, "grain", "month").agg(
-        money_sum(F.when(service, F.col("total_charge_amount"))).alias("charges"),
-        money_sum(F.when(service, F.col("paid"))).alias("payments"),
-        money_sum(F.when(service, F.col("contractual"))).alias("contractual"),
-        money_sum(F.when(service, F.col("writeoff"))).alias("writeoff"),
-        count_if(service).alias("claims"), count_if(service & (F.col("is_clean_claim") == 1)).alias("clean"),
-        count_if(service & is_denied()).alias("denied"),
-        count_if(service & (F.col("claim_status") == "Paid")).alias("paid_status"),
-        *[F.sum(F.when(service, F.col(c))).cast("long").alias(c)
-          for c in ("payment_count", "accurate_count", "appealed", "won")])
+        *[money_sum(F.when(service, F.col(c))).alias(c) for c in SUMS],
+        *[F.coalesce(F.sum(F.when(service, F.col(c))), F.lit(0)).cast("long").alias(c) for c in COUNTS])
     if "all" in segment_types:
         # the whole book has a row even when no claim matches
         zero = {"segment_type": F.lit("all"), "segment": F.lit("all"), "grain": F.lit("service"), "month": F.lit(None)}

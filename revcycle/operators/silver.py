@@ -15,6 +15,7 @@ a single task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -75,6 +76,16 @@ class SilverLayer:
         self._versions: dict[str, DataFrame] = dict(stored or {})
         self._quarantine: dict[str, DataFrame] = dict(stored_quarantine or {})
         self._staged: dict[str, DataFrame] = {}
+        self._derived: dict[str, DataFrame] = {}
+        self.folder: str | None = None  # of the store, for a stored layer
+        self.keep_derived: Callable[[str, DataFrame, str], DataFrame] | None = None
+
+    def derived(self, name: str, build: Callable[[], DataFrame], by: str) -> DataFrame:
+        """A table computed from silver; a stored layer writes it once per load, in folders by the column ``by``."""
+        if name not in self._derived:
+            frame = build()
+            self._derived[name] = frame if self.keep_derived is None else self.keep_derived(name, frame, by)
+        return self._derived[name]
 
     def attach(self, name: str, versions: DataFrame) -> None:
         """Use an already written silver table (with its version columns) from now on.

@@ -16,10 +16,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revcycle.functions.columns import as_double, count_if, money_sum, pct
+from revcycle.functions.columns import as_double, money_sum, pct
 from revcycle.operators.kpis import KpiInputs
 from revcycle.operators.scorecard import (
-    ALERT_THRESHOLDS, SEGMENT_KEYS, ledger_with_department, tag_segments, with_month_grains)
+    ALERT_THRESHOLDS, SEGMENT_KEYS, monthly_totals, tag_segments, with_month_grains)
 
 SERIES_KEYS = ("kpi", "segment_type", "segment")
 SERIES_SEGMENTS = ("all", "payer", "department")
@@ -35,12 +35,10 @@ def monthly_kpi_series(k: KpiInputs, segment_types: tuple[str, ...] = SERIES_SEG
     One grouped aggregation over (segment, grain, month) feeds every KPI; DAR's
     running sums are a window per segment over the aggregated months.
     """
-    rows = with_month_grains(tag_segments(ledger_with_department(k), segment_types))
+    rows = with_month_grains(tag_segments(monthly_totals(k), segment_types))
     monthly = rows.groupBy(*SEGMENT_KEYS, "grain", "month").agg(
-        money_sum("total_charge_amount").alias("charges"), money_sum("paid").alias("payments"),
-        money_sum("contractual").alias("contractual"), F.count(F.lit(1)).alias("claims"),
-        count_if(F.col("is_clean_claim") == 1).alias("clean"),
-        count_if(F.col("claim_status").isin("Denied", "Appealed")).alias("denied"))
+        *[money_sum(c).alias(c) for c in ("charges", "payments", "contractual")],
+        *[F.sum(c).alias(c) for c in ("claims", "clean", "denied")])
     w = Window.partitionBy(*SEGMENT_KEYS, "grain").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
     ar = as_double(F.sum("charges").over(w)) - as_double(F.sum("payments").over(w))
     monthly = monthly.withColumn(

@@ -22,7 +22,7 @@ import hashlib
 import os
 import threading
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -97,10 +97,26 @@ class SilverStore:
         """The stored tables and the rows kept out of them; ``feeds`` serves jobs that look at raw rows."""
         tables = {name: frame for name in SILVER_ORDER if (frame := self.stored(name)) is not None}
         layer = SilverLayer(feeds, tables)
+        layer.folder = self.folder
         for name in tables:
             layer.attach_quarantine(name, self._kept_out(name, layer))
+        loads = matches(self.spark, self.path("log", "load=*"))
+        if loads:
+            layer.keep_derived = partial(self._keep_derived, os.path.basename(loads[-1]))
         return layer
 
+    def _keep_derived(self, load: str, name: str, frame: DataFrame, by: str) -> DataFrame:
+        """The derived table ``name`` as of ``load``, written by the first job that asks for it.
+
+        Rows are spread by ``by``, and a value with very many rows is split over several tasks and files.
+        """
+        folder = self.path("derived", name, load)
+        ready = matches(self.spark, os.path.join(folder, "*", "_SUCCESS"))
+        target = os.path.dirname(ready[0]) if ready else os.path.join(folder, new_run_id())
+        if not ready:
+            frame.hint("rebalance", by).write.partitionBy(by).parquet(target)
+        return self.spark.read.schema(frame.schema).parquet(target)
+
     def _kept_out(self, name: str, layer: SilverLayer) -> DataFrame:
         """Rejected and superseded rows of all loads, each once, and the rows that wait for a parent now."""
         rejected = self.spark.read.parquet(self.path("quarantine", name)).drop("load")

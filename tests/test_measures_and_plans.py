@@ -7,11 +7,17 @@ import os
 from contextlib import redirect_stdout
 
 import pytest
+from builders import feed_frames, kpi_fixture
 from pyspark.sql import functions as F
 
 from revcycle.operators import measures as M
+from revcycle.operators.filters import ClaimFilter
+from revcycle.operators.kpis import KpiInputs
+from revcycle.operators.ledger import claim_book
 from revcycle.plans import kpi_jobs, measure_jobs, report_jobs, series_jobs
 from revcycle.plans.common import open_silver
+from revcycle.sources.feeds import FeedSet
+from revcycle.sources.silver_store import SilverStore
 
 
 @pytest.fixture(scope="module")
@@ -84,11 +90,37 @@ def test_date_filter_reaches_the_scan(spark, data_root):
     assert "PushedFilters: [IsNotNull(date_of_service), GreaterThanOrEqual(date_of_service" in plan
 
 
-def test_narrowed_ledger_equals_full_ledger(silver):
-    from revcycle.operators.filters import ClaimFilter, filter_claims
-    from revcycle.operators.ledger import claim_ledger
-
-    fc = filter_claims(silver, ClaimFilter("2024-03-01", "2024-09-30", payer_id="PYR007"))
-    narrow = claim_ledger(silver, fc, narrow_children=True).collect()
-    full = claim_ledger(silver, fc, narrow_children=False).collect()
-    assert narrow and sorted(narrow) == sorted(full)
+def test_filtered_ledger_equals_sums_of_its_own_payments_and_adjustments(silver):
+    flt = ClaimFilter("2024-03-05", "2024-09-10", payer_id="PYR007")
+    claims = silver.table("claims").where("payer_id = 'PYR007' AND date_of_service BETWEEN '2024-03-05' AND '2024-09-10'")
+    paid = silver.table("payments").groupBy("claim_id").agg(F.sum("payment_amount").alias("paid"), F.count("*").alias("n"))
+    adjusted = silver.table("adjustments").groupBy("claim_id").agg(F.sum("adjustment_amount").alias("adjusted"))
+    want = claims.join(paid, "claim_id", "left").join(adjusted, "claim_id", "left").na.fill(0).select(
+        "claim_id", "total_charge_amount", "paid", "n", "adjusted").collect()
+    got = KpiInputs(silver, flt).ledger.select(
+        "claim_id", "total_charge_amount", "paid", "payment_count", "adjustments_total").collect()
+    assert got and sorted(map(tuple, got)) == sorted(map(tuple, want))
+
+
+def test_a_month_reads_the_files_of_that_month(spark, data_root):
+    claims = kpi_jobs.filter_claims(spark, os.path.join(data_root, "sf0.001"), ClaimFilter("2024-03-05", "2024-03-20"))
+    months = {name.split("/period=")[1].split("/")[0] for name in claims.inputFiles()}
+    assert len(months) > 1  # all files of the table
+    assert "PartitionFilters: [isnotnull(period" in _plan(claims) and claims.count() > 0
+    read = claims.select(F.input_file_name().alias("file")).distinct().collect()
+    assert all("/period=2024-03/" in row["file"] for row in read)
+
+
+def test_the_claim_book_is_written_once_per_load(spark, scratch):
+    rows = kpi_fixture()
+    store = SilverStore(spark, scratch)
+    store.load(feed_frames(spark, rows))
+    silver = store.layer(FeedSet.from_frames(spark, {}))
+    first = set(claim_book(silver).inputFiles())
+    again = store.layer(FeedSet.from_frames(spark, {}))
+    assert first and set(claim_book(again).inputFiles()) == first
+    assert KpiInputs(again).ledger.where("claim_id = 'CLM003'").first()["paid"] == 1000
+    more = dict(rows["payments"][0], payment_id="PAY010", claim_id="CLM003", _line=90)
+    store.load({"payments": feed_frames(spark, {"payments": [more]})["payments"]})
+    later = store.layer(FeedSet.from_frames(spark, {}))
+    assert KpiInputs(later).ledger.where("claim_id = 'CLM003'").first()["paid"] == 1900
