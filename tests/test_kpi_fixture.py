@@ -11,7 +11,7 @@ from revcycle.operators import gold as G
 from revcycle.operators import kpis as K
 from revcycle.operators import reports as R
 from revcycle.operators import scorecard as S
-from revcycle.operators.filters import ClaimFilter
+from revcycle.operators.filters import ClaimFilter, filter_claims
 from revcycle.sources.silver_store import write_silver
 
 YEAR_2024 = ClaimFilter("2024-01-01", "2024-12-31")
@@ -123,14 +123,14 @@ def test_filters_select_the_right_claims(written):
     silver = written
 
     def ids(**kw):
-        return sorted(r["claim_id"] for r in K.filter_claims(silver, ClaimFilter("2024-01-01", "2024-12-31", **kw))
+        return sorted(r["claim_id"] for r in filter_claims(silver, ClaimFilter("2024-01-01", "2024-12-31", **kw))
                       .collect())
 
     assert ids(payer_id="PYR001") == ["CLM001", "CLM002"]
     assert ids(department="Cardiology") == ["CLM001", "CLM002"]
     assert ids(encounter_type="Outpatient") == ["CLM001", "CLM002"]
     assert ids(payer_id="") == ["CLM001", "CLM002", "CLM003", "CLM004"]
-    assert K.filter_claims(silver, ClaimFilter("2025-01-01", "2025-12-31")).count() == 0
+    assert filter_claims(silver, ClaimFilter("2025-01-01", "2025-12-31")).count() == 0
 
 
 def test_empty_range_gives_zero_headlines(spark):
