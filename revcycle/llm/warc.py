@@ -30,8 +30,10 @@ from revcycle.llm.urls import url_host
 from revcycle.session import run_folder
 
 ENTRIES_PER_BLOCK = 1000
+READ_BYTES = 16 << 20  # archive bytes that one task reads
+BATCH_BYTES = 8 << 20  # payload bytes that a reader holds, or one larger page
 DIRECTORY = ("archive string, index string, first_key string, last_key string, block_at long, block_bytes long, "
-             "entries long")
+             "entries long, record_bytes long")
 CAPTURE = ("page_id long, url string, payload_bytes long, payload_digest string, record_type string, "
            "refers_to long, payload binary")
 
@@ -117,7 +119,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, da
             packed = gzip.compress("\n".join(json.dumps(entry) for entry in block).encode(), 6)
             index.write(packed)
             directory.append((f"{name}.warc.gz", f"{name}.cdx.gz", block[0][0], block[-1][0], block_at, len(packed),
-                              len(block)))
+                              len(block), sum(entry[2] for entry in block)))
             block_at, block = block_at + len(packed), []
 
         for batch in batches:
@@ -148,14 +150,21 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0, da
     return written(placed.mapInPandas(write, DIRECTORY), "capture-directory")
 
 
-def read_captures(directory: DataFrame, folder: str, key: str | None = None) -> DataFrame:
+def read_captures(directory: DataFrame, folder: str, key: str | None = None, with_payload: bool = True) -> DataFrame:
     """Captures read back by way of the index: all, or those whose URL key is ``key``.
 
-    Only blocks that can hold the key are opened, and only its records are read.
+    Only blocks that can hold the key are opened, and only its records are read. A task reads
+    about ``READ_BYTES`` of archives and holds ``BATCH_BYTES`` of payloads at a time. Without
+    ``with_payload`` sizes and digests are still taken from the payloads, which then stay in their task.
     """
     if key is not None:
         directory = directory.where((F.col("first_key") <= key) & (F.col("last_key") >= key))
 
+    fields = [f.split()[0] for f in CAPTURE.split(", ")][:None if with_payload else -1]
+
+    def table(captures: list[tuple]) -> pd.DataFrame:
+        return pd.DataFrame(captures, columns=fields).astype({"page_id": "Int64", "refers_to": "Int64"})
+
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         system, _ = FileSystem.from_uri(folder)
         for block in (row for batch in batches for row in batch.itertuples()):
@@ -165,15 +174,24 @@ def read_captures(directory: DataFrame, folder: str, key: str | None = None) ->
                 if key is not None:
                     low = bisect_left(entries, key, key=lambda entry: entry[0])
                     entries = [entry for entry in entries[low:] if entry[0] == key]
-                captures = [_parse(gzip.decompress(archive.read_at(size, place))) for _, place, size in entries]
-            yield pd.DataFrame(captures, columns=[f.split()[0] for f in CAPTURE.split(", ")]).astype(
-                {"page_id": "Int64", "refers_to": "Int64"})
-
-    return directory.repartition(F.xxhash64("archive", "block_at")).mapInPandas(read, CAPTURE)
+                captures, held = [], 0
+                for _, place, size in entries:
+                    capture = _parse(gzip.decompress(archive.read_at(size, place)))
+                    captures.append(capture[:len(fields)])
+                    held += len(capture[-1] or b"") if with_payload else 0
+                    if held >= BATCH_BYTES:
+                        yield table(captures)
+                        captures, held = [], 0
+            yield table(captures)
+
+    blocks, size = directory.agg(F.count("*"), F.coalesce(F.sum("record_bytes"), F.lit(0))).first()
+    # the directory is far smaller than what it points to, so its own size says nothing about the work
+    tasks = max(1, min(blocks, max(directory.sparkSession.sparkContext.defaultParallelism, -(-size // READ_BYTES))))
+    return directory.repartition(tasks).mapInPandas(read, CAPTURE if with_payload else CAPTURE.rpartition(",")[0])
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page and read every capture back."""
     folder = run_folder(spark, "archives")
     directory = write_archives(read_table(spark, data_dir, "pages"), folder)
-    return read_captures(directory, folder).drop("payload", "url")
+    return read_captures(directory, folder, with_payload=False).drop("url")
