@@ -13,13 +13,14 @@ words do not count.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revcycle.llm.tables import read_table, with_fields
+from revcycle.llm.tables import read_table, with_fields, written
 from revcycle.llm.words import distinct, hash_words, slices, window_hashes
 
 WIDTH = 5
@@ -40,10 +41,24 @@ def split_item(text: str) -> tuple[str, str]:
     return " ".join(words[:cut]), " ".join(words[cut:])
 
 
+@dataclass
+class Statistics:
+    """Number and mean length of all items, and for sorted terms how many items have them."""
+
+    items: int
+    mean_length: float
+    terms: np.ndarray
+    in_items: np.ndarray
+
+
 class ItemIndex:
-    """Impact-ordered postings of test items as arrays, with the largest impact per term and per block."""
+    """Impact-ordered postings of test items as arrays, with the largest impact per term and per block.
+
+    ``statistics`` describes the benchmark that ``texts`` belong to, so that an item scores alike
+    whichever part of the benchmark shares its index.
+    """
 
-    def __init__(self, texts: list[str]) -> None:
+    def __init__(self, texts: list[str], statistics: Statistics) -> None:
         parts = [split_item(text) for text in texts]
         (words, bounds), (question, q), (answer, a) = (
             hash_words(pa.array(column, pa.string()), bare=True) for column in (texts, *([p[k] for p in parts] for k in (0, 1))))
@@ -54,10 +69,10 @@ class ItemIndex:
         self.items, self.blocks = len(texts), -(-len(texts) // ITEMS_PER_BLOCK)
         term, self.item = pairs // len(texts), pairs % len(texts)
         self.first = np.searchsorted(term, np.arange(len(self.terms) + 1))
-        in_items = np.diff(self.first)
-        rarity = np.log1p((len(texts) - in_items + 0.5) / (in_items + 0.5))
+        in_items = statistics.in_items[np.searchsorted(statistics.terms, self.terms.view(np.int64))]
+        rarity = np.log1p((statistics.items - in_items + 0.5) / (in_items + 0.5))
         length = np.diff(bounds)[self.item]
-        impact = rarity[term] * frequency * (K1 + 1) / (frequency + K1 * (1 - B + B * length / max(1, np.diff(bounds).mean())))
+        impact = rarity[term] * frequency * (K1 + 1) / (frequency + K1 * (1 - B + B * length / statistics.mean_length))
         self.impact = impact / np.bincount(self.item, impact, len(texts))[self.item]
         self.most = np.zeros(len(self.terms))
         np.maximum.at(self.most, term, self.impact)
@@ -138,24 +153,46 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, keep: list[str], text
     """Columns ``keep`` of every row, and ``leaks``: items found in its text with their scores.
 
     Null and empty texts, and items without words, match nothing. The index holds at most
-    ``ITEMS_PER_INDEX`` items; a longer benchmark is searched part by part. An existing column
-    ``leaks`` is replaced.
+    ``ITEMS_PER_INDEX`` items; a longer benchmark is searched part by part, with word rarity and
+    item length taken from all of it. An existing column ``leaks`` is replaced.
     """
     items = benchmark.where(F.col(item_text).rlike(r"[^\x20\x09-\x0D]")).select(
         F.col(item_id).cast("string").alias("id"), F.col(item_text).alias("text"))
-    parts = -(-items.count() // (ITEMS_PER_INDEX // 2))
+    count = items.count()
+    parts = -(-count // (ITEMS_PER_INDEX // 2))
+    items = items.withColumn("part", F.pmod(F.xxhash64("id", "text"), F.lit(max(1, parts))))
+    terms = written(_item_terms(items), "benchmark-terms")
+    mean_length = (terms.agg(F.sum("times")).first()[0] or 0) / max(1, count)
     keep = [c for c in keep if c != "leaks"]
     rows = documents.select(*keep, F.col(text).cast("string").alias("_text"))
     columns = []
     for number in range(parts):
-        part = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(parts)) == number).collect()
+        part = items.where(F.col("part") == number).collect()
         if part:
             columns.append(f"_leaks{number}")
-            rows = _search(rows, [r.id for r in part], ItemIndex([r.text for r in part]), columns[-1])
+            known = terms.where(F.array_contains("parts", number)).orderBy("term").select("term", "in_items").toPandas()
+            statistics = Statistics(count, mean_length, known["term"].to_numpy(), known["in_items"].to_numpy())
+            rows = _search(rows, [r.id for r in part], ItemIndex([r.text for r in part], statistics), columns[-1])
     leaks = F.concat(*columns) if columns else F.array().cast(f"array<{LEAK}>")
     return rows.select(*keep, leaks.alias("leaks"))
 
 
+def _item_terms(items: DataFrame) -> DataFrame:
+    """Every term of the items: how many have it, how often it stands in them, and the parts they are in."""
+    def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low, high in slices(batch.column(0)):
+                words, bounds = hash_words(batch.column(0)[low:high], bare=True)
+                for row in range(high - low):
+                    term, times = np.unique(words[bounds[row]:bounds[row + 1]].view(np.int64), return_counts=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(term), pa.array(times), batch.column(1)[low + row:low + row + 1].take(pa.array(np.zeros(len(term), int)))],
+                        names=["term", "times", "part"])
+
+    return items.select("text", "part").mapInArrow(terms, "term long, times long, part long").groupBy("term").agg(
+        F.count("*").alias("in_items"), F.sum("times").alias("times"), F.collect_set("part").alias("parts"))
+
+
 LEAK = "struct<item_id:string,score:double,question:double,answer:double>"
 
 

@@ -1,7 +1,14 @@
 import random
+from collections import Counter
+from math import log1p
+
+import numpy as np
+import pyarrow as pa
+import pytest
 
 from revcycle.llm import decontamination
-from revcycle.llm.decontamination import find_leaks
+from revcycle.llm.decontamination import ItemIndex, Statistics, find_leaks
+from revcycle.llm.words import hash_words
 
 
 def tables(spark):
@@ -28,11 +35,47 @@ def tables(spark):
 
 def test_every_planted_item_is_found_and_no_other(spark, monkeypatch):
     documents, items, expected = tables(spark)
+    scores = []
     for size in (50_000, 80):  # in one index and in several
         monkeypatch.setattr(decontamination, "ITEMS_PER_INDEX", size)
         rows = find_leaks(documents, items, ["doc_id"]).collect()
         assert len(rows) == documents.count()
         assert {(r.doc_id, leak.item_id) for r in rows for leak in r.leaks} == expected
+        scores.append({(r.doc_id, leak.item_id): leak.score for r in rows for leak in r.leaks})
+    assert scores[1] == pytest.approx(scores[0])
+
+
+def test_skipping_by_bounds_equals_scoring_every_item():
+    rng = random.Random(8)
+    vocabulary = [f"w{int(rng.paretovariate(0.7)) % 300}" for _ in range(3000)]
+    items = [rng.choices(vocabulary, k=rng.randrange(4, 40)) for _ in range(150)]
+    texts = [[w for _ in range(3) for w in rng.choice(items)[:rng.randrange(40)] + rng.choices(vocabulary, k=rng.randrange(90))]
+             for _ in range(60)] + [[]]
+    in_items, mean = Counter(w for item in items for w in set(item)), sum(map(len, items)) / len(items)
+
+    def impacts(item):
+        impact = {w: log1p((len(items) - in_items[w] + 0.5) / (in_items[w] + 0.5)) * n * 2.2
+                  / (n + 1.2 * (0.25 + 0.75 * len(item) / mean)) for w, n in Counter(item).items()}
+        return {w: x / sum(impact.values()) for w, x in impact.items()}
+
+    weights = [impacts(item) for item in items]
+    expected = {}
+    for row, text in enumerate(texts):
+        for begin in range(-64, len(text), 64):  # passages are two halves of 64 words
+            passage = set(text[max(0, begin):begin + 128])
+            for item, weight in enumerate(weights):
+                score = sum(x for w, x in weight.items() if w in passage)
+                if score >= 0.5:
+                    expected[row, item] = max(score, expected.get((row, item), 0))
+
+    names = sorted(in_items)
+    hashes = hash_words(pa.array([" ".join(names)]))[0].view(np.int64)
+    order = np.argsort(hashes)
+    statistics = Statistics(len(items), mean, hashes[order], np.array([in_items[n] for n in names])[order])
+    found = {}
+    for row, item, score in zip(*ItemIndex([" ".join(i) for i in items], statistics).retrieve(*hash_words(pa.array(map(" ".join, texts))))):
+        found[row, item] = max(score, found.get((row, item), 0))
+    assert len(expected) > 100 and found == pytest.approx(expected)
 
 
 def test_short_answers_are_found_with_marks_or_a_changed_word(spark):
