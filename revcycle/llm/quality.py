@@ -32,6 +32,7 @@ MAX_GOOD_LOSS = 0.001
 SYMBOLS = b"#*$%&|<>"
 
 STATISTICS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+SHARES = {"word_length": "word_chars", "symbol_rate": "n_symbols"}
 _ROW_CODE = np.uint64(0xD6E8FEB86659FD93)
 _LINE_CODES = np.random.default_rng(77).integers(1, 2**63, 256, dtype=np.uint64)
 _LINE_CODES[10] = 0
@@ -114,12 +115,13 @@ def describe(documents: DataFrame, text: str = "text") -> DataFrame:
 
 
 def shares() -> list:
-    """What the forest looks at: rates per word, so that a long text is no anomaly for its length.
+    """What the forest looks at, ``SHARES``: rates per word, so that a long text is no anomaly for its length.
 
-    Repetition is left to its own fixed rule; ordinary texts differ too widely in it.
+    Repetition is left to its own fixed rule. Ordinary texts differ so widely in it that random splits on it
+    isolate them too, and bad texts stand out less.
     """
     words = F.greatest("n_words", F.lit(1))
-    return [(F.col("word_chars") / words).alias("word_length"), (F.col("n_symbols") / words).alias("symbol_rate")]
+    return [(F.col(total) / words).alias(name) for name, total in SHARES.items()]
 
 
 @dataclass
@@ -194,19 +196,24 @@ def add_path(described: DataFrame, forest: IsolationForest) -> DataFrame:
 
 
 def calibrate(scored: DataFrame, max_good_loss: float = MAX_GOOD_LOSS) -> float:
-    """The path length below which texts are rejected: only ``max_good_loss`` of the good labelled rows lie below.
+    """The path length below which texts are rejected.
 
-    ``scored`` has ``path`` and ``quality`` of all labelled rows that pass the fixed rules; the quantile is
-    read from counts per hundredth of a step, so nothing but those counts is gathered.
+    It rejects as many bad labelled rows as it can while at most ``max_good_loss`` of the good ones go, and
+    is the middle of the lengths that do so. ``scored`` has ``path`` and ``quality`` of all labelled rows
+    that pass the fixed rules; only their counts per hundredth of a step are gathered.
     """
-    steps = (scored.where("quality = 1")
-             .groupBy(F.floor(F.col("path") * 100).alias("step")).count().orderBy("step").collect())
-    allowed, seen = max_good_loss * sum(r["count"] for r in steps), 0
+    steps = (scored.groupBy(F.floor(F.col("path") * 100).alias("step"))
+             .agg(F.count_if(F.col("quality") == 1).alias("good"), F.count_if(F.col("quality") == 0).alias("bad"))
+             .orderBy("step").collect())
+    allowed, shortest, longest = max_good_loss * sum(r["good"] for r in steps), 0, 0
     for row in steps:
-        seen += row["count"]
-        if seen > allowed:
-            return row["step"] / 100
-    return 0.0
+        allowed -= row["good"]
+        longest = row["step"]
+        if allowed < 0:
+            break
+        if row["bad"]:
+            shortest = row["step"] + 1
+    return (shortest + max(shortest, longest)) / 200 if shortest else 0.0
 
 
 def fit(described: DataFrame, labels: DataFrame, doc_id: str = "doc_id", max_good_loss: float = MAX_GOOD_LOSS,
@@ -219,15 +226,14 @@ def fit(described: DataFrame, labels: DataFrame, doc_id: str = "doc_id", max_goo
               .agg(F.min("quality").alias("_quality")))
     labelled = written(described.where(~F.col("base_failed")).join(marked, F.col(doc_id) == F.col("_labelled")).select(
         *STATISTICS, *shares(), F.col("_quality").alias("quality"), F.xxhash64(doc_id).alias("order")), "labelled-statistics")
-    names = ["word_length", "symbol_rate"]
     good = labelled.where("quality = 1")
     part = min(1.0, sample_rows / max(1, good.count()))
-    sample = good.where(F.pmod("order", F.lit(2**20)) < part * 2**20).select(*names).toPandas().to_numpy()
+    sample = good.where(F.pmod("order", F.lit(2**20)) < part * 2**20).select(*SHARES).toPandas().to_numpy()
     if not len(sample):
         return None, 0.0
-    low, high = (np.array(labelled.agg(*(f(c).alias(c) for c in names)).first()) for f in (F.min, F.max))
+    low, high = (np.array(labelled.agg(*(f(c).alias(c) for c in SHARES)).first()) for f in (F.min, F.max))
     forest = IsolationForest.grow(sample, low, high)
-    return forest, calibrate(add_path(labelled.drop(*names), forest), max_good_loss)
+    return forest, calibrate(add_path(labelled.drop(*SHARES), forest), max_good_loss)
 
 
 def add_verdict(described: DataFrame, forest: IsolationForest | None, limit: float) -> DataFrame:

@@ -4,7 +4,7 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
-from revcycle.llm.quality import STATISTICS, judge, text_statistics
+from revcycle.llm.quality import STATISTICS, calibrate, judge, text_statistics
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -51,3 +51,13 @@ def test_without_labels_only_the_fixed_rules_decide(spark, texts):
     labels = spark.createDataFrame([], "doc_id int, quality int")
     assert {r.doc_id for r in judge(texts, labels).collect() if not r.kept} == {None, 2000, 2001, 2002}
     assert judge(texts.limit(0), labels).count() == 0
+
+
+def test_limit_lies_between_bad_and_good_paths(spark):
+    def limit(bad, good, loss=0.0):
+        return calibrate(spark.createDataFrame([(p, 0) for p in bad] + [(p, 1) for p in good], "path double, quality int"), loss)
+
+    assert limit([2.0, 3.995], [6.0, 7.0]) == 5.0
+    assert limit([2.0, 6.5], [6.0, 7.0]) == 4.005  # the second bad text cannot go without a good one
+    assert limit([2.0, 6.5], [6.0, 7.0], 0.5) == 6.755
+    assert limit([], [6.0, 7.0]) == limit([8.0], [6.0]) == 0.0
