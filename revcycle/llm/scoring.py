@@ -1,123 +1,38 @@
-"""Language-model scores: how likely each text is, by word counts and by a small attention model.
+"""Language-model scores: how likely each text is, by word counts and by a causal attention model.
 
-The attention model reads subword ids. Every id belongs to a class: frequent ids have
-their own, the others share classes of equal weight. One causal self-attention layer,
-trained in numpy on a bounded sample of training texts, predicts the next class; the
-id within its class follows the counts over all training texts. Long texts are read
-in overlapping windows, each token being scored once, with what lies before it in its window.
+The attention model reads and predicts subword ids. It makes a start on a few texts, then
+learns from all training texts: every task goes through its own texts from the same
+start, and Spark adds up what they learned. That is done in rounds over disjoint shares
+of the texts, so each text is learned from once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from copy import deepcopy
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revcycle.llm.packing import default_tokenizer, worker_tokenizer
+from revcycle.llm.attention import STATES, AttentionModel
+from revcycle.llm.packing import default_tokenizer, release_memory, worker_tokenizer
 from revcycle.llm.tables import read_table, with_fields, written
 from revcycle.llm.words import hash_words, slices
 
-CLASSES, OWN_CLASS = 64, 40
-WINDOW, STRIDE, SIZE = 16, 12, 16
-SAMPLE_TEXTS, STEPS, BATCH = 1000, 400, 128
+START_TEXTS, START_IDS, START_PASSES = 300, 4096, 2
+ROUNDS = 2
+TEXTS_PER_STEP = 50
+ROWS_PER_BATCH = 4096
 FREQUENT_WORDS = 2**18
 END_WORD = 0
 WORD, SUBWORD = 0, 1
 
 
-@dataclass
-class AttentionModel:
-    """Next-class model with one head; ``layers`` are embedding, position, query, key, value, output and bias."""
-
-    classes: np.ndarray
-    within: np.ndarray
-    layers: list[np.ndarray]
-
-    def forward(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Logits for windows of class numbers, and what training needs."""
-        embedding, position, query, key, value, output, bias = self.layers
-        x = embedding[inputs] + position
-        q, k, v = x @ query, x @ key, x @ value
-        weights = q @ k.transpose(0, 2, 1) * np.float32(SIZE ** -0.5) + _FUTURE
-        np.exp(weights - weights.max(-1, keepdims=True), out=weights)
-        weights /= weights.sum(-1, keepdims=True)
-        h = x + weights @ v
-        return h @ output + bias, x, q, k, v, weights, h
-
-    def score(self, texts: list[np.ndarray]) -> np.ndarray:
-        """log10 probability of each text, given as ids that end with the end id."""
-        lengths = np.array([len(t) for t in texts])
-        ids = np.concatenate(texts)
-        total = np.add.reduceat(self.within[ids], np.cumsum(lengths) - lengths).astype(float)
-        target = self.classes[ids]
-        inputs = np.append(CLASSES, target[:-1])
-        first = np.cumsum(lengths) - lengths
-        inputs[first] = CLASSES  # marks the beginning of a text
-        windows = 1 + np.maximum(0, -(-(lengths - WINDOW) // STRIDE))
-        text = np.repeat(np.arange(len(texts)), windows)
-        number = np.arange(len(text)) - np.repeat(np.cumsum(windows) - windows, windows)
-        for low in range(0, len(text), 512):
-            own, part = text[low:low + 512], number[low:low + 512, None]
-            place = part * STRIDE + np.arange(WINDOW)
-            scored = (place < lengths[own, None]) & ((part == 0) | (np.arange(WINDOW) >= WINDOW - STRIDE))
-            place = np.minimum(place, lengths[own, None] - 1) + first[own, None]
-            logits = self.forward(inputs[place])[0][scored]
-            logits -= logits.max(-1, keepdims=True)
-            chosen = logits[np.arange(len(logits)), target[place[scored]]]
-            gain = chosen - np.log(np.exp(logits).sum(-1))
-            total += np.bincount(own, np.bincount(np.nonzero(scored)[0], gain, len(own)), len(texts)) / np.log(10)
-        return total
-
-
-_FUTURE = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
-
-
-def train(counts: np.ndarray, texts: list[np.ndarray], seed: int = 5) -> AttentionModel:
-    """Classes from ``counts`` of all ids; weights by Adam on random windows of ``texts``."""
-    random = np.random.default_rng(seed)
-    order = np.argsort(-counts, kind="stable")
-    smooth = counts[order] + 0.1
-    classes = np.empty(len(counts), np.int64)
-    rest = np.cumsum(smooth[OWN_CLASS:]) / smooth[OWN_CLASS:].sum()
-    classes[order] = np.append(np.arange(OWN_CLASS), OWN_CLASS + np.minimum(rest * (CLASSES - OWN_CLASS), CLASSES - OWN_CLASS - 1))
-    within = np.log10((counts + 0.1) / np.bincount(classes, counts + 0.1, CLASSES)[classes])
-    shapes = [(CLASSES + 1, SIZE), (WINDOW, SIZE), *[(SIZE, SIZE)] * 3, (SIZE, CLASSES), (CLASSES,)]
-    model = AttentionModel(classes, within.astype(np.float32), [random.normal(0, 0.1, s).astype(np.float32) for s in shapes])
-    stream = np.concatenate([np.append(CLASSES, classes[t]) for t in texts] + [np.full(WINDOW + 1, CLASSES)])
-    mean, square = [np.zeros_like(w) for w in model.layers], [np.zeros_like(w) for w in model.layers]
-    for step in range(1, STEPS + 1):
-        place = random.integers(0, len(stream) - WINDOW, BATCH)[:, None] + np.arange(WINDOW)
-        inputs, target = stream[place], stream[place + 1]
-        logits, x, q, k, v, weights, h = model.forward(inputs)
-        chance = np.exp(logits - logits.max(-1, keepdims=True))
-        chance /= chance.sum(-1, keepdims=True)
-        real = target < CLASSES  # the mark of a beginning is never predicted
-        chance[real, target[real]] -= 1
-        error = chance * real[..., None] / np.float32(max(1, real.sum()))
-        _, _, query, key, value, output, _ = model.layers
-        back = error @ output.T
-        to_weights = back @ v.transpose(0, 2, 1)
-        to_weights = weights * (to_weights - (to_weights * weights).sum(-1, keepdims=True)) * np.float32(SIZE ** -0.5)
-        to_q, to_k, to_v = to_weights @ k, to_weights.transpose(0, 2, 1) @ q, weights.transpose(0, 2, 1) @ back
-        to_x = back + to_q @ query.T + to_k @ key.T + to_v @ value.T
-        embedding = np.zeros_like(model.layers[0])
-        np.add.at(embedding, inputs, to_x)
-        flat = x.reshape(-1, SIZE).T
-        slopes = [embedding, to_x.sum(0), *(flat @ g.reshape(-1, SIZE) for g in (to_q, to_k, to_v)),
-                  h.reshape(-1, SIZE).T @ error.reshape(-1, CLASSES), error.sum((0, 1))]
-        rate = 0.02 * (1 - step / (STEPS + 1))
-        for layer, slope, m, s in zip(model.layers, slopes, mean, square):
-            m += 0.1 * (slope - m)
-            s += 0.01 * (slope ** 2 - s)
-            layer -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(s / (1 - 0.99 ** step)) + 1e-8)
-    return model
-
-
 def _list_items(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
 
@@ -136,6 +51,10 @@ def tokenized(rows: DataFrame, tokenizer_path: str) -> DataFrame:
                 offsets = np.append(0, np.cumsum([len(x) for x in ids])).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids).astype(np.int32)))
                 yield pa.RecordBatch.from_arrays([*part.columns, lists], names=schema.names)
+        # the words it remembers would stay in memory beside the model's jobs
+        del tokenizer
+        worker_tokenizer.cache_clear()
+        release_memory()
 
     return written(rows.mapInArrow(encode, schema), "tokenized-texts")
 
@@ -156,6 +75,61 @@ def _count(texts: DataFrame) -> DataFrame:
         F.sum("times").alias("times")), "token-counts")
 
 
+def _id_arrays(lists: pa.Array) -> list[np.ndarray]:
+    return np.split(_list_items(lists), np.cumsum(pa.compute.list_value_length(lists).to_numpy())[:-1]) if len(lists) else []
+
+
+def _learn_share(texts: DataFrame, model: AttentionModel) -> None:
+    """Let the model learn from ``ids`` of all rows: the mean of what the tasks learned, weighted by use."""
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = deepcopy(model)
+        for batch in batches:
+            for low in range(0, len(batch), TEXTS_PER_STEP):
+                own.learn(_id_arrays(batch.column(0)[low:low + TEXTS_PER_STEP]))
+        uses = own.uses - model.uses
+        counts = np.zeros_like(own.weights)
+        counts[:model.size] = own.counts - model.counts
+        changed = np.flatnonzero((uses > 0) | counts.any(1))
+        for low in range(0, len(changed), ROWS_PER_BATCH):
+            rows = changed[low:low + ROWS_PER_BATCH]
+            gained = np.concatenate([uses[rows, None], uses[rows, None] * own.weights[rows], counts[rows]], 1)
+            yield pa.RecordBatch.from_arrays([pa.array(rows), pa.FixedSizeListArray.from_arrays(
+                pa.array(gained.ravel()), gained.shape[1]).cast(pa.list_(pa.float64()))], names=["row", "gained"])
+
+    # no more rows than the model has, however many tasks there are
+    merged = (texts.select("ids").mapInArrow(learn, "row long, gained array<double>").groupBy("row")
+              .agg(Summarizer.sum(array_to_vector("gained")).alias("gained"))
+              .select("row", vector_to_array("gained").alias("gained")).toArrow())
+    if len(merged):
+        rows = merged["row"].to_numpy()
+        gained = merged["gained"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+        uses = gained[:, 0]
+        used = uses > 0
+        model.weights[rows[used]] = gained[used, 1:STATES + 1] / uses[used, None]
+        model.uses[rows] += uses
+        ids = rows < model.size
+        model.counts[rows[ids]] += gained[ids, STATES + 1:]
+
+
+def train(texts: DataFrame, frequency: np.ndarray) -> AttentionModel:
+    """An attention model that has learned from ``ids`` of every row of ``texts``.
+
+    ``frequency`` counts every id of the vocabulary. The first weights come from the beginnings of about
+    ``START_TEXTS`` texts, so that all tasks give the same meaning to the states.
+    """
+    model = AttentionModel(frequency)
+    part = min(1.0, START_TEXTS / max(1, texts.count()))
+    order = F.xxhash64("ids")
+    start = texts.where(F.pmod(order, F.lit(2**20)) < part * 2**20).select(F.slice("ids", 1, START_IDS).alias("ids"))
+    first = [np.array(row[0], np.int64) for row in start.limit(2 * START_TEXTS).collect()]
+    for _ in range(START_PASSES):
+        for low in range(0, len(first), TEXTS_PER_STEP):
+            model.learn(first[low:low + TEXTS_PER_STEP])
+    for number in range(ROUNDS):
+        _learn_share(texts.where(F.pmod(F.shiftright(order, 20), F.lit(ROUNDS)) == number), model)
+    return model
+
+
 def score_texts(documents: DataFrame, held_out: Column, tokenizer_path: str, doc_id: str = "doc_id",
                 text: str = "text") -> DataFrame:
     """Per row: id, ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
@@ -177,9 +151,7 @@ def score_texts(documents: DataFrame, held_out: Column, tokenizer_path: str, doc
     subwords = counts.where(f"kind = {SUBWORD}").toPandas()
     size = worker_tokenizer(tokenizer_path).tokenizer.get_vocab_size()
     by_id = np.bincount(subwords["name"].astype(np.int64), subwords["times"], size)
-    part = min(1.0, SAMPLE_TEXTS / max(1, learned.count()))
-    sample = learned.where(F.pmod(F.xxhash64(doc_id), F.lit(2**20)) < part * 2**20).select("ids").limit(2 * SAMPLE_TEXTS)
-    model = train(by_id, [np.array(r[0], np.int64) for r in sample.collect()])
+    model = train(learned, by_id)
 
     schema = with_fields(rows.drop("_text", "ids"), "n_tokens long, known long, gain double, rare array<long>, score double")
 
@@ -195,12 +167,10 @@ def score_texts(documents: DataFrame, held_out: Column, tokenizer_path: str, doc
                 common = names[at] == hashes if len(names) else np.zeros(len(hashes), bool)
                 rare = np.append(0, np.cumsum(np.bincount(row[~common], minlength=high - low))).astype(np.int32)
                 gain = np.bincount(row[common], times[at[common]], high - low)
-                ends = np.cumsum(pa.compute.list_value_length(one.column(3)).to_numpy())
-                ids = np.split(_list_items(one.column(3)), ends[:-1])
                 yield pa.RecordBatch.from_arrays(
                     [one.column(0), one.column(1), pa.array(lengths), pa.array(np.bincount(row[common], minlength=high - low)),
                      pa.array(gain), pa.ListArray.from_arrays(pa.array(rare), pa.array(hashes[~common])),
-                     pa.array(model.score(ids))], names=schema.names)
+                     pa.array(model.score(_id_arrays(one.column(3))))], names=schema.names)
 
     scored = written(rows.mapInArrow(score, schema), "scored-texts").withColumn("_row", F.monotonically_increasing_id())
     # words too rare to be sent to every task meet their counts by a join

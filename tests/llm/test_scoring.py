@@ -2,7 +2,6 @@ import math
 import os
 from collections import Counter
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,21 +9,6 @@ from revcycle.llm import scoring
 from revcycle.llm.packing import default_tokenizer
 
 
-def test_windows_score_each_token_once():
-    rng = np.random.default_rng(1)
-    texts = [rng.integers(0, 90, n) for n in (1, 2, 15, 16, 17, 28, 29, 100)]
-    model = scoring.train(np.bincount(np.concatenate(texts), minlength=100).astype(float), texts)
-    model.layers = [np.zeros_like(w) for w in model.layers]  # every class is now equally likely
-    expected = [sum(model.within[t]) - len(t) * math.log10(scoring.CLASSES) for t in texts]
-    assert np.allclose(model.score(texts), expected, atol=1e-3)
-
-
-def test_training_learns_an_order():
-    text = np.tile(np.arange(10), 200)
-    model = scoring.train(np.bincount(text, minlength=50).astype(float), [text])
-    assert model.score([text[:500]])[0] / 500 > -0.1 > math.log10(0.1) > model.score([text[:500][::-1]])[0] / 500
-
-
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs the tokenizer files")
 def test_base_scores_equal_a_plain_count(spark, monkeypatch):
     monkeypatch.setattr(scoring, "FREQUENT_WORDS", 50)  # so that rare words take the join
@@ -41,4 +25,7 @@ def test_base_scores_equal_a_plain_count(spark, monkeypatch):
     assert sorted(map(repr, ((r.doc_id, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 6)) for r in found))) == sorted(
         map(repr, expected))
     assert all(r.score < 0 for r in found)
+    long = spark.createDataFrame([(1, "a long text " * 100_000), (2, "a long text")], "doc_id int, text string")
+    scores = {r.doc_id: r.score for r in scoring.score_texts(long, F.col("doc_id") == 2, default_tokenizer()).collect()}
+    assert scores[1] < scores[2] < 0
     assert scoring.score_texts(documents.limit(0), held_out, default_tokenizer()).count() == 0
