@@ -16,7 +16,7 @@ import numpy as np
 WINDOW, STRIDE = 128, 96
 STATES, HEAD = 32, 8
 WINDOWS_PER_STEP = 16
-STEPS_PER_TABLE = 16
+STEPS_PER_TABLE = 32
 RATE = 0.1
 SHARED_COUNT = 20.0  # as if every state had seen this many ids of the corpus at large
 FADE = 0.02  # attention falls by this much per token of distance
@@ -27,10 +27,9 @@ _SCALE = np.float32(HEAD ** -0.5)
 
 def _sum_rows(names: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct names and the sum of the rows of each."""
-    order = np.argsort(names, kind="stable")
-    names = names[order]
-    first = np.flatnonzero(np.append(True, names[1:] != names[:-1]))
-    return names[first], np.add.reduceat(rows[order], first)
+    names, which = np.unique(names, return_inverse=True)
+    cells = which[:, None] * STATES + np.arange(STATES)
+    return names, np.bincount(cells.ravel(), rows.ravel(), len(names) * STATES).reshape(-1, STATES).astype(np.float32)
 
 
 class AttentionModel:
@@ -69,7 +68,8 @@ class AttentionModel:
         states = (seen.reshape(-1, HEAD) @ layer[3 * HEAD:-1]).reshape(x.shape)
         states += x
         states += layer[-1]
-        states -= states.max(-1, keepdims=True)
+        if max(states.max(), -states.min()) > 60:
+            states -= states.max(-1, keepdims=True)
         np.exp(states, out=states)
         states /= states.sum(-1, keepdims=True)
         return states, x, q, k, v, look, total, seen
