@@ -11,6 +11,7 @@ among each other and are packed again, as long as that saves sequences.
 from __future__ import annotations
 
 import ctypes
+import os
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -56,12 +57,18 @@ class WordTokenizer:
         encoded = [np.frombuffer(b"".join(map(self.ids.__getitem__, parts)), np.uint32) for parts in split]
         for part in new[max(0, len(new) + self.cached_words - len(self.ids)):]:
             del self.ids[part]
+        del split, new
+        release_memory()
         return encoded
 
 
 @lru_cache(1)
 def worker_tokenizer(path: str) -> WordTokenizer:
-    """The tokenizer of this Python process, which keeps its words from task to task."""
+    """The tokenizer of this Python process, which keeps its words from task to task.
+
+    It works on one thread, as a task has one core; each further thread would also hold memory of its own.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordTokenizer(path)
 
 
