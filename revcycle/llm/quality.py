@@ -17,8 +17,9 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from revcycle.llm.tables import read_table, with_fields, written
 from revcycle.llm.words import (WHITE_BYTES, hash_words, mix, run_hashes, slices, text_bytes, window_hashes)
@@ -91,6 +92,18 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     return out
 
 
+@F.arrow_udf(StructType([StructField(name, LongType()) for name in STATISTICS]))
+def statistics(texts: pa.Array) -> pa.Array:
+    """``text_statistics`` as one struct per text."""
+    parts = [text_statistics(texts[low:high]) for low, high in slices(texts)]
+    values = np.concatenate([np.zeros((0, len(STATISTICS)), np.int64), *parts])
+    return pa.StructArray.from_arrays([pa.array(values[:, k]) for k in range(len(STATISTICS))], names=STATISTICS)
+
+
+def _base_failed() -> Column:
+    return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
+
+
 def describe(documents: DataFrame, text: str = "text") -> DataFrame:
     """``documents`` without the text, plus its statistics and ``base_failed``.
 
@@ -110,8 +123,7 @@ def describe(documents: DataFrame, text: str = "text") -> DataFrame:
                     [*part.columns[:len(others)], *(pa.array(values[:, k]) for k in range(len(STATISTICS)))],
                     names=[*others, *STATISTICS])
 
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    return kept.mapInArrow(measure, schema).withColumn("base_failed", failed)
+    return kept.mapInArrow(measure, schema).withColumn("base_failed", _base_failed())
 
 
 def shares() -> list:
@@ -254,10 +266,14 @@ def judge(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text:
 
 
 def keep_good(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``documents`` that ``judge`` keeps, with all their columns."""
+    """The rows of ``documents`` that ``judge`` keeps, with all their columns.
+
+    Only the texts are sent to Python, and only their statistics come back; the rows themselves stay in Spark.
+    """
     model = fit(written(describe(documents.select(doc_id, text), text), "quality-statistics"), labels, doc_id)
-    whole = documents.select(F.struct("*").alias("_row"), F.col(text).alias("_text"))
-    return add_verdict(describe(whole, "_text"), *model).where("kept").select("_row.*")
+    measured = documents.select(F.struct("*").alias("_row"), statistics(F.col(text).cast("string")).alias("_measured"))
+    described = measured.select("_row", "_measured.*").withColumn("base_failed", _base_failed())
+    return add_verdict(described, *model).where("kept").select("_row.*")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

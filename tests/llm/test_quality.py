@@ -4,7 +4,7 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
-from revcycle.llm.quality import STATISTICS, calibrate, judge, text_statistics
+from revcycle.llm.quality import STATISTICS, calibrate, judge, keep_good, text_statistics
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -47,6 +47,15 @@ def test_forest_rejects_symbols_and_keeps_ordinary_texts(spark, texts):
     assert set(STATISTICS) | {"lang", "path"} <= set(rows[0].asDict())
 
 
+def test_kept_rows_equal_the_verdicts_and_stay_in_spark(spark, texts):
+    labels = spark.createDataFrame([(k, 1) for k in range(0, 300, 2)] + [(1000 + k, 0) for k in range(0, 30, 2)],
+                                   "doc_id int, quality int")
+    kept = keep_good(texts, labels)
+    assert kept.columns == texts.columns
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(r.doc_id for r in judge(texts, labels).collect() if r.kept)
+    assert "MapInArrow" not in kept._jdf.queryExecution().toString()  # which would send whole rows to Python and back
+
+
 def test_without_labels_only_the_fixed_rules_decide(spark, texts):
     labels = spark.createDataFrame([], "doc_id int, quality int")
     assert {r.doc_id for r in judge(texts, labels).collect() if not r.kept} == {None, 2000, 2001, 2002}
