@@ -74,6 +74,24 @@ def test_only_touched_buckets_are_rewritten(spark, scratch):
     assert store.stored("claims").where("claim_status = 'Denied'").count() == 2
 
 
+def test_large_tables_are_dealt_over_tasks_and_checked_by_absent_parents(spark, scratch, monkeypatch):
+    monkeypatch.setattr(silver_store, "ROWS_PER_TASK", 1)
+    monkeypatch.setattr(silver_store, "MANY_KEYS", 0)
+    rows = _rows()
+    frames = feed_frames(spark, rows)
+    store = SilverStore(spark, scratch, buckets=1)
+    first = F.col("_loaded_at") < F.lit(dt.datetime(2024, 3, 2, 12))
+    joined = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(joined, "false")  # so few rows would be put together again
+    try:
+        store.load(frames | {"claims": frames["claims"].where(first)})
+        assert len(store.stored("claims").inputFiles()) > 1
+    finally:
+        spark.conf.set(joined, "true")
+    store.load({"claims": frames["claims"].where(~first)})
+    _assert_same_layer(store.layer(FeedSet.from_frames(spark, frames)), layer(spark, rows))
+
+
 @pytest.mark.parametrize("stop", ["before", "after"])
 def test_a_stopped_load_resumes(spark, scratch, monkeypatch, stop):
     rows = kpi_fixture()
