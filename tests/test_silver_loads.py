@@ -92,6 +92,22 @@ def test_large_tables_are_dealt_over_tasks_and_checked_by_absent_parents(spark,
     _assert_same_layer(store.layer(FeedSet.from_frames(spark, frames)), layer(spark, rows))
 
 
+def test_superseded_versions_are_told_apart_while_rows_are_merged(spark, scratch, monkeypatch):
+    rows = _rows()
+    want = sorted(quarantine_summary(layer(spark, rows), ["claims"]).collect())
+
+    def compare_again(*_):
+        raise AssertionError("all versions would move once more to be compared with the chosen ones")
+
+    store = SilverStore(spark, scratch, buckets=2)
+    with monkeypatch.context() as patch:
+        patch.setattr(SilverLayer, "quarantine", compare_again)
+        store.load({name: frame for name, frame in feed_frames(spark, rows).items() if name not in ("charges", "payments", "denials")})
+    got = store.layer(FeedSet.from_frames(spark, {}))
+    assert sorted(quarantine_summary(got, ["claims"]).collect()) == want
+    assert any(r["reason"] == "superseded" for r in want)
+
+
 @pytest.mark.parametrize("stop", ["before", "after"])
 def test_a_stopped_load_resumes(spark, scratch, monkeypatch, stop):
     rows = kpi_fixture()
