@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import io
 import os
+import re
 from contextlib import redirect_stdout
 
 import pytest
-from builders import feed_frames, kpi_fixture
+from builders import feed_frames, kpi_fixture, layer
 from pyspark.sql import functions as F
 
 from revcycle.operators import measures as M
@@ -111,6 +112,20 @@ def test_a_month_reads_the_files_of_that_month(spark, data_root):
     assert all("/period=2024-03/" in row["file"] for row in read)
 
 
+def test_whole_claims_are_not_moved_to_their_encounters(spark):
+    silver = layer(spark, kpi_fixture())
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")  # as with tables too large to be sent to every task
+    try:
+        silver.attach("claims", silver.versions("claims").localCheckpoint())
+        plan = _plan(claim_book(silver))
+    finally:
+        spark.conf.set(limit, usual)
+    moved = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\(encounter_id", plan)
+    assert moved and not any("total_charge_amount" in columns for columns in moved)
+
+
 def test_the_claim_book_is_written_once_per_load(spark, scratch):
     rows = kpi_fixture()
     store = SilverStore(spark, scratch)
