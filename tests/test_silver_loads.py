@@ -108,6 +108,21 @@ def test_superseded_versions_are_told_apart_while_rows_are_merged(spark, scratch
     assert any(r["reason"] == "superseded" for r in want)
 
 
+def test_lines_are_sorted_out_while_merged_without_holding_the_feed(spark, scratch, monkeypatch):
+    rows = _rows()
+    tables = ["payers", "providers", "patients", "encounters", "claims"]
+    want = sorted(quarantine_summary(layer(spark, rows), tables).collect())
+
+    def hold(*_):
+        raise AssertionError("whole feeds would be held by the executors")
+
+    store = SilverStore(spark, scratch, buckets=2)
+    with monkeypatch.context() as patch:
+        patch.setattr(type(spark.range(1)), "persist", hold)
+        store.load({name: frame for name, frame in feed_frames(spark, rows).items() if name in tables})
+    assert sorted(quarantine_summary(store.layer(FeedSet.from_frames(spark, {})), tables).collect()) == want
+
+
 @pytest.mark.parametrize("stop", ["before", "after"])
 def test_a_stopped_load_resumes(spark, scratch, monkeypatch, stop):
     rows = kpi_fixture()
