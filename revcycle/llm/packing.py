@@ -10,7 +10,6 @@ among each other and are packed again, as long as that saves sequences.
 
 from __future__ import annotations
 
-import ctypes
 import os
 import zlib
 from array import array
@@ -26,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revcycle.llm.tables import read_table, with_fields, written
-from revcycle.llm.words import slices
+from revcycle.llm.words import release_memory, slices
 
 CAPACITY = 4096
 END_ID = 1
@@ -72,14 +71,6 @@ def worker_tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
-def release_memory() -> None:
-    """Give the memory that this Python process has freed back to the system, where the C library can."""
-    pa.default_memory_pool().release_unused()
-    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
-    if trim is not None:
-        trim(0)
-
-
 def tokenize(documents: DataFrame, tokenizer_path: str, doc_id: str = "doc_id", text: str = "text",
              capacity: int = CAPACITY, end_id: int = END_ID, keep_ids: bool = True, keep_words: bool = True) -> DataFrame:
     """Pieces of every document: id, ``piece``, ``start``, ``length``, ``ids_crc32``, a random unique

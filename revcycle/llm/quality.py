@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from revcycle.llm.tables import read_table, with_fields, written
-from revcycle.llm.words import (WHITE_BYTES, hash_words, mix, run_hashes, slices, text_bytes, window_hashes)
+from revcycle.llm.words import (WHITE_BYTES, hash_words, mix, run_hashes, sliced, slices, text_bytes, window_hashes)
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -115,13 +115,11 @@ def describe(documents: DataFrame, text: str = "text") -> DataFrame:
     schema = with_fields(kept.drop(text), ", ".join(f"{name} long" for name in STATISTICS))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for low, high in slices(batch.column(len(others))):
-                part = batch.slice(low, high - low)
-                values = text_statistics(part.column(len(others)))
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns[:len(others)], *(pa.array(values[:, k]) for k in range(len(STATISTICS)))],
-                    names=[*others, *STATISTICS])
+        for part in sliced(batches, len(others)):
+            values = text_statistics(part.column(len(others)))
+            yield pa.RecordBatch.from_arrays(
+                [*part.columns[:len(others)], *(pa.array(values[:, k]) for k in range(len(STATISTICS)))],
+                names=[*others, *STATISTICS])
 
     return kept.mapInArrow(measure, schema).withColumn("base_failed", _base_failed())
 

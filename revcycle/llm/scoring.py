@@ -20,9 +20,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revcycle.llm.attention import STATES, AttentionModel
-from revcycle.llm.packing import default_tokenizer, release_memory, worker_tokenizer
+from revcycle.llm.packing import default_tokenizer, worker_tokenizer
 from revcycle.llm.tables import read_table, with_fields, written
-from revcycle.llm.words import hash_words, slices
+from revcycle.llm.words import hash_words, release_memory, slices
 
 START_TEXTS, START_IDS, START_PASSES = 300, 4096, 2
 ROUNDS = 2
